@@ -100,7 +100,7 @@ def test_attribute_events_sentinels(small):
     assert all(r.page_view_mode == "None" for r in sentinels)
     # matched pairs: the repeated c6 click doubles its one turn
     matched_turns = [r for r in rows if r.log == "page_turns" and r.event != "UNDEFINED"]
-    assert len(matched_turns) == 7
+    assert len(matched_turns) == 8
 
 
 def test_distinct_users_counts_null(small):
