@@ -90,3 +90,62 @@ def distinct_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview_summary(spark: SparkSession, folder: str) -> DataFrame:
     return S.preview_summary(user_engagement(spark, folder))
+
+
+# --- sources, sinks and the file-to-file job -------------------------------
+
+def scan_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.sources.tables import read_clicks
+
+    return read_clicks(spark, folder)
+
+
+def scan_page_events(spark: SparkSession, folder: str) -> DataFrame:
+    return E.tag_logs(load_inputs(spark, folder).logs)
+
+
+def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.sources.tables import read_table
+    from pagewise.sources.tracking import conform_page_events
+
+    return conform_page_events(read_table(spark, folder, "tracking_lines"))
+
+
+def sink_json_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.schemas import SUMMARY_SCHEMA
+    from pagewise.session import scratch_folder
+    from pagewise.sources.files import write_json_lines
+
+    out = scratch_folder(spark, "user-engagement-json")
+    write_json_lines(user_engagement(spark, folder), out, files=1)
+    return spark.read.schema(SUMMARY_SCHEMA).json(out)
+
+
+def engagement_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The file-to-file job over the folder's tables, output to a scratch folder.
+
+    The base is empty and each path is a full location, so nothing is written
+    next to the inputs.
+    """
+    from pagewise.plans.job import JobSettings, run_engagement_job
+    from pagewise.session import scratch_folder
+
+    root = folder.rstrip("/")
+    settings = JobSettings(
+        base="",
+        clicks=f"{root}/brochure_clicks.parquet",
+        page_turns=f"{root}/page_turns.parquet",
+        page_enters=f"{root}/page_enters.parquet",
+        page_exits=f"{root}/page_exits.parquet",
+        output=scratch_folder(spark, "engagement-output"),
+        input_format="parquet",
+    )
+    result, _ = run_engagement_job(spark, settings)
+    return result
+
+
+def ingest_tracking_lines(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.sources.tables import read_table
+    from pagewise.sources.tracking import ingest_routes
+
+    return ingest_routes(read_table(spark, folder, "tracking_lines"))

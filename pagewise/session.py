@@ -25,7 +25,7 @@ SCALE_SETTINGS = {
 def build_session(master: str = "local[*]", app_name: str = "pagewise", **conf) -> SparkSession:
     """A session with the settings the operators are tuned for."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    builder = builder.config("spark.ui.enabled", "false")
+    builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     for key, value in {**SCALE_SETTINGS, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
