@@ -149,3 +149,251 @@ def ingest_tracking_lines(spark: SparkSession, folder: str) -> DataFrame:
     from pagewise.sources.tracking import ingest_routes
 
     return ingest_routes(read_table(spark, folder, "tracking_lines"))
+
+
+# --- data quality -----------------------------------------------------------
+
+def dedup_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.operators.quality import dedup_clicks as op
+
+    return op(load_inputs(spark, folder).clicks)
+
+
+def dedup_events(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.operators.quality import dedup_events as op
+
+    return op(load_inputs(spark, folder).logs)
+
+
+def orphan_events(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.operators.quality import orphan_events as op
+
+    inp = load_inputs(spark, folder)
+    return op(inp.clicks, inp.logs)
+
+
+def clicks_without_events(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.operators.quality import clicks_without_events as op
+
+    inp = load_inputs(spark, folder)
+    return op(inp.clicks, inp.logs)
+
+
+def events_before_click(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.operators.quality import events_before_click as op
+
+    inp = load_inputs(spark, folder)
+    return op(inp.clicks, inp.logs)
+
+
+def user_ident_case_variants(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.operators.quality import user_ident_case_variants as op
+
+    return op(load_inputs(spark, folder).clicks)
+
+
+def validate_event_logs(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.plans.review import validate_and_quarantine
+    from pagewise.session import scratch_folder
+
+    inp = load_inputs(spark, folder)
+    report, _ = validate_and_quarantine(spark, inp.clicks, inp.logs, scratch_folder(spark, "event-quarantine"))
+    return report
+
+
+# --- per click and per user ---------------------------------------------------
+
+def click_engagement(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.operators.clicks import click_engagement as op
+
+    inp = load_inputs(spark, folder)
+    return op(inp.clicks, inp.logs)
+
+
+def max_page_per_click(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.operators.clicks import max_page_per_click as op
+
+    return op(load_inputs(spark, folder).page_turns)
+
+
+def dwell_time_per_click(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.operators.clicks import dwell_time_per_click as op
+
+    inp = load_inputs(spark, folder)
+    return op(inp.page_enters, inp.page_exits)
+
+
+def click_event_paths(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.operators.clicks import click_event_paths as op
+
+    return op(load_inputs(spark, folder).logs)
+
+
+def hourly_page_turns(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.operators.clicks import hourly_page_turns as op
+
+    return op(load_inputs(spark, folder).page_turns)
+
+
+def screen_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.operators.clicks import screen_size_distribution as op
+
+    return op(load_inputs(spark, folder).page_enters)
+
+
+def user_activity_span(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.operators.clicks import user_activity_span as op
+
+    return op(load_inputs(spark, folder).clicks)
+
+
+def user_sessions(spark: SparkSession, folder: str, gap_minutes: float = 30.0) -> DataFrame:
+    from pagewise.operators.clicks import user_sessions as op
+
+    return op(load_inputs(spark, folder).clicks, gap_minutes)
+
+
+# --- per brochure -------------------------------------------------------------
+
+def brochure_engagement(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.operators.brochures import brochure_engagement as op
+
+    inp = load_inputs(spark, folder)
+    return op(inp.clicks, inp.logs)
+
+
+def brochure_daily_engagement(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.operators.brochures import brochure_daily_engagement as op
+
+    inp = load_inputs(spark, folder)
+    return op(inp.clicks, inp.page_turns)
+
+
+def top_brochures_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.operators.brochures import top_brochures_per_day as op
+
+    inp = load_inputs(spark, folder)
+    return op(inp.clicks, inp.page_turns)
+
+
+def top_users_by_views(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.operators.brochures import top_users_by_views as op
+
+    return op(user_engagement(spark, folder))
+
+
+def engagement_by_origin(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.operators.brochures import engagement_by_origin as op
+
+    inp = load_inputs(spark, folder)
+    return op(inp.clicks, inp.page_turns)
+
+
+def mode_share_by_brochure(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.operators.brochures import mode_share_by_brochure as op
+
+    inp = load_inputs(spark, folder)
+    return op(inp.clicks, inp.page_turns)
+
+
+def zip_engagement(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.operators.brochures import zip_engagement as op
+
+    inp = load_inputs(spark, folder)
+    return op(inp.clicks, inp.page_turns)
+
+
+def brochure_co_readers(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.operators.brochures import brochure_co_readers as op
+
+    return op(load_inputs(spark, folder).clicks)
+
+
+# --- catalogue ----------------------------------------------------------------
+
+def _catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.sources.tables import read_table
+
+    return read_table(spark, folder, "brochures")
+
+
+def brochure_catalogue_current(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.plans.upserts import upsert_catalogue
+    from pagewise.session import scratch_folder
+
+    return upsert_catalogue(spark, scratch_folder(spark, "catalogue-current"), _catalogue(spark, folder))
+
+
+def clicks_outside_validity(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.operators.catalogue import clicks_outside_validity as op
+
+    return op(load_inputs(spark, folder).clicks, _catalogue(spark, folder))
+
+
+def clicks_beyond_max_distance(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.operators.catalogue import clicks_beyond_max_distance as op
+
+    return op(load_inputs(spark, folder).clicks, _catalogue(spark, folder))
+
+
+# --- sketches -------------------------------------------------------------------
+
+def approx_distinct_readers_per_brochure(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.operators.sketches import approx_distinct_readers_per_brochure as op
+
+    return op(load_inputs(spark, folder).clicks)
+
+
+def approx_views_per_click_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.operators.sketches import approx_views_per_click_quantiles as op
+
+    inp = load_inputs(spark, folder)
+    return op(inp.clicks, inp.page_turns)
+
+
+def heavy_hitter_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.operators.sketches import heavy_hitter_clicks as op
+
+    return op(load_inputs(spark, folder).page_turns)
+
+
+# --- the raw collector feed -------------------------------------------------------
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.sources.tables import read_table
+
+    return read_table(spark, folder, "tracking_lines")
+
+
+def late_tracking_lines(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.sources.tracking import late_tracking_lines as op
+
+    return op(_lines(spark, folder))
+
+
+def tracking_field_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.sources.tracking import tracking_field_coverage as op
+
+    return op(_lines(spark, folder))
+
+
+# --- stored tables --------------------------------------------------------------------
+
+def daily_user_engagement(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.operators.brochures import daily_user_engagement as op
+    from pagewise.plans.upserts import write_daily_partitions
+    from pagewise.session import scratch_folder
+
+    inp = load_inputs(spark, folder)
+    return write_daily_partitions(spark, op(inp.clicks, inp.logs), scratch_folder(spark, "daily-user-engagement"))
+
+
+def user_summary_upsert(spark: SparkSession, folder: str, cutoff: str = "2026-03-09 00:00:00") -> DataFrame:
+    from pagewise.plans.upserts import split_clicks_at, upsert_summary
+    from pagewise.session import scratch_folder
+
+    inp = load_inputs(spark, folder)
+    before, after = split_clicks_at(inp.clicks, cutoff)
+    table = scratch_folder(spark, "user-summary")
+    upsert_summary(spark, table, S.user_engagement(before, inp.logs))
+    return upsert_summary(spark, table, S.user_engagement(after, inp.logs))

@@ -181,3 +181,39 @@ def typed_rows(routed: DataFrame, table: str) -> DataFrame:
     """The lines routed to `table`, bound to its record, with their line_id."""
     schema = ROUTE_SCHEMA[table]
     return routed.where(F.col("route") == table).select("line_id", *record_columns(schema))
+
+
+def late_tracking_lines(lines: DataFrame, hours: float = 48.0) -> DataFrame:
+    """Lines received more than `hours` after the event they report.
+
+    The event time is the line's date_time text read as UTC; malformed lines
+    and lines without a readable date_time give no row.
+    """
+    from pagewise.functions.columns import utc_time
+
+    conformed = conform_page_events(lines).join(lines.select("line_id", "received_at"), "line_id")
+    timed = conformed.select("line_id", utc_time("date_time").alias("event_time"), "received_at").where(
+        F.col("event_time").isNotNull()
+    )
+    delay_us = F.unix_micros("received_at") - F.unix_micros("event_time")
+    return timed.where(delay_us > F.lit(int(hours * 3600 * 1_000_000))).select(
+        "line_id", "event_time", "received_at", (delay_us / F.lit(3_600_000_000.0)).alias("delay_hours")
+    )
+
+
+def tracking_field_coverage(lines: DataFrame) -> DataFrame:
+    """Per event kind of the raw feed and top-level field: lines of that kind,
+    and how many of them carry the field with a non-null value.
+
+    kind is the `event` value as text (null when absent or null); lines that
+    are not one JSON object are skipped.
+    """
+    parsed = parse_lines(lines).where(F.col("is_object"))
+    kind = F.expr("try_variant_get(doc, '$.event', 'string')")
+    with_kind = parsed.select("line_id", kind.alias("kind"), "types")
+    per_kind = with_kind.groupBy("kind").agg(F.count(F.lit(1)).alias("lines"))
+    fields = with_kind.select("kind", F.explode("types").alias("field", "t"))
+    present = fields.groupBy("kind", "field").agg(F.count(F.when(F.col("t") != "VOID", 1)).alias("present"))
+    # One row per kind on the right; null kind is a group of its own.
+    joined = present.join(per_kind, present["kind"].eqNullSafe(per_kind["kind"]), "inner")
+    return joined.select(present["kind"], "field", "lines", "present")
