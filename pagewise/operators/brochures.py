@@ -177,3 +177,82 @@ def daily_user_engagement(clicks: DataFrame, logs: Mapping[str, DataFrame]) -> D
         _sum0("w_page_enters").alias("total_enters"),
         _sum0("w_page_exits").alias("total_exits"),
     )
+
+
+# Reference SQL (DuckDB over views named after the tables).
+
+CLICK_WEIGHTS_SQL = """
+SELECT c.*, COALESCE(t.v, 0) AS w_turns, COALESCE(e.v, 0) AS w_enters, COALESCE(x.v, 0) AS w_exits,
+       TRY_CAST(substr(c.date_time, 1, 10) AS DATE) AS click_day
+FROM brochure_clicks c
+LEFT JOIN (SELECT brochure_click_uuid, SUM(CASE page_view_mode WHEN 'DOUBLE_PAGE_MODE' THEN 2
+             WHEN 'SINGLE_PAGE_MODE' THEN 1 ELSE 0 END) AS v FROM page_turns GROUP BY 1) t
+  ON c.brochure_click_uuid = t.brochure_click_uuid
+LEFT JOIN (SELECT brochure_click_uuid, SUM(CASE page_view_mode WHEN 'DOUBLE_PAGE_MODE' THEN 2
+             WHEN 'SINGLE_PAGE_MODE' THEN 1 ELSE 0 END) AS v FROM page_enters GROUP BY 1) e
+  ON c.brochure_click_uuid = e.brochure_click_uuid
+LEFT JOIN (SELECT brochure_click_uuid, SUM(CASE page_view_mode WHEN 'DOUBLE_PAGE_MODE' THEN 2
+             WHEN 'SINGLE_PAGE_MODE' THEN 1 ELSE 0 END) AS v FROM page_exits GROUP BY 1) x
+  ON c.brochure_click_uuid = x.brochure_click_uuid
+"""
+
+BROCHURE_ENGAGEMENT_SQL = f"""
+SELECT brochure_id, COUNT(*) AS clicks, COUNT(DISTINCT user_ident) AS readers,
+       CAST(SUM(w_turns) AS BIGINT) AS views, CAST(SUM(w_enters) AS BIGINT) AS enters,
+       CAST(SUM(w_exits) AS BIGINT) AS exits
+FROM ({CLICK_WEIGHTS_SQL}) GROUP BY brochure_id
+"""
+
+BROCHURE_DAILY_ENGAGEMENT_SQL = f"""
+SELECT brochure_id, click_day, COUNT(*) AS clicks, COUNT(DISTINCT user_ident) AS readers,
+       CAST(SUM(w_turns) AS BIGINT) AS views
+FROM ({CLICK_WEIGHTS_SQL}) GROUP BY brochure_id, click_day
+"""
+
+TOP_BROCHURES_PER_DAY_SQL = f"""
+SELECT click_day, CAST(rank AS INTEGER) AS rank, brochure_id, views FROM (
+  SELECT click_day, brochure_id, views,
+         ROW_NUMBER() OVER (PARTITION BY click_day ORDER BY views DESC, brochure_id ASC) AS rank
+  FROM ({BROCHURE_DAILY_ENGAGEMENT_SQL}) WHERE brochure_id IS NOT NULL
+) WHERE rank <= 10
+"""
+
+DAILY_USER_ENGAGEMENT_SQL = f"""
+SELECT click_day, user_ident, CAST(SUM(w_turns) AS BIGINT) AS total_views,
+       CAST(SUM(w_enters) AS BIGINT) AS total_enters, CAST(SUM(w_exits) AS BIGINT) AS total_exits
+FROM ({CLICK_WEIGHTS_SQL}) GROUP BY click_day, user_ident
+"""
+
+ENGAGEMENT_BY_ORIGIN_SQL = f"""
+WITH b AS ({CLICK_WEIGHTS_SQL})
+SELECT 'both' AS level, visit_origin_type, traffic_source_type, COUNT(*) AS clicks,
+       CAST(SUM(w_turns) AS BIGINT) AS views FROM b GROUP BY visit_origin_type, traffic_source_type
+UNION ALL
+SELECT 'origin', visit_origin_type, NULL, COUNT(*), CAST(SUM(w_turns) AS BIGINT) FROM b GROUP BY visit_origin_type
+UNION ALL
+SELECT 'all', NULL, NULL, COUNT(*), CAST(SUM(w_turns) AS BIGINT) FROM b
+"""
+
+MODE_SHARE_BY_BROCHURE_SQL = """
+SELECT c.brochure_id,
+       COUNT(*) FILTER (WHERE t.page_view_mode = 'SINGLE_PAGE_MODE') AS single_rows,
+       COUNT(*) FILTER (WHERE t.page_view_mode = 'DOUBLE_PAGE_MODE') AS double_rows,
+       COUNT(*) FILTER (WHERE t.page_view_mode IS NULL
+                          OR t.page_view_mode NOT IN ('SINGLE_PAGE_MODE', 'DOUBLE_PAGE_MODE')) AS other_rows
+FROM brochure_clicks c JOIN page_turns t ON c.brochure_click_uuid = t.brochure_click_uuid
+GROUP BY c.brochure_id
+"""
+
+ZIP_ENGAGEMENT_SQL = f"""
+SELECT NULLIF(regexp_replace(user_zip, '^\\s+|\\s+$', '', 'g'), '') AS zip, COUNT(*) AS clicks,
+       COUNT(DISTINCT user_ident) AS readers, CAST(SUM(w_turns) AS BIGINT) AS views
+FROM ({CLICK_WEIGHTS_SQL}) GROUP BY 1
+"""
+
+BROCHURE_CO_READERS_SQL = """
+WITH r AS (SELECT DISTINCT user_ident, brochure_id FROM brochure_clicks
+           WHERE user_ident IS NOT NULL AND brochure_id IS NOT NULL)
+SELECT a.brochure_id AS brochure_a, b.brochure_id AS brochure_b, COUNT(*) AS shared_readers
+FROM r a JOIN r b ON a.user_ident = b.user_ident AND a.brochure_id < b.brochure_id
+GROUP BY 1, 2 HAVING COUNT(*) >= 2
+"""

@@ -91,3 +91,48 @@ def clicks_beyond_max_distance(clicks: DataFrame, history: DataFrame) -> DataFra
         .select("brochure_click_id", "brochure_id", dist.alias("distance_km"), "max_distance")
         .where(F.col("distance_km") > F.col("max_distance"))
     )
+
+
+# Reference SQL (DuckDB over views named after the tables).
+
+BROCHURE_CATALOGUE_CURRENT_SQL = """
+SELECT id, version, publisher_id, title, state, page_count, valid_from, valid_until, max_distance,
+       history_timestamp
+FROM (SELECT * FROM brochures WHERE id IS NOT NULL
+      QUALIFY ROW_NUMBER() OVER (PARTITION BY id ORDER BY TRY_CAST(history_timestamp AS TIMESTAMP) DESC) = 1)
+WHERE operation IS DISTINCT FROM 'D'
+"""
+
+CLICKS_OUTSIDE_VALIDITY_SQL = """
+WITH c AS (
+  SELECT brochure_click_id, brochure_id, TRY_CAST(date_time AS TIMESTAMP) AS t FROM brochure_clicks
+  WHERE brochure_click_id IS NOT NULL QUALIFY ROW_NUMBER() OVER (PARTITION BY brochure_click_id) = 1
+), m AS (
+  SELECT c.brochure_click_id, c.brochure_id, c.t, b.version, b.operation,
+         TRY_CAST(b.valid_from AS TIMESTAMP) AS vf, TRY_CAST(b.valid_until AS TIMESTAMP) AS vu
+  FROM c JOIN brochures b ON b.id = c.brochure_id AND TRY_CAST(b.history_timestamp AS TIMESTAMP) <= c.t
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY c.brochure_click_id
+                             ORDER BY TRY_CAST(b.history_timestamp AS TIMESTAMP) DESC) = 1
+)
+SELECT brochure_click_id, brochure_id, version, operation,
+       COALESCE(t < vf, FALSE) OR COALESCE(t > vu, FALSE) AS outside
+FROM m
+"""
+
+CLICKS_BEYOND_MAX_DISTANCE_SQL = f"""
+WITH c AS (
+  SELECT * FROM brochure_clicks WHERE brochure_click_id IS NOT NULL
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY brochure_click_id) = 1
+), cur AS ({BROCHURE_CATALOGUE_CURRENT_SQL}), d AS (
+  SELECT c.brochure_click_id, c.brochure_id, cur.max_distance,
+         2 * 6371.0 * asin(least(1.0, sqrt(
+           pow(sin(radians(location_intended_lat - location_device_lat) / 2), 2)
+           + cos(radians(location_device_lat)) * cos(radians(location_intended_lat))
+             * pow(sin(radians(location_intended_lng - location_device_lng) / 2), 2)))) AS distance_km
+  FROM c JOIN cur ON cur.id = c.brochure_id
+  WHERE location_device_lat IS NOT NULL AND location_device_lng IS NOT NULL
+    AND location_intended_lat IS NOT NULL AND location_intended_lng IS NOT NULL
+    AND cur.max_distance IS NOT NULL
+)
+SELECT brochure_click_id, brochure_id, distance_km, max_distance FROM d WHERE distance_km > max_distance
+"""

@@ -166,3 +166,97 @@ def daily_totals(clicks: DataFrame, logs: Mapping[str, DataFrame], keys: list) -
     stats = click_uuid_stats(logs).select(UUID, *[f"w_{n}" for n in logs])
     base = clicks.select(*dict.fromkeys([UUID, "user_ident", *keys]), click_day().alias("click_day"))
     return base.join(stats, UUID, "left")
+
+
+# Reference SQL (DuckDB over views named after the tables).
+
+CLICK_ENGAGEMENT_SQL = """
+WITH w AS (
+  SELECT 't' AS k, brochure_click_uuid, page_view_mode FROM page_turns
+  UNION ALL SELECT 'e', brochure_click_uuid, page_view_mode FROM page_enters
+  UNION ALL SELECT 'x', brochure_click_uuid, page_view_mode FROM page_exits
+)
+SELECT u.brochure_click_uuid,
+  CAST(COALESCE(SUM(CASE WHEN k = 't' THEN CASE page_view_mode WHEN 'DOUBLE_PAGE_MODE' THEN 2
+       WHEN 'SINGLE_PAGE_MODE' THEN 1 ELSE 0 END END), 0) AS BIGINT) AS views,
+  CAST(COALESCE(SUM(CASE WHEN k = 'e' THEN CASE page_view_mode WHEN 'DOUBLE_PAGE_MODE' THEN 2
+       WHEN 'SINGLE_PAGE_MODE' THEN 1 ELSE 0 END END), 0) AS BIGINT) AS enters,
+  CAST(COALESCE(SUM(CASE WHEN k = 'x' THEN CASE page_view_mode WHEN 'DOUBLE_PAGE_MODE' THEN 2
+       WHEN 'SINGLE_PAGE_MODE' THEN 1 ELSE 0 END END), 0) AS BIGINT) AS exits,
+  COUNT(*) FILTER (WHERE k = 't') AS turn_rows
+FROM (SELECT DISTINCT brochure_click_uuid FROM brochure_clicks WHERE brochure_click_uuid IS NOT NULL) u
+LEFT JOIN w ON w.brochure_click_uuid = u.brochure_click_uuid
+GROUP BY u.brochure_click_uuid
+"""
+
+MAX_PAGE_PER_CLICK_SQL = """
+SELECT brochure_click_uuid, MAX(page) AS max_page, COUNT(*) AS turns
+FROM page_turns WHERE brochure_click_uuid IS NOT NULL GROUP BY brochure_click_uuid
+"""
+
+DWELL_TIME_PER_CLICK_SQL = """
+WITH f AS (SELECT brochure_click_uuid, MIN(TRY_CAST(date_time AS TIMESTAMP)) AS first_enter FROM page_enters
+           WHERE brochure_click_uuid IS NOT NULL AND TRY_CAST(date_time AS TIMESTAMP) IS NOT NULL GROUP BY 1),
+     l AS (SELECT brochure_click_uuid, MAX(TRY_CAST(date_time AS TIMESTAMP)) AS last_exit FROM page_exits
+           WHERE brochure_click_uuid IS NOT NULL AND TRY_CAST(date_time AS TIMESTAMP) IS NOT NULL GROUP BY 1)
+SELECT f.brochure_click_uuid, first_enter, last_exit,
+       CAST(floor((epoch_us(last_exit) - epoch_us(first_enter)) / 1e6) AS BIGINT) AS dwell_seconds
+FROM f JOIN l ON f.brochure_click_uuid = l.brochure_click_uuid
+"""
+
+CLICK_EVENT_PATHS_SQL = """
+WITH ev AS (
+  SELECT brochure_click_uuid, TRY_CAST(date_time AS TIMESTAMP) AS t, 0 AS r, page, 'E' AS letter FROM page_enters
+  UNION ALL SELECT brochure_click_uuid, TRY_CAST(date_time AS TIMESTAMP), 1, page, 'T' FROM page_turns
+  UNION ALL SELECT brochure_click_uuid, TRY_CAST(date_time AS TIMESTAMP), 2, page, 'X' FROM page_exits
+)
+SELECT brochure_click_uuid, list(letter ORDER BY t ASC NULLS LAST, r, page ASC NULLS LAST) AS path,
+       COUNT(*) AS events
+FROM ev WHERE brochure_click_uuid IS NOT NULL GROUP BY brochure_click_uuid
+"""
+
+HOURLY_PAGE_TURNS_SQL = """
+SELECT date_trunc('hour', TRY_CAST(date_time AS TIMESTAMP)) AS hour_start, COUNT(*) AS turns,
+       CAST(SUM(CASE page_view_mode WHEN 'DOUBLE_PAGE_MODE' THEN 2
+                WHEN 'SINGLE_PAGE_MODE' THEN 1 ELSE 0 END) AS BIGINT) AS views
+FROM page_turns WHERE TRY_CAST(date_time AS TIMESTAMP) IS NOT NULL GROUP BY 1
+"""
+
+SCREEN_SIZE_DISTRIBUTION_SQL = """
+SELECT screen_size,
+       CASE WHEN regexp_full_match(screen_size, '[0-9]+x[0-9]+')
+            THEN TRY_CAST(split_part(screen_size, 'x', 1) AS INTEGER) END AS width,
+       CASE WHEN regexp_full_match(screen_size, '[0-9]+x[0-9]+')
+            THEN TRY_CAST(split_part(screen_size, 'x', 2) AS INTEGER) END AS height,
+       COUNT(*) AS enters, COUNT(DISTINCT brochure_click_uuid) AS clicks
+FROM page_enters WHERE screen_size IS NOT NULL GROUP BY screen_size
+"""
+
+USER_ACTIVITY_SPAN_SQL = """
+WITH once AS (
+  SELECT * FROM brochure_clicks WHERE brochure_click_id IS NOT NULL
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY brochure_click_id) = 1
+)
+SELECT user_ident, MIN(TRY_CAST(date_time AS TIMESTAMP)) AS first_click,
+       MAX(TRY_CAST(date_time AS TIMESTAMP)) AS last_click, COUNT(*) AS clicks,
+       COUNT(DISTINCT TRY_CAST(substr(date_time, 1, 10) AS DATE)) AS days
+FROM once WHERE user_ident IS NOT NULL GROUP BY user_ident
+"""
+
+USER_SESSIONS_SQL = """
+WITH once AS (
+  SELECT user_ident, TRY_CAST(date_time AS TIMESTAMP) AS t FROM brochure_clicks
+  WHERE brochure_click_id IS NOT NULL
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY brochure_click_id) = 1
+), marked AS (
+  SELECT user_ident, t,
+         CASE WHEN LAG(t) OVER (PARTITION BY user_ident ORDER BY t) IS NULL
+                OR t - LAG(t) OVER (PARTITION BY user_ident ORDER BY t) > INTERVAL 30 MINUTE
+              THEN 1 ELSE 0 END AS starts
+  FROM once WHERE user_ident IS NOT NULL AND t IS NOT NULL
+), numbered AS (
+  SELECT *, SUM(starts) OVER (PARTITION BY user_ident ORDER BY t ROWS UNBOUNDED PRECEDING) AS s FROM marked
+)
+SELECT user_ident, MIN(t) AS session_start, MAX(t) AS session_end, COUNT(*) AS clicks
+FROM numbered GROUP BY user_ident, s
+"""

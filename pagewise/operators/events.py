@@ -226,3 +226,82 @@ __all__ = [
     "weigh_events",
     "weighted_events",
 ]
+
+
+# Reference SQL (DuckDB over views named after the tables), written as the
+# plain per-log joins the operators above compute.
+
+PAGE_WEIGHT_SQL = """
+SELECT 'page_turns' AS log, brochure_click_uuid, page_view_mode,
+       CAST(CASE page_view_mode WHEN 'DOUBLE_PAGE_MODE' THEN 2
+                                WHEN 'SINGLE_PAGE_MODE' THEN 1 ELSE 0 END AS INTEGER) AS weight
+FROM page_turns
+UNION ALL
+SELECT 'page_enters', brochure_click_uuid, page_view_mode,
+       CAST(CASE page_view_mode WHEN 'DOUBLE_PAGE_MODE' THEN 2
+                                WHEN 'SINGLE_PAGE_MODE' THEN 1 ELSE 0 END AS INTEGER)
+FROM page_enters
+UNION ALL
+SELECT 'page_exits', brochure_click_uuid, page_view_mode,
+       CAST(CASE page_view_mode WHEN 'DOUBLE_PAGE_MODE' THEN 2
+                                WHEN 'SINGLE_PAGE_MODE' THEN 1 ELSE 0 END AS INTEGER)
+FROM page_exits
+"""
+
+SCAN_PAGE_EVENTS_SQL = """
+SELECT log, brochure_click_uuid, date_time, event, ip_address, page, page_view_mode,
+       CAST(screen_size AS VARCHAR) AS screen_size, user_agent
+FROM (SELECT 'page_turns' AS log, *, NULL AS screen_size FROM page_turns
+      UNION ALL BY NAME SELECT 'page_enters' AS log, * FROM page_enters
+      UNION ALL BY NAME SELECT 'page_exits' AS log, *, NULL AS screen_size FROM page_exits)
+"""
+
+ATTRIBUTE_EVENTS_SQL = """
+SELECT 'page_turns' AS log, c.user_ident,
+       CASE WHEN e.brochure_click_uuid IS NULL THEN 'None' ELSE e.page_view_mode END AS page_view_mode,
+       CASE WHEN e.brochure_click_uuid IS NULL THEN 'UNDEFINED' ELSE e.event END AS event
+FROM brochure_clicks c LEFT JOIN page_turns e ON c.brochure_click_uuid = e.brochure_click_uuid
+UNION ALL
+SELECT 'page_enters', c.user_ident,
+       CASE WHEN e.brochure_click_uuid IS NULL THEN 'None' ELSE e.page_view_mode END,
+       CASE WHEN e.brochure_click_uuid IS NULL THEN 'UNDEFINED' ELSE e.event END
+FROM brochure_clicks c LEFT JOIN page_enters e ON c.brochure_click_uuid = e.brochure_click_uuid
+UNION ALL
+SELECT 'page_exits', c.user_ident,
+       CASE WHEN e.brochure_click_uuid IS NULL THEN 'None' ELSE e.page_view_mode END,
+       CASE WHEN e.brochure_click_uuid IS NULL THEN 'UNDEFINED' ELSE e.event END
+FROM brochure_clicks c LEFT JOIN page_exits e ON c.brochure_click_uuid = e.brochure_click_uuid
+"""
+
+WEIGHTED_EVENTS_SQL = f"""
+SELECT log, user_ident,
+       CAST(CASE page_view_mode WHEN 'DOUBLE_PAGE_MODE' THEN 2
+                                WHEN 'SINGLE_PAGE_MODE' THEN 1 ELSE 0 END AS INTEGER) AS event_count,
+       event
+FROM ({ATTRIBUTE_EVENTS_SQL})
+"""
+
+FILTER_DEFINED_EVENTS_SQL = f"""
+SELECT * FROM ({WEIGHTED_EVENTS_SQL}) WHERE event IS NOT NULL AND event <> 'UNDEFINED'
+"""
+
+DETECT_LOG_KIND_SQL = f"""
+SELECT l.log, k.kind
+FROM (VALUES ('page_turns'), ('page_enters'), ('page_exits')) AS l(log)
+LEFT JOIN (SELECT log, MIN(event) AS kind FROM ({FILTER_DEFINED_EVENTS_SQL}) GROUP BY log) k
+  ON k.log = l.log
+"""
+
+JOIN_CLICKS_EVENTS_SQL = """
+SELECT 'page_turns' AS log, c.brochure_click_id, c.brochure_click_uuid, c.user_ident,
+       e.date_time AS event_date_time, e.event, e.page_view_mode
+FROM brochure_clicks c LEFT JOIN page_turns e ON c.brochure_click_uuid = e.brochure_click_uuid
+UNION ALL
+SELECT 'page_enters', c.brochure_click_id, c.brochure_click_uuid, c.user_ident,
+       e.date_time, e.event, e.page_view_mode
+FROM brochure_clicks c LEFT JOIN page_enters e ON c.brochure_click_uuid = e.brochure_click_uuid
+UNION ALL
+SELECT 'page_exits', c.brochure_click_id, c.brochure_click_uuid, c.user_ident,
+       e.date_time, e.event, e.page_view_mode
+FROM brochure_clicks c LEFT JOIN page_exits e ON c.brochure_click_uuid = e.brochure_click_uuid
+"""

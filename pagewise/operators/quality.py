@@ -160,3 +160,81 @@ def keyless_or_orphan_rows(clicks: DataFrame, logs: Mapping[str, DataFrame]) ->
         F.col("__clicked").isNull(), F.lit("orphan")
     )
     return joined.withColumn("problem", problem).where(F.col("problem").isNotNull()).drop("__clicked")
+
+
+# Reference SQL (DuckDB over views named after the tables).
+
+EVENT_ROWS_SQL = """
+SELECT 'page_turns' AS log, brochure_click_uuid, date_time, event, ip_address, page, page_view_mode,
+       CAST(NULL AS VARCHAR) AS screen_size, user_agent FROM page_turns
+UNION ALL
+SELECT 'page_enters', brochure_click_uuid, date_time, event, ip_address, page, page_view_mode,
+       screen_size, user_agent FROM page_enters
+UNION ALL
+SELECT 'page_exits', brochure_click_uuid, date_time, event, ip_address, page, page_view_mode,
+       CAST(NULL AS VARCHAR), user_agent FROM page_exits
+"""
+
+DEDUP_CLICKS_SQL = """
+SELECT * FROM brochure_clicks WHERE brochure_click_id IS NOT NULL
+QUALIFY ROW_NUMBER() OVER (PARTITION BY brochure_click_id) = 1
+"""
+
+DEDUP_EVENTS_SQL = f"SELECT DISTINCT * FROM ({EVENT_ROWS_SQL})"
+
+ORPHAN_EVENTS_SQL = f"""
+SELECT log, brochure_click_uuid, COUNT(*) AS rows, MIN(date_time) AS first_time, MAX(date_time) AS last_time
+FROM ({EVENT_ROWS_SQL}) e
+WHERE brochure_click_uuid IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM brochure_clicks c WHERE c.brochure_click_uuid = e.brochure_click_uuid)
+GROUP BY log, brochure_click_uuid
+"""
+
+CLICKS_WITHOUT_EVENTS_SQL = """
+SELECT * FROM (
+  SELECT u.brochure_click_uuid,
+         EXISTS (SELECT 1 FROM page_enters e WHERE e.brochure_click_uuid = u.brochure_click_uuid) AS has_enter,
+         EXISTS (SELECT 1 FROM page_turns e WHERE e.brochure_click_uuid = u.brochure_click_uuid) AS has_turn,
+         EXISTS (SELECT 1 FROM page_exits e WHERE e.brochure_click_uuid = u.brochure_click_uuid) AS has_exit
+  FROM (SELECT DISTINCT brochure_click_uuid FROM brochure_clicks WHERE brochure_click_uuid IS NOT NULL) u
+) WHERE NOT (has_enter AND has_turn AND has_exit)
+"""
+
+EVENTS_BEFORE_CLICK_SQL = f"""
+WITH ct AS (
+  SELECT brochure_click_uuid, MIN(TRY_CAST(date_time AS TIMESTAMP)) AS click_time
+  FROM brochure_clicks WHERE brochure_click_uuid IS NOT NULL GROUP BY brochure_click_uuid
+), ev AS (
+  SELECT log, brochure_click_uuid, TRY_CAST(date_time AS TIMESTAMP) AS event_time FROM ({EVENT_ROWS_SQL})
+)
+SELECT ev.log, ev.brochure_click_uuid, ev.event_time, ct.click_time,
+       (epoch_us(ct.click_time) - epoch_us(ev.event_time)) / 1e6 AS seconds_before
+FROM ev JOIN ct ON ev.brochure_click_uuid = ct.brochure_click_uuid
+WHERE ev.event_time < ct.click_time
+"""
+
+USER_IDENT_CASE_VARIANTS_SQL = """
+SELECT translate(user_ident, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS folded,
+       COUNT(DISTINCT user_ident) AS spellings, COUNT(*) AS clicks
+FROM brochure_clicks WHERE user_ident IS NOT NULL
+GROUP BY 1 HAVING COUNT(DISTINCT user_ident) >= 2
+"""
+
+VALIDATE_EVENT_LOGS_SQL = f"""
+WITH ev AS ({EVENT_ROWS_SQL}),
+keys AS (SELECT DISTINCT brochure_click_uuid FROM brochure_clicks WHERE brochure_click_uuid IS NOT NULL),
+d AS (SELECT log, COUNT(*) AS distinct_rows FROM (SELECT DISTINCT * FROM ev) GROUP BY log)
+SELECT ev.log,
+       COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE ev.brochure_click_uuid IS NULL) AS null_keys,
+       COUNT(*) FILTER (WHERE ev.brochure_click_uuid IS NOT NULL AND k.brochure_click_uuid IS NULL) AS orphans,
+       COUNT(*) FILTER (WHERE page_view_mode IS NULL
+                          OR page_view_mode NOT IN ('SINGLE_PAGE_MODE', 'DOUBLE_PAGE_MODE')) AS bad_modes,
+       COUNT(*) FILTER (WHERE event IS NULL) AS null_events,
+       COUNT(*) FILTER (WHERE event IS NOT NULL AND event <> CASE ev.log WHEN 'page_turns' THEN 'PAGE_TURN'
+                          WHEN 'page_enters' THEN 'ENTER_VIEW' ELSE 'EXIT_VIEW' END) AS wrong_events,
+       COUNT(*) - MAX(d.distinct_rows) AS repeats
+FROM ev LEFT JOIN keys k ON ev.brochure_click_uuid = k.brochure_click_uuid
+JOIN d ON d.log = ev.log
+GROUP BY ev.log
+"""

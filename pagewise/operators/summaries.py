@@ -187,3 +187,73 @@ SELECT user_ident,
 FROM pairs
 GROUP BY user_ident
 """
+
+# Per-user weighted totals of each log after setting aside the modes the
+# strict weighting rejects (anything but double, single or the text None).
+KNOWN_MODE_TOTALS_SQL = """
+WITH known AS (
+  SELECT 'page_turns' AS log, brochure_click_uuid, page_view_mode FROM page_turns
+  UNION ALL SELECT 'page_enters', brochure_click_uuid, page_view_mode FROM page_enters
+  UNION ALL SELECT 'page_exits', brochure_click_uuid, page_view_mode FROM page_exits
+), kept AS (
+  SELECT * FROM known WHERE page_view_mode IN ('DOUBLE_PAGE_MODE', 'SINGLE_PAGE_MODE', 'None')
+), pairs AS (
+  SELECT c.user_ident, k.log,
+         CASE k.page_view_mode WHEN 'DOUBLE_PAGE_MODE' THEN 2 WHEN 'SINGLE_PAGE_MODE' THEN 1 ELSE 0 END AS w
+  FROM brochure_clicks c LEFT JOIN kept k ON c.brochure_click_uuid = k.brochure_click_uuid
+)
+SELECT user_ident,
+       CAST(COALESCE(SUM(CASE WHEN log = 'page_turns' THEN w END), 0) AS BIGINT) AS t_turns,
+       CAST(COALESCE(SUM(CASE WHEN log = 'page_enters' THEN w END), 0) AS BIGINT) AS t_enters,
+       CAST(COALESCE(SUM(CASE WHEN log = 'page_exits' THEN w END), 0) AS BIGINT) AS t_exits
+FROM pairs GROUP BY user_ident
+"""
+
+EVENTS_PER_USER_SQL = f"""
+WITH t AS ({KNOWN_MODE_TOTALS_SQL})
+SELECT 'page_turns' AS log, user_ident, t_turns AS total_events FROM t
+UNION ALL SELECT 'page_enters', user_ident, t_enters FROM t
+UNION ALL SELECT 'page_exits', user_ident, t_exits FROM t
+"""
+
+USER_ENGAGEMENT_JOINED_SQL = f"""
+WITH t AS ({KNOWN_MODE_TOTALS_SQL})
+SELECT v.user_ident, v.t_turns AS total_views, e.t_enters AS total_enters, x.t_exits AS total_exits
+FROM t v JOIN t e ON v.user_ident = e.user_ident JOIN t x ON v.user_ident = x.user_ident
+"""
+
+PARTIAL_SUMMARIES_SQL = f"""
+WITH u AS ({USER_ENGAGEMENT_SQL})
+SELECT 'page_turns' AS log, user_ident, total_views, CAST(0 AS BIGINT) AS total_enters,
+       CAST(0 AS BIGINT) AS total_exits, CAST(0 AS BIGINT) AS total_undefined FROM u
+UNION ALL
+SELECT 'page_enters', user_ident, 0, total_enters, 0, 0 FROM u
+UNION ALL
+SELECT 'page_exits', user_ident, 0, 0, total_exits, 0 FROM u
+"""
+
+MERGE_SUMMARIES_SQL = f"""
+SELECT user_ident, MAX(total_views) AS total_views, MAX(total_enters) AS total_enters,
+       MAX(total_exits) AS total_exits, MAX(total_undefined) AS total_undefined
+FROM ({PARTIAL_SUMMARIES_SQL}) GROUP BY user_ident
+"""
+
+USER_LOOKUP_SQL = f"""
+SELECT * FROM ({USER_ENGAGEMENT_SQL}) WHERE user_ident = '000000000000000'
+"""
+
+ROW_COUNTS_SQL = f"""
+SELECT 'brochure_clicks' AS name, COUNT(*) AS rows FROM brochure_clicks
+UNION ALL SELECT 'page_turns', COUNT(*) FROM page_turns
+UNION ALL SELECT 'page_enters', COUNT(*) FROM page_enters
+UNION ALL SELECT 'page_exits', COUNT(*) FROM page_exits
+UNION ALL SELECT 'user_engagement', COUNT(*) FROM ({USER_ENGAGEMENT_SQL})
+"""
+
+DISTINCT_USERS_SQL = """
+SELECT COUNT(*) AS users FROM (SELECT DISTINCT user_ident FROM brochure_clicks)
+"""
+
+PREVIEW_SUMMARY_SQL = f"""
+SELECT * FROM ({USER_ENGAGEMENT_SQL}) ORDER BY user_ident ASC NULLS FIRST LIMIT 20
+"""
