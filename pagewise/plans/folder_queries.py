@@ -397,3 +397,37 @@ def user_summary_upsert(spark: SparkSession, folder: str, cutoff: str = "2026-03
     table = scratch_folder(spark, "user-summary")
     upsert_summary(spark, table, S.user_engagement(before, inp.logs))
     return upsert_summary(spark, table, S.user_engagement(after, inp.logs))
+
+
+# --- streaming over the collector feed --------------------------------------------------
+
+def _stream_folders(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    from pagewise.session import scratch_folder
+
+    base = scratch_folder(spark, purpose)
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def streaming_tracking_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Route the feed as a stream until it is drained; return the routes."""
+    from pagewise.streaming import feed as S_
+
+    out, ckpt = _stream_folders(spark, "tracking-ingest-stream")
+    S_.start_ingest(S_.read_feed_stream(spark, folder, "tracking_lines.parquet"), out, ckpt).awaitTermination()
+    return S_.read_routes(spark, out)
+
+
+def streaming_user_engagement(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.streaming import feed as S_
+
+    out, ckpt = _stream_folders(spark, "engagement-stream")
+    S_.start_engagement(S_.read_feed_stream(spark, folder, "tracking_lines.parquet"), out, ckpt).awaitTermination()
+    return S_.read_engagement(spark, out)
+
+
+def streaming_hourly_brochure_turns(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.streaming import feed as S_
+
+    out, ckpt = _stream_folders(spark, "hourly-turns-stream")
+    S_.start_hourly_turns(S_.read_feed_stream(spark, folder, "tracking_lines.parquet"), out, ckpt).awaitTermination()
+    return S_.read_hourly_turns(spark, out)
