@@ -431,3 +431,40 @@ def streaming_hourly_brochure_turns(spark: SparkSession, folder: str) -> DataFra
     out, ckpt = _stream_folders(spark, "hourly-turns-stream")
     S_.start_hourly_turns(S_.read_feed_stream(spark, folder, "tracking_lines.parquet"), out, ckpt).awaitTermination()
     return S_.read_hourly_turns(spark, out)
+
+
+# --- identity, models and forecasts ---------------------------------------------------------
+
+def user_identity_components(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.operators.identity import user_identity_components as op
+
+    return op(load_inputs(spark, folder).clicks)
+
+
+def exit_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.operators.models import exit_propensity_model as op
+
+    inp = load_inputs(spark, folder)
+    scores, _ = op(inp.clicks, inp.page_exits)
+    return scores
+
+
+def reader_segments(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.operators.models import reader_segments as op
+
+    inp = load_inputs(spark, folder)
+    return op(inp.clicks, inp.logs)
+
+
+def bot_session_detection(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.operators.models import bot_session_detection as op
+
+    inp = load_inputs(spark, folder)
+    return op(inp.clicks, inp.page_turns)
+
+
+def daily_views_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.operators.models import daily_views_forecast as op
+
+    inp = load_inputs(spark, folder)
+    return op(inp.clicks, inp.page_turns, _catalogue(spark, folder))
