@@ -14,7 +14,6 @@ from collections.abc import Mapping
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -66,6 +65,34 @@ def click_features(clicks: DataFrame, exits: DataFrame) -> DataFrame:
     return base.join(exited, UUID, "left").withColumn("exited", F.coalesce("exited", F.lit(0.0)))
 
 
+AUC_BINS = 10_000
+
+
+def score_auc(scored: DataFrame, label: str, score: str, bins: int = AUC_BINS) -> float:
+    """Area under the ROC curve of probabilities `score` for a 0/1 `label`.
+
+    Scores are counted per class in `bins` equal-width bins by one aggregate;
+    only those at most `bins` rows reach the driver, where the rank-sum
+    statistic is taken (scores sharing a bin count as ties).
+    """
+    hist = (
+        scored.select(F.least(F.floor(F.col(score) * bins), F.lit(bins - 1)).alias("b"), F.col(label).alias("y"))
+        .groupBy("b")
+        .agg(F.sum("y").alias("pos"), F.sum(1 - F.col("y")).alias("neg"))
+        .collect()
+    )
+    pos_total = sum(r.pos for r in hist)
+    neg_total = sum(r.neg for r in hist)
+    if pos_total == 0 or neg_total == 0:
+        return float("nan")
+    above = 0.0
+    wins = 0.0
+    for r in sorted(hist, key=lambda r: r.b, reverse=True):
+        wins += r.neg * (above + r.pos / 2.0)
+        above += r.pos
+    return wins / (pos_total * neg_total)
+
+
 def _exit_pipeline() -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL], outputCols=[f"{c}_v" for c in CATEGORICAL])
@@ -82,8 +109,7 @@ def exit_propensity_model(clicks: DataFrame, exits: DataFrame) -> tuple[DataFram
     feats = click_features(clicks, exits)
     fitted = _exit_pipeline().fit(feats.where(F.col("in_training")))
     scored = fitted.transform(feats).withColumn("exit_probability", vector_to_array("probability")[1])
-    held_out = scored.where(~F.col("in_training"))
-    auc = BinaryClassificationEvaluator(labelCol="exited", rawPredictionCol="rawPrediction").evaluate(held_out)
+    auc = score_auc(scored.where(~F.col("in_training")), "exited", "exit_probability")
     out = scored.select(
         "brochure_click_id", UUID, F.col("exited").cast("boolean").alias("exited"), "exit_probability", "in_training"
     )

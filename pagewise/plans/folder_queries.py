@@ -468,3 +468,24 @@ def daily_views_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
     inp = load_inputs(spark, folder)
     return op(inp.clicks, inp.page_turns, _catalogue(spark, folder))
+
+
+# --- batch reports over the routed feed -------------------------------------------------------
+
+def feed_user_engagement(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.operators.feed import feed_user_engagement as op
+
+    return op(_lines(spark, folder))
+
+
+def feed_hourly_brochure_turns(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.operators.feed import feed_hourly_brochure_turns as op
+
+    return op(_lines(spark, folder))
+
+
+def session_pace(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.operators.models import session_pace as op
+
+    inp = load_inputs(spark, folder)
+    return op(inp.clicks, inp.page_turns)

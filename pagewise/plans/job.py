@@ -13,6 +13,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,7 +51,20 @@ class JobReport:
 
 
 def run_engagement_job(spark: SparkSession, settings: JobSettings) -> tuple[DataFrame, JobReport]:
-    """Run the job; return the written rows read back, and the input report."""
+    """Run the job; return the written rows read back, and the input report.
+
+    The job runs in a child session of `spark` (same cluster, own
+    observation registry): observed metrics registered on a session make
+    later ML pipelines in that session fail to serialize, so they are kept
+    away from the caller's session.
+    """
+    caller, spark = spark, spark.newSession()
+    for key, value in caller.conf.getAll.items():
+        if key.startswith("spark.sql.") and not key.startswith("spark.sql.catalogImplementation"):
+            try:
+                spark.conf.set(key, value)
+            except PySparkException:
+                log.debug("setting %s is not copied to the job session", key)
     report = JobReport()
     observed = {}
     frames = {}
@@ -84,4 +98,4 @@ def run_engagement_job(spark: SparkSession, settings: JobSettings) -> tuple[Data
             msg = f"input {name} has {metrics['rows']} rows but no brochure_click_uuid"
             report.warnings.append(msg)
             log.warning(msg)
-    return spark.read.schema(SUMMARY_SCHEMA).json(out), report
+    return caller.read.schema(SUMMARY_SCHEMA).json(out), report

@@ -21,7 +21,7 @@ def test_exit_model_is_calibrated_on_held_out_clicks(inp):
     # the held-out check is calibration and log-loss against the constant
     # training exit rate, not ranking quality.
     scores, auc = models.exit_propensity_model(inp.clicks, inp.page_exits)
-    assert 0.0 <= auc <= 1.0
+    assert 0.3 <= auc <= 0.7
     train = scores.where(F.col("in_training")).agg(F.avg(F.col("exited").cast("double"))).first()[0]
     held = scores.where(~F.col("in_training")).select(
         F.col("exited").cast("double").alias("y"), "exit_probability"
@@ -68,3 +68,12 @@ def test_forecast_is_closer_than_a_flat_guess_or_close(spark, sf001, inp):
     full = models.daily_views_forecast(inp.clicks, inp.page_turns, brochures).collect()
     promoted = {r.brochure_id for r in actual.select("brochure_id").distinct().collect()}
     assert {r.brochure_id for r in full} == promoted and len(full) == 7 * len(promoted)
+
+
+def test_score_auc_matches_rank_sum(spark):
+    # Made-up scores with ties, against the pairwise definition.
+    rows = [(0.9, 1.0), (0.8, 0.0), (0.8, 1.0), (0.3, 0.0), (0.1, 1.0), (0.05, 0.0)]
+    df = spark.createDataFrame(rows, "p double, y double")
+    pairs = [(a, b) for a in rows if a[1] == 1 for b in rows if b[1] == 0]
+    want = sum(1.0 if a[0] > b[0] else 0.5 if a[0] == b[0] else 0.0 for a, b in pairs) / len(pairs)
+    assert abs(models.score_auc(df, "y", "p") - want) < 1e-9
