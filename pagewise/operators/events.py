@@ -82,29 +82,40 @@ def click_uuid_stats(logs: Mapping[str, DataFrame]) -> DataFrame:
     return tagged.groupBy(UUID).agg(*aggs)
 
 
-def pair_clicks_with_log(
-    clicks: DataFrame,
-    log_df: DataFrame,
-    log_name: str,
-    click_cols: list,
-    event_cols: list,
+def pair_clicks_with_logs(
+    clicks: DataFrame, logs: Mapping[str, DataFrame], click_cols: list[str], event_cols: list[str]
 ) -> DataFrame:
-    """Rows of `clicks LEFT JOIN log ON uuid`, built skew-safely.
-
-    Matched pairs come from an inner join; each click row whose uuid is null
-    or absent from the log gives one row with null event columns.  `matched`
-    tells the two apart.  Output: log, click columns, event columns, matched.
+    """Rows of `clicks LEFT JOIN <log> ON uuid` for every log at once.
+
+    Matched pairs come from one inner join of the clicks with the tagged
+    logs; each click row whose uuid is null or absent from a log gives one
+    row for that log with null event columns.  Which logs a uuid appears in
+    comes from one small aggregate, not from an anti join per log.  Output:
+    log, the click columns, the event columns (names of `tag_logs`
+    columns) and `matched`.
     """
+    tagged = tag_logs(logs).where(F.col(UUID).isNotNull())
     c = clicks.select(F.col(UUID).alias("__k"), *click_cols)
-    e = log_df.where(F.col(UUID).isNotNull()).select(F.col(UUID).alias("__k"), *event_cols)
-    pairs = c.join(e, "__k", "inner").select(
-        F.lit(log_name).alias("log"), *click_cols, *event_cols, F.lit(True).alias("matched")
+    pairs = c.join(tagged.select(F.col(UUID).alias("__k"), "log", *event_cols), "__k", "inner").select(
+        "log", *click_cols, *event_cols, F.lit(True).alias("matched")
+    )
+    present = tagged.groupBy(F.col(UUID).alias("__k")).agg(
+        *[F.max(F.col("log") == name).alias(f"has_{i}") for i, name in enumerate(logs)]
     )
-    keys = log_df.where(F.col(UUID).isNotNull()).select(F.col(UUID).alias("__k")).distinct()
-    lonely = c.join(keys, "__k", "left_anti").select(
-        F.lit(log_name).alias("log"),
+    missing = F.filter(
+        F.array(
+            *[
+                F.when(F.coalesce(F.col(f"has_{i}"), F.lit(False)), F.lit(None)).otherwise(F.lit(name))
+                for i, name in enumerate(logs)
+            ]
+        ),
+        lambda x: x.isNotNull(),
+    )
+    types = {f.name: f.dataType for f in PAGE_EVENT_SCHEMA.fields}
+    lonely = c.join(present, "__k", "left").select(
+        F.explode(missing).alias("log"),
         *click_cols,
-        *[F.lit(None).cast(log_df.schema[n].dataType).alias(n) for n in event_cols],
+        *[F.lit(None).cast(types[n]).alias(n) for n in event_cols],
         F.lit(False).alias("matched"),
     )
     return pairs.unionByName(lonely)
@@ -117,23 +128,15 @@ def join_clicks_events(clicks: DataFrame, logs: Mapping[str, DataFrame]) -> Data
     event_date_time, event, page_view_mode.  Events of no click give no row;
     repeated rows on either side multiply.
     """
-    out = None
-    for name, df in logs.items():
-        ev = df.select(UUID, F.col("date_time").alias("event_date_time"), "event", "page_view_mode")
-        part = pair_clicks_with_log(
-            clicks,
-            ev,
-            name,
-            ["brochure_click_id", UUID, "user_ident"],
-            ["event_date_time", "event", "page_view_mode"],
-        )
-        out = part if out is None else out.unionByName(part)
-    return out.select(
+    rows = pair_clicks_with_logs(
+        clicks, logs, ["brochure_click_id", UUID, "user_ident"], ["date_time", "event", "page_view_mode"]
+    )
+    return rows.select(
         "log",
         "brochure_click_id",
         UUID,
         "user_ident",
-        "event_date_time",
+        F.col("date_time").alias("event_date_time"),
         "event",
         "page_view_mode",
     )
@@ -147,37 +150,13 @@ def attribute_events(clicks: DataFrame, logs: Mapping[str, DataFrame]) -> DataFr
     without an event in a log gives one sentinel row (mode `None`, event
     `UNDEFINED`).  Columns: log, user_ident, page_view_mode, event.
     """
-    tagged = tag_logs(logs).where(F.col(UUID).isNotNull())
-    c = clicks.select(F.col(UUID).alias("__k"), "user_ident")
-    pairs = c.join(
-        tagged.select(F.col(UUID).alias("__k"), "log", "page_view_mode", "event"), "__k", "inner"
-    ).select("log", "user_ident", "page_view_mode", "event")
-
-    # Which logs each uuid appears in: one small aggregate instead of one
-    # anti join per log.
-    present = tagged.groupBy(F.col(UUID).alias("__k")).agg(
-        *[F.max(F.col("log") == name).alias(f"has_{i}") for i, name in enumerate(logs)]
-    )
-    missing = F.filter(
-        F.array(
-            *[
-                F.when(F.coalesce(F.col(f"has_{i}"), F.lit(False)), F.lit(None)).otherwise(F.lit(name))
-                for i, name in enumerate(logs)
-            ]
-        ),
-        lambda x: x.isNotNull(),
-    )
-    sentinels = (
-        c.join(present, "__k", "left")
-        .select("user_ident", F.explode(missing).alias("log"))
-        .select(
-            "log",
-            "user_ident",
-            F.lit(NO_MODE).alias("page_view_mode"),
-            F.lit(UNDEFINED).alias("event"),
-        )
+    rows = pair_clicks_with_logs(clicks, logs, ["user_ident"], ["page_view_mode", "event"])
+    return rows.select(
+        "log",
+        "user_ident",
+        F.when(F.col("matched"), F.col("page_view_mode")).otherwise(F.lit(NO_MODE)).alias("page_view_mode"),
+        F.when(F.col("matched"), F.col("event")).otherwise(F.lit(UNDEFINED)).alias("event"),
     )
-    return pairs.unionByName(sentinels)
 
 
 def weighted_events(clicks: DataFrame, logs: Mapping[str, DataFrame]) -> DataFrame:
@@ -195,14 +174,16 @@ def filter_defined_events(weighted: DataFrame) -> DataFrame:
     return weighted.where(F.col("event").isNotNull() & (F.col("event") != UNDEFINED))
 
 
-def detect_log_kind(clicks: DataFrame, logs: Mapping[str, DataFrame]) -> DataFrame:
+def detect_log_kind(
+    clicks: DataFrame, logs: Mapping[str, DataFrame], stats: DataFrame | None = None
+) -> DataFrame:
     """The kind of event each log holds: its smallest defined event value.
 
     Only events attributed to a click count.  Deterministic (a minimum, not
     the first row seen); null for a log with no such event.  Columns: log,
-    kind.
+    kind.  `stats` may pass in an already computed `click_uuid_stats(logs)`.
     """
-    stats = click_uuid_stats(logs)
+    stats = click_uuid_stats(logs) if stats is None else stats
     click_keys = clicks.where(F.col(UUID).isNotNull()).select(UUID)
     matched = stats.join(click_keys, UUID, "left_semi")
     kinds = matched.agg(*[F.min(f"k_{name}").alias(f"k_{name}") for name in logs])
@@ -221,7 +202,7 @@ __all__ = [
     "detect_log_kind",
     "filter_defined_events",
     "join_clicks_events",
-    "pair_clicks_with_log",
+    "pair_clicks_with_logs",
     "tag_logs",
     "weigh_events",
     "weighted_events",

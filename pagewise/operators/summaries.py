@@ -17,18 +17,20 @@ from pyspark.sql import functions as F
 from pagewise.functions.columns import is_known_mode
 from pagewise.operators.events import UUID, click_uuid_stats, detect_log_kind
 from pagewise.schemas import KIND_METRIC, LOG_KIND, METRICS
+from pagewise.session import checkpoint_root
 
 LOG_METRIC = {log: KIND_METRIC[kind] for log, kind in LOG_KIND.items()}
 
 
-def user_log_totals(clicks: DataFrame, logs: Mapping[str, DataFrame]) -> DataFrame:
+def user_log_totals(clicks: DataFrame, logs: Mapping[str, DataFrame], stats: DataFrame | None = None) -> DataFrame:
     """Per distinct user of the clicks, the summed page weight of each log.
 
     Columns: user_ident, then `w_<log>` per log (0 without matches).  Every
     click row counts, so a repeated click counts its events again; null user
-    is one group; events match clicks by equal non-null uuid.
+    is one group; events match clicks by equal non-null uuid.  `stats` may
+    pass in an already computed `click_uuid_stats(logs)`.
     """
-    stats = click_uuid_stats(logs).select(UUID, *[f"w_{n}" for n in logs])
+    stats = (click_uuid_stats(logs) if stats is None else stats).select(UUID, *[f"w_{n}" for n in logs])
     joined = clicks.select(UUID, "user_ident").join(stats, UUID, "left")
     return joined.groupBy("user_ident").agg(
         *[F.coalesce(F.sum(f"w_{n}"), F.lit(0)).cast("long").alias(f"w_{n}") for n in logs]
@@ -77,18 +79,18 @@ def user_engagement_joined(clicks: DataFrame, logs: Mapping[str, DataFrame]) ->
     """Notebook variant of the summary: three per-log totals joined on user.
 
     Rows with modes the strict weighting rejects are set aside; there is no
-    total_undefined column and the null user is lost to the inner joins.  The
-    three totals are projections of one aggregate, so the joins reuse its
-    shuffle instead of computing three.
+    total_undefined column and the null user is lost to the inner joins.
+
+    Each per-log total holds every clicking user (a user without events has
+    0), so the three inner joins on user_ident keep exactly the non-null
+    users.  The plan therefore computes the totals once and drops the null
+    user, instead of computing them three times and joining them; use
+    `join_user_totals` to join totals that come from different clicks.
     """
     known = {name: df.where(is_known_mode()) for name, df in logs.items()}
-    totals = user_log_totals(clicks, known)
-    per_log = {
-        name: totals.select("user_ident", F.col(f"w_{name}").alias(LOG_METRIC[name]))
-        for name in logs
-    }
-    return join_user_totals(
-        per_log["page_turns"], per_log["page_enters"], per_log["page_exits"]
+    totals = user_log_totals(clicks, known).where(F.col("user_ident").isNotNull())
+    return totals.select(
+        "user_ident", *[F.col(f"w_{name}").alias(LOG_METRIC[name]) for name in logs]
     ).select("user_ident", "total_views", "total_enters", "total_exits")
 
 
@@ -100,8 +102,14 @@ def partial_summaries(clicks: DataFrame, logs: Mapping[str, DataFrame]) -> DataF
     For a known kind, each clicking user gets that metric's weighted total and
     0 in the other three.  Columns: log, user_ident and the four totals.
     """
-    totals = user_log_totals(clicks, logs)
-    kinds = detect_log_kind(clicks, logs)
+    # The per-uuid totals feed both the user totals and the kind detection;
+    # they are computed once and checkpointed to the shared checkpoint
+    # folder (one narrow row per click uuid), not aggregated from the event
+    # logs twice.
+    checkpoint_root(clicks.sparkSession)
+    stats = click_uuid_stats(logs).checkpoint()
+    totals = user_log_totals(clicks, logs, stats)
+    kinds = detect_log_kind(clicks, logs, stats)
     defaults = F.create_map(*[x for n in logs for x in (F.lit(n), F.lit(LOG_KIND.get(n)))])
     kinds = kinds.select("log", F.coalesce("kind", defaults[F.col("log")]).alias("kind"))
     long = totals.select(

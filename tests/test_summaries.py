@@ -120,3 +120,15 @@ def test_lookup_exact(small):
     assert S.user_lookup(summary, "u1").count() == 1
     assert S.user_lookup(summary, "U1 ").count() == 0
     assert S.user_lookup(summary, None).count() == 0
+
+
+def test_joined_variant_equals_literal_joins(small):
+    clicks, logs = small
+    known = {n: df.where(F.col("page_view_mode").isin("DOUBLE_PAGE_MODE", "SINGLE_PAGE_MODE", "None")) for n, df in logs.items()}
+    per_log = S.events_per_user(clicks, logs)
+    views, enters, exits = (
+        per_log.where(F.col("log") == n).select("user_ident", F.col("total_events").alias(m))
+        for n, m in (("page_turns", "total_views"), ("page_enters", "total_enters"), ("page_exits", "total_exits"))
+    )
+    joined = S.join_user_totals(views, enters, exits)
+    assert rows_of(joined) == rows_of(S.user_engagement_joined(clicks, known))
