@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pagewise.functions.columns import click_day, page_weight
 from pagewise.operators.events import UUID, click_uuid_stats
+from pagewise.session import checkpoint_root
 
 READER_BLOCK = 1000
 
@@ -151,12 +152,15 @@ def brochure_co_readers(clicks: DataFrame, min_shared: int = 2, block: int = REA
     )
     degree = reads.groupBy("user_ident").agg(F.count(F.lit(1)).alias("d"))
     blocks = F.greatest(F.lit(1), F.ceil(F.col("d") / F.lit(block))).cast("int")
+    # Both sides of the self-join read the same blocked reads, checkpointed
+    # once to the shared folder rather than derived twice from the clicks.
+    checkpoint_root(clicks.sparkSession)
     tagged = reads.join(degree, "user_ident").select(
         "user_ident",
         "brochure_id",
         blocks.alias("k"),
         F.pmod(F.xxhash64("brochure_id"), blocks).cast("int").alias("own"),
-    )
+    ).checkpoint()
     fan = F.explode(F.sequence(F.lit(0), F.col("k") - 1))
     left = tagged.select("user_ident", F.col("own").alias("ba"), fan.alias("bb"), F.col("brochure_id").alias("a"))
     right = tagged.select("user_ident", fan.alias("ba"), F.col("own").alias("bb"), F.col("brochure_id").alias("b"))

@@ -170,3 +170,45 @@ def test_review_writes_quarantine(spark, sf001):
     totals = report.agg(F.sum("null_keys"), F.sum("orphans")).first()
     assert quarantined.count() == totals[0] + totals[1]
     assert warnings == []
+
+
+def test_sessions_match_brute_force_across_buckets(spark):
+    import datetime as dt
+    import random
+
+    rng = random.Random(11)
+    base = dt.datetime(2026, 3, 2, 0, 0, 0)
+    gap = dt.timedelta(minutes=30)
+    times = {"hot": [], "u2": [], "u3": []}
+    for user in times:
+        t = base
+        for _ in range(400 if user == "hot" else 40):
+            step = rng.choice([gap, gap + dt.timedelta(milliseconds=1), gap - dt.timedelta(milliseconds=1),
+                               dt.timedelta(0), dt.timedelta(minutes=rng.randint(0, 90)),
+                               dt.timedelta(milliseconds=rng.randint(0, 5000))])
+            t = t + step
+            times[user].append(t)
+
+    def click(i, user, t):
+        rec = {f.name: None for f in CLICK_SCHEMA.fields}
+        rec.update(brochure_click_id=i, user_ident=user, date_time=t.strftime("%Y-%m-%d %H:%M:%S.%f")[:-3])
+        return tuple(rec[f.name] for f in CLICK_SCHEMA.fields)
+
+    rows, i = [], 0
+    for user, ts in times.items():
+        for t in ts:
+            rows.append(click(i, user, t))
+            i += 1
+    got = sorted((r.user_ident, r.session_start, r.session_end, r.clicks)
+                 for r in user_sessions(spark.createDataFrame(rows, CLICK_SCHEMA)).collect())
+    want = []
+    for user, ts in times.items():
+        ts = sorted(ts)
+        start, prev, n = ts[0], ts[0], 1
+        for t in ts[1:]:
+            if t - prev > gap:
+                want.append((user, start, prev, n))
+                start, n = t, 0
+            prev, n = t, n + 1
+        want.append((user, start, prev, n))
+    assert got == sorted(want)
