@@ -60,16 +60,30 @@ def brochure_daily_engagement(clicks: DataFrame, turns: DataFrame) -> DataFrame:
     )
 
 
-def top_brochures_per_day(clicks: DataFrame, turns: DataFrame, n: int = 10) -> DataFrame:
+RANK_BUCKETS = 256
+
+
+def top_brochures_per_day(clicks: DataFrame, turns: DataFrame, n: int = 10, buckets: int = RANK_BUCKETS) -> DataFrame:
     """The `n` most-viewed non-null brochures of each click day, ranked by
-    views (descending) then brochure_id.  The ranking window runs over the
-    per-(brochure, day) totals, one row per brochure and day."""
+    views (descending) then brochure_id.
+
+    Exact in two stages: the best `n` per (day, brochure-hash bucket), then
+    the best `n` of those survivors per day.  A day's ranking window thus
+    sees at most `n * buckets` rows, however many brochures the catalogue
+    holds, and the first stage is spread over `buckets` tasks per day.
+    """
     daily = brochure_daily_engagement(clicks, turns).where(F.col("brochure_id").isNotNull())
-    w = Window.partitionBy("click_day").orderBy(F.col("views").desc(), F.col("brochure_id").asc())
-    ranked = daily.select("click_day", "brochure_id", "views", F.row_number().over(w).alias("rank"))
-    return ranked.where(F.col("rank") <= n).select(
-        "click_day", F.col("rank").cast("int"), "brochure_id", "views"
+    order = [F.col("views").desc(), F.col("brochure_id").asc()]
+    bucket = F.pmod(F.xxhash64("brochure_id"), F.lit(buckets))
+    first = Window.partitionBy("click_day", "bucket").orderBy(*order)
+    survivors = (
+        daily.select("click_day", "brochure_id", "views", bucket.alias("bucket"))
+        .withColumn("r", F.row_number().over(first))
+        .where(F.col("r") <= n)
     )
+    final = Window.partitionBy("click_day").orderBy(*order)
+    ranked = survivors.select("click_day", "brochure_id", "views", F.row_number().over(final).alias("rank"))
+    return ranked.where(F.col("rank") <= n).select("click_day", F.col("rank").cast("int"), "brochure_id", "views")
 
 
 def top_users_by_views(summary: DataFrame, n: int = 100) -> DataFrame:
