@@ -1,10 +1,10 @@
 """Linking user idents that shared a web visit into identity groups.
 
 The idents and visits form a graph; its connected components are found by
-iterated minimum-label propagation with pointer jumping, each round a pair
-of joins and aggregates.  Each round's labels are checkpointed to the shared
+iterated minimum-label propagation with pointer jumping, each iteration a pair
+of joins and aggregates.  Each iteration's labels are checkpointed to the shared
 checkpoint folder, which cuts the lineage (a lost executor recomputes one
-round, not all of them) and keeps plans from growing with the round count.
+iteration, not all of them) and keeps plans from growing with the iteration count.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pagewise.session import checkpoint_root
 
-MAX_ROUNDS = 64
+MAX_ITERATIONS = 64
 
 
 def visit_edges(clicks: DataFrame) -> DataFrame:
@@ -26,10 +26,10 @@ def visit_edges(clicks: DataFrame) -> DataFrame:
     )
 
 
-def connected_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_labels(edges: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
     """Per ident, the smallest ident (byte order) of its connected component.
 
-    Each round gives every visit the smallest label among its idents and
+    Each iteration gives every visit the smallest label among its idents and
     every ident the smallest label among its visits, then lets each ident
     take its label's label (pointer jumping), which shortens long chains
     geometrically.  Stops when no label changes.
@@ -38,7 +38,7 @@ def connected_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFram
     edges = edges.checkpoint()
     labels = edges.select("user_ident").distinct().select("user_ident", F.col("user_ident").alias("label"))
     labels = labels.checkpoint()
-    for _ in range(max_rounds):
+    for _ in range(max_iterations):
         per_visit = edges.join(labels, "user_ident").groupBy("visit_id").agg(F.min("label").alias("vl"))
         pulled = edges.join(per_visit, "visit_id").groupBy("user_ident").agg(F.min("vl").alias("pl"))
         step = labels.join(pulled, "user_ident", "left").select(
@@ -62,7 +62,7 @@ def connected_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFram
         labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError(f"identity components did not settle within {max_rounds} rounds")
+    raise RuntimeError(f"identity components did not settle within {max_iterations} iterations")
 
 
 def user_identity_components(clicks: DataFrame) -> DataFrame:

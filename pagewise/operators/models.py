@@ -3,8 +3,8 @@ reading-behaviour segments, automated-session flags and a views forecast.
 
 Features are built with DataFrame aggregates (one row per click, user or
 session, each an ordinary skew-tolerant aggregate); models are MLlib
-estimators, which fit with distributed aggregation rather than on the
-driver.
+estimators, which fit with distributed aggregation rather than in the
+Spark driver process.
 """
 
 from __future__ import annotations
@@ -72,7 +72,7 @@ def score_auc(scored: DataFrame, label: str, score: str, bins: int = AUC_BINS) -
     """Area under the ROC curve of probabilities `score` for a 0/1 `label`.
 
     Scores are counted per class in `bins` equal-width bins by one aggregate;
-    only those at most `bins` rows reach the driver, where the rank-sum
+    only those at most `bins` rows reach the Spark driver, where the rank-sum
     statistic is taken (scores sharing a bin count as ties).
     """
     hist = (
