@@ -145,10 +145,13 @@ def engagement_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_tracking_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Route the feed into typed tables and a quarantine under a scratch
+    folder; return the routing of every line."""
+    from pagewise.plans.ingest import ingest_feed
+    from pagewise.session import scratch_folder
     from pagewise.sources.tables import read_table
-    from pagewise.sources.tracking import ingest_routes
 
-    return ingest_routes(read_table(spark, folder, "tracking_lines"))
+    return ingest_feed(spark, read_table(spark, folder, "tracking_lines"), scratch_folder(spark, "feed-ingest"))
 
 
 # --- data quality -----------------------------------------------------------

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagewise.session import checkpoint_root
 from pagewise.sources.files import path_exists
 from pagewise.sources.tracking import (
     DUPLICATE,
@@ -37,6 +38,7 @@ def ingest_feed(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
     is routed once and checkpointed to the shared checkpoint folder, so the
     five appends read it back instead of re-parsing the feed.
     """
+    checkpoint_root(spark)
     routed = route_lines(lines)
     texts_path = f"{out}/_routed_texts"
     if path_exists(spark, texts_path):

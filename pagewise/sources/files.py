@@ -4,6 +4,10 @@ so that a failed run never leaves a half-written output behind."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+CORRUPT = "_malformed_line"
 
 
 def read_records(
@@ -13,12 +17,18 @@ def read_records(
 
     For JSON Lines a field absent from every line reads as null, extra fields
     are ignored and, under the default PERMISSIVE mode, a malformed line
-    becomes an all-null row; pass mode="FAILFAST" to reject it instead.
+    becomes an all-null row (not the partial values the JSON reader would
+    otherwise keep from a cut-off line); pass mode="FAILFAST" to reject it
+    instead.
     """
-    reader = spark.read.schema(schema)
-    if fmt == "json":
-        reader = reader.option("mode", mode)
-    return reader.format(fmt).load(path)
+    if fmt != "json":
+        return spark.read.schema(schema).format(fmt).load(path)
+    if mode != "PERMISSIVE":
+        return spark.read.schema(schema).option("mode", mode).json(path)
+    flagged = StructType([*schema.fields, StructField(CORRUPT, StringType(), True)])
+    raw = spark.read.schema(flagged).option("mode", mode).option("columnNameOfCorruptRecord", CORRUPT).json(path)
+    ok = F.col(CORRUPT).isNull()
+    return raw.select(*[F.when(ok, F.col(f.name)).alias(f.name) for f in schema.fields])
 
 
 def _fs(spark: SparkSession, path: str):

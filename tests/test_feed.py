@@ -113,3 +113,44 @@ def test_field_coverage_matches_python(feed):
             seen.add((kind, k))
             present[(kind, k)] += v is not None
     assert got == {key: (lines[key[0]], present[key]) for key in seen}
+
+
+def test_batch_ingest_appends_once_and_spots_earlier_texts(spark, feed):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from pagewise.plans.ingest import ingest_feed
+
+    df, rows = feed
+    out = tempfile.mkdtemp(prefix="pagewise-ingest-")
+    first = df.where(F.col("line_id") <= 700)
+    routes = {r.line_id: (r.route, r.reason) for r in ingest_feed(spark, first, out).collect()}
+    again = {r.line_id: (r.route, r.reason) for r in ingest_feed(spark, first, out).collect()}
+    assert routes == again
+    everything = {r.line_id: (r.route, r.reason) for r in ingest_feed(spark, df, out).collect()}
+    assert everything == brute.routes(rows)
+    written = 0
+    for table in ("brochure_clicks", "page_turns", "page_enters", "page_exits"):
+        t = spark.read.parquet(f"{out}/{table}")
+        assert t.count() == t.select("line_id").distinct().count()
+        assert {r.line_id for r in t.select("line_id").collect()} == {k for k, v in everything.items() if v[0] == table}
+        written += t.count()
+    quarantine = spark.read.parquet(f"{out}/quarantine")
+    assert quarantine.count() == sum(1 for v in everything.values() if v[0] == "quarantine")
+    assert written + quarantine.count() + sum(1 for v in everything.values() if v[0] == "duplicate") == len(rows)
+
+
+def test_later_batch_repeating_an_earlier_text_is_a_duplicate(spark):
+    import tempfile
+
+    from pagewise.plans.ingest import ingest_feed
+
+    df, _ = made_up_lines(spark)
+    out = tempfile.mkdtemp(prefix="pagewise-ingest-")
+    ingest_feed(spark, df, out)
+    # Made-up redelivery: line 1's text again under a new line id.
+    text = df.where("line_id = 1").first().line
+    redelivered = spark.createDataFrame([(99, df.first().received_at, "made-up", text)], FEED)
+    (row,) = ingest_feed(spark, redelivered, out).collect()
+    assert row.route == "duplicate"

@@ -212,3 +212,28 @@ def test_sessions_match_brute_force_across_buckets(spark):
             prev, n = t, n + 1
         want.append((user, start, prev, n))
     assert got == sorted(want)
+
+
+def test_absent_field_reads_null_and_malformed_line_modes(spark, json_inputs):
+    from pyspark.errors import PySparkException
+
+    from pagewise.schemas import PAGE_ENTER_SCHEMA, PAGE_EXIT_SCHEMA
+    from pagewise.sources.files import read_records
+
+    enters = read_records(spark, json_inputs + "page_enters.json", PAGE_ENTER_SCHEMA)
+    assert enters.where(F.col("screen_size").isNotNull()).count() == 0 and enters.count() == 5
+    exits = read_records(spark, json_inputs + "page_exits.json", PAGE_EXIT_SCHEMA)
+    assert exits.count() == 4
+    assert exits.where(F.col("brochure_click_uuid").isNull() & F.col("event").isNull()).count() == 1
+    with pytest.raises(PySparkException):
+        read_records(spark, json_inputs + "page_exits.json", PAGE_EXIT_SCHEMA, mode="FAILFAST").collect()
+
+
+def test_review_warns_on_a_log_without_keys(spark):
+    from tests.fixtures import click_frame, log_frames
+
+    logs = log_frames(spark)
+    logs["page_exits"] = logs["page_exits"].withColumn("brochure_click_uuid", F.lit(None).cast("string"))
+    out = tempfile.mkdtemp(prefix="pagewise-review-")
+    _, warnings = validate_and_quarantine(spark, click_frame(spark), logs, out)
+    assert len(warnings) == 1 and "page_exits" in warnings[0]
