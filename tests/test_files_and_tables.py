@@ -215,6 +215,7 @@ def test_sessions_match_brute_force_across_buckets(spark):
 
 
 def test_absent_field_reads_null_and_malformed_line_modes(spark, json_inputs):
+    from py4j.protocol import Py4JJavaError
     from pyspark.errors import PySparkException
 
     from pagewise.schemas import PAGE_ENTER_SCHEMA, PAGE_EXIT_SCHEMA
@@ -225,7 +226,7 @@ def test_absent_field_reads_null_and_malformed_line_modes(spark, json_inputs):
     exits = read_records(spark, json_inputs + "page_exits.json", PAGE_EXIT_SCHEMA)
     assert exits.count() == 4
     assert exits.where(F.col("brochure_click_uuid").isNull() & F.col("event").isNull()).count() == 1
-    with pytest.raises(PySparkException):
+    with pytest.raises((PySparkException, Py4JJavaError), match="page_exits.json|MALFORMED"):
         read_records(spark, json_inputs + "page_exits.json", PAGE_EXIT_SCHEMA, mode="FAILFAST").collect()
 
 
