@@ -265,3 +265,44 @@ SELECT COUNT(*) AS users FROM (SELECT DISTINCT user_ident FROM brochure_clicks)
 PREVIEW_SUMMARY_SQL = f"""
 SELECT * FROM ({USER_ENGAGEMENT_SQL}) ORDER BY user_ident ASC NULLS FIRST LIMIT 20
 """
+
+
+def metric_per_user(clicks: DataFrame, log: DataFrame, metric: str) -> DataFrame:
+    """Weighted total of one log per clicking user, named `metric`
+    (user_ident, <metric>); 0 for users without matching events."""
+    totals = user_log_totals(clicks, {"log": log})
+    return totals.select("user_ident", F.col("w_log").alias(metric))
+
+
+def union_partials(partials: DataFrame) -> DataFrame:
+    """The partial summaries stacked by column name, repeated rows kept and
+    the log column dropped: the input of the max-merge."""
+    return partials.select("user_ident", *METRICS)
+
+
+def join_views_enters(clicks: DataFrame, logs: Mapping[str, DataFrame]) -> DataFrame:
+    """First step of the notebook summary: view and enter totals (strict
+    modes only) inner-joined on user, exits still 0.  As in
+    `user_engagement_joined`, every total covers every clicking user, so the
+    join keeps exactly the non-null users."""
+    known = {name: df.where(is_known_mode()) for name, df in logs.items() if name != "page_exits"}
+    totals = user_log_totals(clicks, known).where(F.col("user_ident").isNotNull())
+    return totals.select(
+        "user_ident",
+        F.col("w_page_turns").alias("total_views"),
+        F.col("w_page_enters").alias("total_enters"),
+        F.lit(0).cast("long").alias("total_exits"),
+    )
+
+
+VIEWS_PER_USER_SQL = f"SELECT user_ident, total_views FROM ({USER_ENGAGEMENT_SQL})"
+ENTERS_PER_USER_SQL = f"SELECT user_ident, total_enters FROM ({USER_ENGAGEMENT_SQL})"
+EXITS_PER_USER_SQL = f"SELECT user_ident, total_exits FROM ({USER_ENGAGEMENT_SQL})"
+UNION_PARTIALS_SQL = f"""
+SELECT user_ident, total_views, total_enters, total_exits, total_undefined FROM ({PARTIAL_SUMMARIES_SQL})
+"""
+JOIN_VIEWS_ENTERS_SQL = f"""
+WITH t AS ({KNOWN_MODE_TOTALS_SQL})
+SELECT user_ident, t_turns AS total_views, t_enters AS total_enters, CAST(0 AS BIGINT) AS total_exits
+FROM t WHERE user_ident IS NOT NULL
+"""

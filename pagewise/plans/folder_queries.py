@@ -8,6 +8,7 @@ runs until the caller acts on it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pagewise.operators import events as E
 from pagewise.operators import summaries as S
@@ -492,3 +493,44 @@ def session_pace(spark: SparkSession, folder: str) -> DataFrame:
 
     inp = load_inputs(spark, folder)
     return op(inp.clicks, inp.page_turns)
+
+
+# --- the original job's operators one by one ----------------------------------------------------
+
+def views_per_user(spark: SparkSession, folder: str) -> DataFrame:
+    inp = load_inputs(spark, folder)
+    return S.metric_per_user(inp.clicks, inp.page_turns, "total_views")
+
+
+def enters_per_user(spark: SparkSession, folder: str) -> DataFrame:
+    inp = load_inputs(spark, folder)
+    return S.metric_per_user(inp.clicks, inp.page_enters, "total_enters")
+
+
+def exits_per_user(spark: SparkSession, folder: str) -> DataFrame:
+    inp = load_inputs(spark, folder)
+    return S.metric_per_user(inp.clicks, inp.page_exits, "total_exits")
+
+
+def union_partials(spark: SparkSession, folder: str) -> DataFrame:
+    inp = load_inputs(spark, folder)
+    return S.union_partials(S.partial_summaries(inp.clicks, inp.logs))
+
+
+def join_views_enters(spark: SparkSession, folder: str) -> DataFrame:
+    inp = load_inputs(spark, folder)
+    return S.join_views_enters(inp.clicks, inp.logs)
+
+
+def unknown_log_ignored(spark: SparkSession, folder: str) -> DataFrame:
+    """The summary merged from the three logs plus a fourth log of an
+    unknown kind: the zoom events the collector feed carries.  The unknown
+    log yields no partial summary, so the merge equals the plain summary."""
+    from pagewise.sources.tracking import conform_page_events
+
+    inp = load_inputs(spark, folder)
+    zoom = conform_page_events(_lines(spark, folder)).where(
+        ~F.col("malformed") & (F.col("event") == "ZOOM")
+    ).drop("line_id", "malformed")
+    logs = {**inp.logs, "zoom_events": zoom}
+    return S.merge_summaries(S.partial_summaries(inp.clicks, logs))

@@ -99,3 +99,38 @@ def run_engagement_job(spark: SparkSession, settings: JobSettings) -> tuple[Data
             report.warnings.append(msg)
             log.warning(msg)
     return caller.read.schema(SUMMARY_SCHEMA).json(out), report
+
+
+def main(argv: list[str] | None = None) -> int:
+    """Command line: `spark-submit pagewise/plans/job.py --base <uri> ...`."""
+    import argparse
+
+    parser = argparse.ArgumentParser(description="Per-user reading summary, file to file.")
+    parser.add_argument("--base", required=True, help="prefix every path is appended to, as is")
+    parser.add_argument("--clicks", required=True)
+    parser.add_argument("--page-turns", required=True)
+    parser.add_argument("--page-enters", required=True)
+    parser.add_argument("--page-exits", required=True)
+    parser.add_argument("--output", required=True)
+    parser.add_argument("--input-format", default="json", choices=["json", "parquet"])
+    parser.add_argument("--output-files", type=int, default=1)
+    args = parser.parse_args(argv)
+    settings = JobSettings(
+        base=args.base,
+        clicks=args.clicks,
+        page_turns=args.page_turns,
+        page_enters=args.page_enters,
+        page_exits=args.page_exits,
+        output=args.output,
+        input_format=args.input_format,
+        output_files=args.output_files,
+    )
+    spark = SparkSession.builder.appName("user-engagement-job").getOrCreate()
+    _, report = run_engagement_job(spark, settings)
+    for name, metrics in report.inputs.items():
+        log.info("input %s: %s", name, metrics)
+    return 1 if report.warnings else 0
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())

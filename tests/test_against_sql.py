@@ -57,6 +57,12 @@ CASES = {
     "brochure_catalogue_current": (q.brochure_catalogue_current, catalogue.BROCHURE_CATALOGUE_CURRENT_SQL),
     "clicks_outside_validity": (q.clicks_outside_validity, catalogue.CLICKS_OUTSIDE_VALIDITY_SQL),
     "clicks_beyond_max_distance": (q.clicks_beyond_max_distance, catalogue.CLICKS_BEYOND_MAX_DISTANCE_SQL),
+    "views_per_user": (q.views_per_user, summaries.VIEWS_PER_USER_SQL),
+    "enters_per_user": (q.enters_per_user, summaries.ENTERS_PER_USER_SQL),
+    "exits_per_user": (q.exits_per_user, summaries.EXITS_PER_USER_SQL),
+    "union_partials": (q.union_partials, summaries.UNION_PARTIALS_SQL),
+    "join_views_enters": (q.join_views_enters, summaries.JOIN_VIEWS_ENTERS_SQL),
+    "unknown_log_ignored": (q.unknown_log_ignored, summaries.USER_ENGAGEMENT_SQL),
 }
 
 
