@@ -85,3 +85,23 @@ def strip_line(text="line") -> Column:
     """Drop a leading byte-order mark, then surrounding white space."""
     no_bom = F.regexp_replace(_col(text), r"^\x{FEFF}", "")
     return F.regexp_replace(no_bom, r"^\s+|\s+$", "")
+
+
+HOUR_US = 3_600_000_000
+
+
+def hour_start(ts) -> Column:
+    """A timestamp truncated to its UTC hour, whatever the session time zone."""
+    us = F.unix_micros(_col(ts))
+    return F.timestamp_micros(us - F.pmod(us, F.lit(HOUR_US)))
+
+
+def utc_hour_of_day(ts) -> Column:
+    """Hour of the day (0-23) in UTC, whatever the session time zone."""
+    return (F.floor(F.pmod(F.unix_micros(_col(ts)), F.lit(24 * HOUR_US)) / F.lit(HOUR_US))).cast("int")
+
+
+def utc_weekday(ts) -> Column:
+    """Day of the week in UTC, 1 for Sunday to 7 for Saturday."""
+    days = F.floor(F.unix_micros(_col(ts)) / F.lit(24 * HOUR_US))
+    return (F.pmod(days + F.lit(4), F.lit(7)) + F.lit(1)).cast("int")

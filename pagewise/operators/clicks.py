@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagewise.functions.columns import click_day, page_weight, utc_time
+from pagewise.functions.columns import click_day, hour_start, page_weight, utc_time
 from pagewise.operators.events import UUID, click_uuid_stats, tag_logs
 from pagewise.operators.quality import click_keys, dedup_clicks
 
@@ -78,7 +78,7 @@ def click_event_paths(logs: Mapping[str, DataFrame]) -> DataFrame:
     t = utc_time()
     ev = tag_logs(logs).where(F.col(UUID).isNotNull()).select(
         UUID,
-        F.date_trunc("hour", t).alias("hour"),
+        hour_start(t).alias("hour"),
         F.struct(
             t.isNull().alias("t_null"),
             t.alias("t"),
@@ -103,7 +103,7 @@ def click_event_paths(logs: Mapping[str, DataFrame]) -> DataFrame:
 def hourly_page_turns(turns: DataFrame) -> DataFrame:
     """Page turns and weighted views per hour they were stamped (UTC)."""
     return (
-        turns.select(F.date_trunc("hour", utc_time()).alias("hour_start"), page_weight().alias("w"))
+        turns.select(hour_start(utc_time()).alias("hour_start"), page_weight().alias("w"))
         .where(F.col("hour_start").isNotNull())
         .groupBy("hour_start")
         .agg(F.count(F.lit(1)).alias("turns"), F.sum("w").cast("long").alias("views"))

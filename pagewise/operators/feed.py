@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagewise.functions.columns import page_weight, utc_time
+from pagewise.functions.columns import hour_start, page_weight, utc_time
 from pagewise.operators.events import UUID
 from pagewise.operators.summaries import user_engagement
 from pagewise.sources.tracking import mark_duplicates, route_lines, typed_rows
@@ -46,7 +46,7 @@ def feed_hourly_brochure_turns(lines: DataFrame, late_hours: float = 48.0) -> Da
     turns = (
         t["page_turns"]
         .where((F.unix_micros("received_at") - F.unix_micros(event_time)) <= F.lit(late_us))
-        .groupBy(UUID, F.date_trunc("hour", event_time).alias("hour_start"))
+        .groupBy(UUID, hour_start(event_time).alias("hour_start"))
         .agg(F.count(F.lit(1)).alias("turns"), F.sum(page_weight()).cast("long").alias("views"))
     )
     clicks = t["brochure_clicks"].select(UUID, "brochure_id")

@@ -19,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagewise.functions.columns import click_day, utc_time
+from pagewise.functions.columns import click_day, utc_hour_of_day, utc_time, utc_weekday
 from pagewise.operators.brochures import brochure_daily_engagement
 from pagewise.operators.catalogue import latest_records
 from pagewise.operators.clicks import user_activity_span
@@ -54,8 +54,8 @@ def click_features(clicks: DataFrame, exits: DataFrame) -> DataFrame:
         UUID,
         *[F.coalesce(F.col(c), F.lit("unknown")).alias(c) for c in CATEGORICAL[:3]],
         _agent_family().alias("agent_family"),
-        F.coalesce(F.hour(t), F.lit(-1)).cast("double").alias("hour"),
-        F.coalesce(F.dayofweek(t), F.lit(0)).cast("double").alias("weekday"),
+        F.coalesce(utc_hour_of_day(t), F.lit(-1)).cast("double").alias("hour"),
+        F.coalesce(utc_weekday(t), F.lit(0)).cast("double").alias("weekday"),
         F.col("location_device_lat").isNotNull().cast("double").alias("has_device_location"),
         F.coalesce(F.col("no_profile").cast("double"), F.lit(0.0)).alias("no_profile_f"),
         F.coalesce(F.col("restricted_ip").cast("double"), F.lit(0.0)).alias("restricted_ip_f"),

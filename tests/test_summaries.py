@@ -132,3 +132,16 @@ def test_joined_variant_equals_literal_joins(small):
     )
     joined = S.join_user_totals(views, enters, exits)
     assert rows_of(joined) == rows_of(S.user_engagement_joined(clicks, known))
+
+
+def test_hourly_buckets_ignore_session_time_zone(spark, sf001):
+    from pagewise.operators.clicks import hourly_page_turns
+
+    turns = load_inputs(spark, sf001).page_turns
+    utc = rows_of(hourly_page_turns(turns))
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        shifted = rows_of(hourly_page_turns(turns))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert shifted == utc
