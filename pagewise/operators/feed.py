@@ -10,13 +10,21 @@ from pyspark.sql import functions as F
 from pagewise.functions.columns import hour_start, page_weight, utc_time
 from pagewise.operators.events import UUID
 from pagewise.operators.summaries import user_engagement
+from pagewise.session import checkpoint_root
 from pagewise.sources.tracking import mark_duplicates, route_lines, typed_rows
 
 
 def routed_tables(lines: DataFrame) -> dict[str, DataFrame]:
     """The four typed tables the feed routes to, bound to their records, with
-    line_id and received_at kept."""
-    routed = mark_duplicates(route_lines(lines))
+    line_id and received_at kept.
+
+    The routed lines are checkpointed to the shared checkpoint folder before
+    they are split: a filter on the route over the lazy plan would be pushed
+    down to the scan with the whole parse inlined into it once per
+    reference, and each table would parse the feed again.
+    """
+    checkpoint_root(lines.sparkSession)
+    routed = mark_duplicates(route_lines(lines)).select("line_id", "route", "doc", "types").checkpoint()
     out = {}
     for table in ("brochure_clicks", "page_turns", "page_enters", "page_exits"):
         rows = typed_rows(routed, table)
