@@ -306,3 +306,30 @@ WITH t AS ({KNOWN_MODE_TOTALS_SQL})
 SELECT user_ident, t_turns AS total_views, t_enters AS total_enters, CAST(0 AS BIGINT) AS total_exits
 FROM t WHERE user_ident IS NOT NULL
 """
+
+# The stored summary (clicks before 2026-03-09) merged with the new batch
+# (clicks from that day on, or without a time) by the per-user maximum.
+USER_SUMMARY_UPSERT_SQL = """
+WITH weighted AS (
+  SELECT 'page_turns' AS log, brochure_click_uuid, page_view_mode FROM page_turns
+  UNION ALL
+  SELECT 'page_enters', brochure_click_uuid, page_view_mode FROM page_enters
+  UNION ALL
+  SELECT 'page_exits', brochure_click_uuid, page_view_mode FROM page_exits
+), pairs AS (
+  SELECT c.user_ident, COALESCE(c.date_time < '2026-03-09', FALSE) AS stored, w.log,
+         CASE w.page_view_mode WHEN 'DOUBLE_PAGE_MODE' THEN 2
+                               WHEN 'SINGLE_PAGE_MODE' THEN 1 ELSE 0 END AS weight
+  FROM brochure_clicks c
+  LEFT JOIN weighted w ON c.brochure_click_uuid = w.brochure_click_uuid
+), sides AS (
+  SELECT user_ident, stored,
+         COALESCE(SUM(CASE WHEN log = 'page_turns' THEN weight END), 0) AS v,
+         COALESCE(SUM(CASE WHEN log = 'page_enters' THEN weight END), 0) AS e,
+         COALESCE(SUM(CASE WHEN log = 'page_exits' THEN weight END), 0) AS x
+  FROM pairs GROUP BY user_ident, stored
+)
+SELECT user_ident, CAST(MAX(v) AS BIGINT) AS total_views, CAST(MAX(e) AS BIGINT) AS total_enters,
+       CAST(MAX(x) AS BIGINT) AS total_exits, CAST(0 AS BIGINT) AS total_undefined
+FROM sides GROUP BY user_ident
+"""

@@ -63,6 +63,7 @@ CASES = {
     "union_partials": (q.union_partials, summaries.UNION_PARTIALS_SQL),
     "join_views_enters": (q.join_views_enters, summaries.JOIN_VIEWS_ENTERS_SQL),
     "unknown_log_ignored": (q.unknown_log_ignored, summaries.USER_ENGAGEMENT_SQL),
+    "user_summary_upsert": (q.user_summary_upsert, summaries.USER_SUMMARY_UPSERT_SQL),
 }
 
 
