@@ -71,6 +71,7 @@ def test_flagship_reads_only_two_columns_per_input(inp):
 
 
 def test_column_functions(spark):
+    # Made-up modes, lines (with byte-order marks and stray blanks) and times.
     rows = [
         ("DOUBLE_PAGE_MODE", " ﻿x", "2026-03-02 10:00:00.5"),
         ("SINGLE_PAGE_MODE", "﻿ {\"a\": 1}\r\n", "2026-03-02 10:00:00.12"),
