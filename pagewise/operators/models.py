@@ -19,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagewise.functions.columns import click_day, utc_hour_of_day, utc_time, utc_weekday
+from pagewise.functions.columns import utc_hour_of_day, utc_time, utc_weekday
 from pagewise.operators.brochures import brochure_daily_engagement
 from pagewise.operators.catalogue import latest_records
 from pagewise.operators.clicks import user_activity_span
