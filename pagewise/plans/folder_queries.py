@@ -534,3 +534,41 @@ def unknown_log_ignored(spark: SparkSession, folder: str) -> DataFrame:
     ).drop("line_id", "malformed")
     logs = {**inp.logs, "zoom_events": zoom}
     return S.merge_summaries(S.partial_summaries(inp.clicks, logs))
+
+
+def available() -> dict:
+    """Every report of this module by name: public functions of (spark, folder)."""
+    import inspect
+
+    out = {}
+    for name, fn in globals().items():
+        if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != __name__:
+            continue
+        params = list(inspect.signature(fn).parameters)
+        if params[:2] == ["spark", "folder"]:
+            out[name] = fn
+    return out
+
+
+def main(argv: list[str] | None = None) -> int:
+    """Command line: run one report over a folder of tables and write it.
+
+    `python -m pagewise.plans.folder_queries user_engagement /data/tracking /data/out/ue`
+    """
+    import argparse
+
+    reports = available()
+    parser = argparse.ArgumentParser(description="Run one report over a folder of tracking tables.")
+    parser.add_argument("report", choices=sorted(reports))
+    parser.add_argument("folder", help="folder holding <table>.parquet")
+    parser.add_argument("output", help="where to write the result")
+    parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName(f"pagewise-{args.report}").getOrCreate()
+    df = reports[args.report](spark, args.folder)
+    df.write.mode("errorifexists").format(args.format).save(args.output)
+    return 0
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())
