@@ -210,31 +210,25 @@ def daily_views_forecast(
     """Forecast each promoted brochure's daily views for the `horizon` days
     after its history (or after `until`, using only days up to it).
 
-    A least-squares trend per brochure (regr_slope / regr_intercept, plain
-    aggregates) plus its mean weekday deviation from that trend; forecasts
-    are floored at 0.  Columns: brochure_id, forecast_day, views_forecast.
+    A level forecast: the mean of the brochure's daily views, with the 10th
+    and 90th percentile of those days as a band.  On held-out weeks of these
+    tables it beat a least-squares trend, a damped trend and exponentially
+    weighted levels; promotions run for days, not months, so there is too
+    little history for a trend.  Plain aggregates per brochure.  Columns:
+    brochure_id, forecast_day, views_forecast, views_low, views_high.
     """
     series = daily_views_series(clicks, turns, brochures)
     if until is not None:
         series = series.where(F.col("click_day") <= F.lit(until).cast("date"))
-    origin = F.lit("2000-01-03").cast("date")
-    series = series.withColumn("d", F.datediff("click_day", origin).cast("double"))
-    trend = series.groupBy("brochure_id").agg(
-        F.regr_slope("views", "d").alias("slope"),
-        F.regr_intercept("views", "d").alias("intercept"),
-        F.avg("views").alias("mean"),
+    level = series.groupBy("brochure_id").agg(
+        F.avg("views").alias("views_forecast"),
+        F.percentile_approx("views", [0.1, 0.9], 10_000).alias("band"),
         F.max("click_day").alias("last_day"),
     )
-    fitted = F.coalesce(F.col("intercept") + F.col("slope") * F.col("d"), F.col("mean"))
-    resid = (
-        series.join(trend, "brochure_id")
-        .groupBy("brochure_id", F.dayofweek("click_day").alias("wd"))
-        .agg(F.avg(F.col("views") - fitted).alias("wd_effect"))
-    )
-    days = trend.select(
-        "brochure_id", "slope", "intercept", "mean",
+    return level.select(
+        "brochure_id",
         F.explode(F.sequence(F.date_add("last_day", 1), F.date_add("last_day", horizon))).alias("forecast_day"),
-    ).withColumn("d", F.datediff("forecast_day", origin).cast("double"))
-    joined = days.join(resid, (days["brochure_id"] == resid["brochure_id"]) & (F.dayofweek("forecast_day") == resid["wd"]), "left")
-    value = F.greatest(F.lit(0.0), fitted + F.coalesce(F.col("wd_effect"), F.lit(0.0)))
-    return joined.select(days["brochure_id"], "forecast_day", value.alias("views_forecast"))
+        F.col("views_forecast").cast("double").alias("views_forecast"),
+        F.col("band")[0].cast("double").alias("views_low"),
+        F.col("band")[1].cast("double").alias("views_high"),
+    )

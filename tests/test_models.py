@@ -56,15 +56,21 @@ def test_bot_flags_the_display_session(inp):
     assert top.automated and "agent" in top.reasons
 
 
-def test_forecast_is_closer_than_a_flat_guess_or_close(spark, sf001, inp):
+def test_forecast_beats_carrying_the_last_day_forward(spark, sf001, inp):
     brochures = read_table(spark, sf001, "brochures")
     fc = models.daily_views_forecast(inp.clicks, inp.page_turns, brochures, until="2026-03-08")
     actual = models.daily_views_series(inp.clicks, inp.page_turns, brochures)
-    joined = fc.join(
-        actual.withColumnRenamed("click_day", "forecast_day"), ["brochure_id", "forecast_day"], "inner"
-    ).collect()
-    assert joined, "forecast days overlap the held-out week"
-    assert all(r.views_forecast >= 0 for r in joined)
+    last = actual.where(F.col("click_day") == "2026-03-08").select("brochure_id", F.col("views").alias("last"))
+    held = (
+        fc.join(actual.withColumnRenamed("click_day", "forecast_day"), ["brochure_id", "forecast_day"])
+        .join(last, "brochure_id")
+        .collect()
+    )
+    assert held, "forecast days overlap the held-out week"
+    mae = sum(abs(r.views - r.views_forecast) for r in held) / len(held)
+    mae_last = sum(abs(r.views - r.last) for r in held) / len(held)
+    assert mae <= mae_last
+    assert all(r.views_low <= r.views_high for r in held)
     full = models.daily_views_forecast(inp.clicks, inp.page_turns, brochures).collect()
     promoted = {r.brochure_id for r in actual.select("brochure_id").distinct().collect()}
     assert {r.brochure_id for r in full} == promoted and len(full) == 7 * len(promoted)
@@ -77,3 +83,55 @@ def test_score_auc_matches_rank_sum(spark):
     pairs = [(a, b) for a in rows if a[1] == 1 for b in rows if b[1] == 0]
     want = sum(1.0 if a[0] > b[0] else 0.5 if a[0] == b[0] else 0.0 for a, b in pairs) / len(pairs)
     assert abs(models.score_auc(df, "y", "p") - want) < 1e-9
+
+
+def test_session_pace_and_flags_match_python(sf001, inp):
+    import datetime as dt
+    import os
+    import re
+    from collections import defaultdict
+
+    import pyarrow.parquet as pq
+
+    turns = pq.read_table(os.path.join(sf001, "page_turns.parquet"), columns=["brochure_click_uuid", "date_time", "page"]).to_pylist()
+    clicks = pq.read_table(os.path.join(sf001, "brochure_clicks.parquet"), columns=["brochure_click_uuid", "user_agent"]).to_pylist()
+    agents = defaultdict(list)
+    for c in clicks:
+        if c["brochure_click_uuid"] is not None:
+            agents[c["brochure_click_uuid"]].append(c["user_agent"])
+    per = defaultdict(lambda: {"n": 0, "pages": set(), "times": []})
+    for t in turns:
+        u = t["brochure_click_uuid"]
+        if u is None:
+            continue
+        per[u]["n"] += 1
+        if t["page"] is not None:
+            per[u]["pages"].add(t["page"])
+        if t["date_time"] is not None:
+            per[u]["times"].append(dt.datetime.fromisoformat(t["date_time"]))
+    want = {}
+    for u, p in per.items():
+        if u not in agents:
+            continue
+        span = (max(p["times"]) - min(p["times"])).total_seconds() if p["times"] else None
+        pace = p["n"] / max(span / 60.0, 1.0) if span is not None else None
+        known = [a for a in agents[u] if a is not None]
+        ua = min(known) if known else None
+        reasons = []
+        if re.search(models.AUTOMATED_AGENT[4:], ua or "", re.I):
+            reasons.append("agent")
+        if p["n"] >= 10 and pace is not None and pace > 30:
+            reasons.append("pace")
+        if span is not None and span > 8 * 3600:
+            reasons.append("length")
+        if p["n"] > 1000:
+            reasons.append("volume")
+        want[u] = (p["n"], len(p["pages"]), round(span, 3) if span is not None else None, bool(reasons), reasons)
+    got = {
+        r.brochure_click_uuid: (
+            r.turns, r.pages, round(r.span_seconds, 3) if r.span_seconds is not None else None, r.automated, list(r.reasons)
+        )
+        for r in models.bot_session_detection(inp.clicks, inp.page_turns).collect()
+    }
+    assert got == want
+    assert any(v[3] for v in want.values())
