@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pagewise.operators import models
 from pagewise.sources.tables import load_inputs, read_table
+from tests.conftest import rows_of
 
 
 @pytest.fixture(scope="module")
@@ -135,3 +136,18 @@ def test_session_pace_and_flags_match_python(sf001, inp):
     }
     assert got == want
     assert any(v[3] for v in want.values())
+
+
+def test_segments_are_separated_and_repeatable(inp):
+    from pyspark.ml.evaluation import ClusteringEvaluator
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+
+    cols = ["total_views", "total_enters", "total_exits", "clicks", "days"]
+    seg = models.reader_segments(inp.clicks, inp.logs, k=4)
+    logged = seg.select("segment", *[F.log1p(F.col(c).cast("double")).alias(c) for c in cols])
+    raw = VectorAssembler(inputCols=cols, outputCol="raw").transform(logged)
+    scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(raw).transform(raw)
+    silhouette = ClusteringEvaluator(featuresCol="features", predictionCol="segment").evaluate(scaled)
+    assert silhouette > 0.2
+    again = models.reader_segments(inp.clicks, inp.logs, k=4)
+    assert rows_of(seg.select("user_ident", "segment")) == rows_of(again.select("user_ident", "segment"))
