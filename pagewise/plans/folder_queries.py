@@ -564,7 +564,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output", help="where to write the result")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"pagewise-{args.report}").getOrCreate()
+    spark = SparkSession.builder.appName(f"pagewise-{args.report}").config("spark.ui.enabled", "false").getOrCreate()
     df = reports[args.report](spark, args.folder)
     df.write.mode("errorifexists").format(args.format).save(args.output)
     return 0

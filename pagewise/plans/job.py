@@ -125,7 +125,7 @@ def main(argv: list[str] | None = None) -> int:
         input_format=args.input_format,
         output_files=args.output_files,
     )
-    spark = SparkSession.builder.appName("user-engagement-job").getOrCreate()
+    spark = SparkSession.builder.appName("user-engagement-job").config("spark.ui.enabled", "false").getOrCreate()
     _, report = run_engagement_job(spark, settings)
     for name, metrics in report.inputs.items():
         log.info("input %s: %s", name, metrics)
