@@ -16,7 +16,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagewise.functions.columns import page_weight, strict_page_weight
+from pagewise.functions.columns import click_day, page_weight, strict_page_weight
 from pagewise.schemas import (
     LOG_KIND,
     LOG_TABLES,
@@ -69,6 +69,10 @@ def click_uuid_stats(logs: Mapping[str, DataFrame]) -> DataFrame:
     before the shuffle.
     """
     tagged = tag_logs(logs).where(F.col(UUID).isNotNull())
+    return tagged.groupBy(UUID).agg(*_uuid_stat_aggs(logs))
+
+
+def _uuid_stat_aggs(logs) -> list:
     w = page_weight()
     defined = F.col("event").isNotNull() & (F.col("event") != UNDEFINED)
     aggs = []
@@ -79,7 +83,35 @@ def click_uuid_stats(logs: Mapping[str, DataFrame]) -> DataFrame:
             F.count(F.when(in_log, F.lit(1))).alias(f"n_{name}"),
             F.min(F.when(in_log & defined, F.col("event"))).alias(f"k_{name}"),
         ]
-    return tagged.groupBy(UUID).agg(*aggs)
+    return aggs
+
+
+def click_uuid_daily_totals(logs: Mapping[str, DataFrame]) -> DataFrame:
+    """The columns of `click_uuid_stats` per (click uuid, event_day).
+
+    `event_day` is the calendar date of the event's own time text (null when
+    unreadable).  Every column merges exactly across days (sums and a
+    minimum), so a table of these rows, stored partitioned by day, serves the
+    per-uuid totals without rescanning the logs, and a day of late events
+    is refreshed by rewriting that day alone.  The in-store session's uuid
+    splits into one row per day, and partial aggregation shrinks it per task
+    before the shuffle.
+    """
+    tagged = tag_logs(logs).where(F.col(UUID).isNotNull())
+    return tagged.groupBy(UUID, click_day().alias("event_day")).agg(*_uuid_stat_aggs(logs))
+
+
+def stats_from_daily_totals(daily: DataFrame, log_names) -> DataFrame:
+    """Per-uuid totals, as `click_uuid_stats` gives them, merged from stored
+    daily rows: weights and counts summed, kinds by their minimum."""
+    aggs = []
+    for name in log_names:
+        aggs += [
+            F.sum(f"w_{name}").cast("long").alias(f"w_{name}"),
+            F.sum(f"n_{name}").cast("long").alias(f"n_{name}"),
+            F.min(f"k_{name}").alias(f"k_{name}"),
+        ]
+    return daily.groupBy(UUID).agg(*aggs)
 
 
 def pair_clicks_with_logs(
@@ -198,11 +230,13 @@ def default_kind(log_name: str):
 __all__ = [
     "LOG_TABLES",
     "attribute_events",
+    "click_uuid_daily_totals",
     "click_uuid_stats",
     "detect_log_kind",
     "filter_defined_events",
     "join_clicks_events",
     "pair_clicks_with_logs",
+    "stats_from_daily_totals",
     "tag_logs",
     "weigh_events",
     "weighted_events",
@@ -286,3 +320,27 @@ SELECT 'page_exits', c.brochure_click_id, c.brochure_click_uuid, c.user_ident,
        e.date_time, e.event, e.page_view_mode
 FROM brochure_clicks c LEFT JOIN page_exits e ON c.brochure_click_uuid = e.brochure_click_uuid
 """
+
+CLICK_UUID_DAILY_TOTALS_SQL = """
+WITH t AS (
+  SELECT 'page_turns' AS log, brochure_click_uuid, date_time, event, page_view_mode FROM page_turns
+  UNION ALL SELECT 'page_enters', brochure_click_uuid, date_time, event, page_view_mode FROM page_enters
+  UNION ALL SELECT 'page_exits', brochure_click_uuid, date_time, event, page_view_mode FROM page_exits
+), w AS (
+  SELECT log, brochure_click_uuid, TRY_CAST(substr(date_time, 1, 10) AS DATE) AS event_day,
+         CASE page_view_mode WHEN 'DOUBLE_PAGE_MODE' THEN 2 WHEN 'SINGLE_PAGE_MODE' THEN 1 ELSE 0 END AS weight,
+         CASE WHEN event IS NOT NULL AND event <> 'UNDEFINED' THEN event END AS defined
+  FROM t WHERE brochure_click_uuid IS NOT NULL
+)
+SELECT brochure_click_uuid, event_day,
+  CAST(COALESCE(SUM(weight) FILTER (WHERE log = 'page_turns'), 0) AS BIGINT) AS w_page_turns,
+  COUNT(*) FILTER (WHERE log = 'page_turns') AS n_page_turns,
+  MIN(defined) FILTER (WHERE log = 'page_turns') AS k_page_turns,
+  CAST(COALESCE(SUM(weight) FILTER (WHERE log = 'page_enters'), 0) AS BIGINT) AS w_page_enters,
+  COUNT(*) FILTER (WHERE log = 'page_enters') AS n_page_enters,
+  MIN(defined) FILTER (WHERE log = 'page_enters') AS k_page_enters,
+  CAST(COALESCE(SUM(weight) FILTER (WHERE log = 'page_exits'), 0) AS BIGINT) AS w_page_exits,
+  COUNT(*) FILTER (WHERE log = 'page_exits') AS n_page_exits,
+  MIN(defined) FILTER (WHERE log = 'page_exits') AS k_page_exits
+FROM w GROUP BY brochure_click_uuid, event_day
+"""

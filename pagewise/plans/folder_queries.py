@@ -392,6 +392,17 @@ def daily_user_engagement(spark: SparkSession, folder: str) -> DataFrame:
     return write_daily_partitions(spark, op(inp.clicks, inp.logs), scratch_folder(spark, "daily-user-engagement"))
 
 
+def click_uuid_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores per-uuid weighted totals of the three logs by event day and
+    returns the stored rows."""
+    from pagewise.plans.upserts import write_daily_partitions
+    from pagewise.session import scratch_folder
+
+    inp = load_inputs(spark, folder)
+    daily = E.click_uuid_daily_totals(inp.logs)
+    return write_daily_partitions(spark, daily, scratch_folder(spark, "click-uuid-totals"), day_column="event_day")
+
+
 def user_summary_upsert(spark: SparkSession, folder: str, cutoff: str = "2026-03-09 00:00:00") -> DataFrame:
     from pagewise.plans.upserts import split_clicks_at, upsert_summary
     from pagewise.session import scratch_folder

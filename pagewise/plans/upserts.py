@@ -84,18 +84,20 @@ def upsert_catalogue(spark: SparkSession, table: str, changes: DataFrame) -> Dat
     return state.where(F.col("operation").isNull() | (F.col("operation") != DELETE)).select(*CATALOGUE_COLUMNS)
 
 
-def write_daily_partitions(spark: SparkSession, daily: DataFrame, path: str, days=None) -> DataFrame:
-    """Write per-day rows with one partition folder per click_day.
+def write_daily_partitions(
+    spark: SparkSession, daily: DataFrame, path: str, days=None, day_column: str = "click_day"
+) -> DataFrame:
+    """Write per-day rows with one partition folder per `day_column` value.
 
     Only the partitions present in the written rows are replaced (dynamic
     partition overwrite), so rerunning one day, or passing `days`, rewrites
-    that day alone.  Returns the stored rows with click_day as a date.
+    that day alone.  Returns the stored rows with the day as a date.
     """
-    rows = daily if days is None else daily.where(F.col("click_day").isin(list(days)))
+    rows = daily if days is None else daily.where(F.col(day_column).isin(list(days)))
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("click_day")
+        .partitionBy(day_column)
         .parquet(path)
     )
     stored = spark.read.schema(daily.schema).parquet(path)

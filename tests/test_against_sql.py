@@ -50,6 +50,7 @@ CASES = {
     "brochure_daily_engagement": (q.brochure_daily_engagement, brochures.BROCHURE_DAILY_ENGAGEMENT_SQL),
     "top_brochures_per_day": (q.top_brochures_per_day, brochures.TOP_BROCHURES_PER_DAY_SQL),
     "daily_user_engagement": (q.daily_user_engagement, brochures.DAILY_USER_ENGAGEMENT_SQL),
+    "click_uuid_totals": (q.click_uuid_totals, events.CLICK_UUID_DAILY_TOTALS_SQL),
     "engagement_by_origin": (q.engagement_by_origin, brochures.ENGAGEMENT_BY_ORIGIN_SQL),
     "mode_share_by_brochure": (q.mode_share_by_brochure, brochures.MODE_SHARE_BY_BROCHURE_SQL),
     "zip_engagement": (q.zip_engagement, brochures.ZIP_ENGAGEMENT_SQL),

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from pagewise.operators import summaries as S
 from pagewise.operators.brochures import daily_user_engagement
 from pagewise.operators.clicks import user_sessions
+from pagewise.operators.events import click_uuid_daily_totals, click_uuid_stats, stats_from_daily_totals
 from pagewise.plans.job import JobSettings, run_engagement_job
 from pagewise.plans.review import validate_and_quarantine
 from pagewise.plans.upserts import upsert_catalogue, upsert_summary, write_daily_partitions
-from pagewise.schemas import CLICK_SCHEMA
+from pagewise.schemas import CLICK_SCHEMA, PAGE_EVENT_SCHEMA
 from pagewise.sources.files import data_files, write_json_lines
 from pagewise.sources.tables import load_inputs
 from tests.conftest import rows_of, sorted_rows
@@ -143,6 +144,42 @@ def test_daily_partitions_replace_one_day(spark, sf001):
     assert rows_of(per_user) == rows_of(summary)
 
 
+def test_stored_uuid_totals_serve_the_per_uuid_stats(spark, sf001):
+    inp = load_inputs(spark, sf001)
+    path = os.path.join(tempfile.mkdtemp(prefix="pagewise-uuid-totals-"), "t")
+    stored = write_daily_partitions(spark, click_uuid_daily_totals(inp.logs), path, day_column="event_day")
+    assert rows_of(stats_from_daily_totals(stored, inp.logs)) == rows_of(click_uuid_stats(inp.logs))
+
+
+def test_uuid_daily_totals_split_days_and_keep_odd_rows(spark):
+    def ev(uuid, t, event, mode):
+        return (uuid, t, event, None, 1, mode, None, None)
+
+    turns = spark.createDataFrame(
+        [
+            ev("a", "2026-03-02 23:59:59.0", "PAGE_TURN", "DOUBLE_PAGE_MODE"),
+            ev("a", "2026-03-03 00:00:00.0", "PAGE_TURN", "SINGLE_PAGE_MODE"),
+            ev("a", "2026-03-03 00:00:01.0", "PAGE_TURN", "SCROLL_MODE"),
+            ev("a", "not a time", "PAGE_TURN", "SINGLE_PAGE_MODE"),
+            ev(None, "2026-03-03 00:00:00.0", "PAGE_TURN", "DOUBLE_PAGE_MODE"),
+        ],
+        PAGE_EVENT_SCHEMA,
+    )
+    exits = spark.createDataFrame(
+        [ev("a", "2026-03-03 01:00:00.0", "UNDEFINED", None), ev("a", "2026-03-03 01:00:00.0", None, None)],
+        PAGE_EVENT_SCHEMA,
+    )
+    got = {
+        (str(r.event_day), r.w_t, r.n_t, r.k_t, r.n_x, r.k_x)
+        for r in click_uuid_daily_totals({"t": turns, "x": exits}).collect()
+    }
+    assert got == {
+        ("2026-03-02", 2, 1, "PAGE_TURN", 0, None),
+        ("2026-03-03", 1, 2, "PAGE_TURN", 2, None),
+        ("None", 1, 1, "PAGE_TURN", 0, None),
+    }
+
+
 def test_sessions_split_only_on_longer_gaps(spark):
     def click(i, user, t):
         rec = {f.name: None for f in CLICK_SCHEMA.fields}
