@@ -31,7 +31,8 @@ from pagewise.llm.words import mix, text_runs
 
 LONGEST = 3
 GRAMS = 1 << 14
-BATCH_TEXTS = 512
+BATCH_TEXTS = 128
+RUN_BYTES = 1 << 19
 #: Prediction for texts without a letter.
 UNDETERMINED = "und"
 
@@ -50,7 +51,7 @@ def _letters() -> np.ndarray:
 def gram_presence(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     """(first row, texts x GRAMS matrix of 0 and 1) for runs of texts."""
     letters = _letters()
-    for first, data, bounds in text_runs(texts):
+    for first, data, bounds in text_runs(texts, RUN_BYTES):
         character = (data & 0xC0) != 0x80
         codes = letters[np.frombuffer(data.tobytes().decode().encode("utf-32-le"), dtype=np.uint32)]
         at = np.append(0, np.cumsum(character))[bounds]

@@ -32,6 +32,9 @@ from pagewise.llm.segment_ids import SegmentTokenizer
 from pagewise.llm.storage import stored
 from pagewise.llm.words import text_runs
 
+#: Long runs let more words share a look-up.
+RUN_BYTES = 2 << 20
+
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int = 0,
                  id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -47,7 +50,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = SegmentTokenizer(tokenizer_path)
         for batch in batches:
-            for first, data, bounds in text_runs(batch.column(1)):
+            for first, data, bounds in text_runs(batch.column(1), RUN_BYTES):
                 row, piece, start, length, crc = [], [], [], [], []
                 for i, ids in enumerate(tokenizer.encode_run(data, bounds)):
                     ids = np.append(ids, np.uint32(end_id))

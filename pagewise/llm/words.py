@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-RUN_BYTES = 2 << 20
+RUN_BYTES = (1 << 20) - 1
 
 SPACE_BYTES = (*range(0x09, 0x0E), 0x20)
 
