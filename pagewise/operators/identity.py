@@ -1,10 +1,7 @@
 """Linking user idents that shared a web visit into identity groups.
 
-The idents and visits form a graph; its connected components are found by
-iterated minimum-label propagation with pointer jumping, each iteration a pair
-of joins and aggregates.  Each iteration's labels are checkpointed to the shared
-checkpoint folder, which cuts the lineage (a lost executor recomputes one
-iteration, not all of them) and keeps plans from growing with the iteration count.
+The idents of a visit are each linked to the smallest of them, which keeps a visit
+with many idents to one link per ident; the groups are the connected components.
 """
 
 from __future__ import annotations
@@ -12,9 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagewise.session import checkpoint_root
-
-MAX_ITERATIONS = 64
+from pagewise.operators.components import connected_components
 
 
 def visit_edges(clicks: DataFrame) -> DataFrame:
@@ -26,51 +21,12 @@ def visit_edges(clicks: DataFrame) -> DataFrame:
     )
 
 
-def connected_labels(edges: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
-    """Per ident, the smallest ident (byte order) of its connected component.
-
-    Each iteration gives every visit the smallest label among its idents and
-    every ident the smallest label among its visits, then lets each ident
-    take its label's label (pointer jumping), which shortens long chains
-    geometrically.  Stops when no label changes.
-    """
-    checkpoint_root(edges.sparkSession)
-    edges = edges.checkpoint()
-    labels = edges.select("user_ident").distinct().select("user_ident", F.col("user_ident").alias("label"))
-    labels = labels.checkpoint()
-    for _ in range(max_iterations):
-        per_visit = edges.join(labels, "user_ident").groupBy("visit_id").agg(F.min("label").alias("vl"))
-        pulled = edges.join(per_visit, "visit_id").groupBy("user_ident").agg(F.min("vl").alias("pl"))
-        step = labels.join(pulled, "user_ident", "left").select(
-            "user_ident", F.least("label", F.coalesce("pl", "label")).alias("label")
-        )
-        jumped = (
-            step.alias("a")
-            .join(step.alias("b"), F.col("a.label") == F.col("b.user_ident"), "left")
-            .select(
-                F.col("a.user_ident").alias("user_ident"),
-                F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
-            )
-            .checkpoint()
-        )
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "user_ident")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"identity components did not settle within {max_iterations} iterations")
-
-
 def user_identity_components(clicks: DataFrame) -> DataFrame:
     """Idents whose component holds at least two idents: user_ident,
     component (its smallest ident) and size (its number of idents)."""
-    labels = connected_labels(visit_edges(clicks))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return (
-        labels.join(sizes.where(F.col("size") >= 2), "label")
-        .select("user_ident", F.col("label").alias("component"), "size")
-    )
+    pairs = visit_edges(clicks)
+    first = pairs.groupBy("visit_id").agg(F.min("user_ident").alias("first_ident"))
+    links = pairs.join(first, "visit_id").where("user_ident <> first_ident")
+    groups = connected_components(links, "user_ident", "first_ident")
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return groups.join(sizes, "component").select(F.col("node").alias("user_ident"), "component", "size")
