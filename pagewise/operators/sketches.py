@@ -1,13 +1,10 @@
 """Approximate answers with stated error bounds, for dashboards over the
 full history: distinct readers (HyperLogLog++), per-brochure quantiles
 (Greenwald-Khanna via `percentile_approx`) and heavy-hitter click sessions
-(Misra-Gries summaries merged across tasks)."""
+(frequent-items sketches merged across tasks)."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +15,6 @@ from pagewise.operators.events import UUID
 READERS_RSD = 0.01
 # Greenwald-Khanna accuracy: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10_000
-# Counters kept per task by the heavy-hitter summary.  A merged Misra-Gries
-# summary undercounts by at most N / (counters + 1) = 0.025% of N.
-HEAVY_COUNTERS = 4_000
 
 
 def approx_distinct_readers_per_brochure(clicks: DataFrame) -> DataFrame:
@@ -66,63 +60,14 @@ def approx_views_per_click_quantiles(clicks: DataFrame, turns: DataFrame) -> Dat
     )
 
 
-def _misra_gries(counters: int):
-    """Per task: exact counts of the task's keys, cut to a Misra-Gries summary
-    of `counters` entries (every count lowered by the (counters+1)-th largest,
-    non-positive ones dropped), plus one row carrying the task's row count."""
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            vc = batch["key"].dropna().value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-            if len(counts) > 4 * counters:
-                counts = _cut(counts, counters)
-        if counts is not None and len(counts) > counters:
-            counts = _cut(counts, counters)
-        out = pd.DataFrame(
-            {"key": [None], "count": [rows], "is_total": [True]}
-        )
-        if counts is not None and len(counts):
-            kept = pd.DataFrame(
-                {"key": counts.index.astype(str), "count": counts.values.astype("int64"), "is_total": False}
-            )
-            out = pd.concat([out, kept], ignore_index=True)
-        yield out
-
-    return summarise
-
-
-def _cut(counts: pd.Series, counters: int) -> pd.Series:
-    ordered = counts.sort_values(ascending=False)
-    floor = ordered.iloc[counters] if len(ordered) > counters else 0
-    lowered = ordered.iloc[:counters] - floor
-    return lowered[lowered > 0]
-
-
-def heavy_hitter_clicks(
-    turns: DataFrame, report_share: float = 0.00075, counters: int = HEAVY_COUNTERS
-) -> DataFrame:
+def heavy_hitter_clicks(turns: DataFrame, report_share: float = 0.00075, tracked: int = 100_000) -> DataFrame:
     """Click sessions holding an outsized share of all page turns, in one pass.
 
-    Each task summarises its rows with a Misra-Gries summary; summaries are
-    added up per uuid.  Every estimate undercounts by at most N/(counters+1),
-    so with the defaults each uuid of at least 0.1% of N is reported, none
-    below 0.05% is, and estimates are within 0.025% of N.  Only `counters`
-    rows per task are shuffled, whatever the number of distinct uuids.
+    Each task keeps a frequent-items sketch of at most `tracked` uuids, and the sketches
+    are merged, so the memory doesn't grow with the number of uuids.  With the defaults
+    each uuid of at least 0.1% of the turns is reported and none below 0.05% is.
     """
-    summaries = turns.select(F.col(UUID).alias("key")).mapInPandas(
-        _misra_gries(counters), "key string, count long, is_total boolean"
-    )
-    merged = summaries.groupBy("key", "is_total").agg(F.sum("count").alias("count"))
-    total = merged.where(F.col("is_total")).agg(F.sum("count").alias("n")).withColumn("__one", F.lit(1))
-    # `total` is a single row, so the broadcast is bounded.
-    found = (
-        merged.where(~F.col("is_total"))
-        .withColumn("__one", F.lit(1))
-        .join(F.broadcast(total), "__one")
-        .where(F.col("count") >= F.col("n") * F.lit(report_share))
-    )
-    return found.select(F.col("key").alias(UUID), F.col("count").alias("turns_estimate"))
+    most = int(1 / report_share) + 1  # no more uuids can hold such a share
+    found = turns.agg(F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k({UUID}, {most}, {tracked})").alias("top"))
+    return (found.select("n", F.inline("top")).where(F.col("item").isNotNull() & (F.col("count") >= F.col("n") * report_share))
+            .select(F.col("item").alias(UUID), F.col("count").alias("turns_estimate")))

@@ -26,7 +26,7 @@ from pagewise.sources.tracking import (
 
 def _append_new(spark: SparkSession, rows: DataFrame, path: str) -> None:
     if path_exists(spark, path):
-        done = spark.read.parquet(path).select("line_id")
+        done = spark.read.schema(rows.schema).parquet(path).select("line_id")
         rows = rows.join(done, "line_id", "left_anti")
     rows.write.mode("append").parquet(path)
 
@@ -42,7 +42,7 @@ def ingest_feed(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
     routed = route_lines(lines)
     texts_path = f"{out}/_routed_texts"
     if path_exists(spark, texts_path):
-        earlier = spark.read.parquet(texts_path).select(
+        earlier = spark.read.schema("line_id long, stripped string").parquet(texts_path).select(
             F.col("stripped").alias("__seen"), F.col("line_id").alias("__seen_id")
         )
         routed = routed.join(

@@ -23,18 +23,20 @@ from pagewise.sources.files import _fs
 VERSION = re.compile(r"^version=(\d+)$")
 
 
+def _versions(spark: SparkSession, table: str) -> dict[int, bool]:
+    """Whether the write of each version of `table` completed."""
+    fs, path = _fs(spark, table)
+    found = {}
+    for status in fs.listStatus(path) if fs.exists(path) else ():
+        if m := VERSION.match(status.getPath().getName()):
+            done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            found[int(m.group(1))] = fs.exists(done)
+    return found
+
+
 def latest_version(spark: SparkSession, table: str) -> int | None:
     """Highest version of `table` whose write completed, or None."""
-    fs, path = _fs(spark, table)
-    if not fs.exists(path):
-        return None
-    best = None
-    for status in fs.listStatus(path):
-        m = VERSION.match(status.getPath().getName())
-        if m and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            n = int(m.group(1))
-            best = n if best is None or n > best else best
-    return best
+    return max((n for n, done in _versions(spark, table).items() if done), default=None)
 
 
 def read_latest(spark: SparkSession, table: str) -> DataFrame | None:
@@ -43,9 +45,12 @@ def read_latest(spark: SparkSession, table: str) -> DataFrame | None:
 
 
 def write_next(spark: SparkSession, table: str, df: DataFrame) -> DataFrame:
-    """Write `df` as the next version of `table` and return it read back."""
-    v = latest_version(spark, table)
-    target = f"{table}/version={0 if v is None else v + 1}"
+    """Write `df` as the next version of `table` and return it read back.
+
+    The number follows the highest that any write began, so what a stopped write
+    left behind is neither read nor in the way.
+    """
+    target = f"{table}/version={max(_versions(spark, table), default=-1) + 1}"
     df.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
@@ -91,7 +96,8 @@ def write_daily_partitions(
 
     Only the partitions present in the written rows are replaced (dynamic
     partition overwrite), so rerunning one day, or passing `days`, rewrites
-    that day alone.  Returns the stored rows with the day as a date.
+    that day alone.  A day of `days` without rows is emptied.  Returns the
+    stored rows with the day as a date.
     """
     rows = daily if days is None else daily.where(F.col(day_column).isin(list(days)))
     (
@@ -100,5 +106,9 @@ def write_daily_partitions(
         .partitionBy(day_column)
         .parquet(path)
     )
+    if days is not None:
+        present = {str(r[0]) for r in rows.select(day_column).distinct().collect()}
+        for day in {str(d) for d in days} - present:
+            daily.limit(0).drop(day_column).write.mode("overwrite").parquet(f"{path}/{day_column}={day}")
     stored = spark.read.schema(daily.schema).parquet(path)
     return stored.select(*daily.columns)

@@ -32,12 +32,17 @@ def build_session(master: str = "local[*]", app_name: str = "pagewise", **conf)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named in `spark.checkpoint.dir`, set locally if absent."""
+    """The shared folder named in `spark.checkpoint.dir`.
+
+    Without one, a local session gets a temporary folder and a cluster an error.
+    """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = sc.getConf().get("spark.checkpoint.dir", None)
         if not root:
+            if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
             root = tempfile.mkdtemp(prefix="pagewise-checkpoints-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root

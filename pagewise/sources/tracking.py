@@ -42,6 +42,17 @@ QUARANTINE = "quarantine"
 DUPLICATE = "duplicate"
 
 
+def _is_one_value(text: Column) -> Column:
+    """Whether the text is one JSON value and nothing else.
+
+    The parser stops after the first value and ignores what follows.  Text that goes on,
+    or closes a bracket too many, breaks the list or the object that is put around it.
+    """
+    in_list = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return in_list.isNotNull() & in_object.isNotNull()
+
+
 def parse_lines(lines: DataFrame, text: str = "line") -> DataFrame:
     """Add `stripped` (text without BOM and surrounding blanks), `doc` (the
     parsed VARIANT, null when the text is not valid JSON), `is_object` and
@@ -50,7 +61,7 @@ def parse_lines(lines: DataFrame, text: str = "line") -> DataFrame:
     a JSON null), null unless the line is an object."""
     parsed = (
         lines.withColumn("stripped", strip_line(text))
-        .withColumn("doc", F.try_parse_json(F.col("stripped")))
+        .withColumn("doc", F.when(_is_one_value(F.col("stripped")), F.try_parse_json(F.col("stripped"))))
         .withColumn("is_object", F.col("doc").isNotNull() & F.col("stripped").startswith("{"))
     )
     fields = F.expr("try_variant_get(doc, '$', 'map<string, variant>')")

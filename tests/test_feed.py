@@ -10,6 +10,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
+from pagewise.plans.ingest import ingest_feed
 from pagewise.sources.tracking import (
     conform_page_events,
     ingest_routes,
@@ -120,8 +121,6 @@ def test_batch_ingest_appends_once_and_spots_earlier_texts(spark, feed):
 
     from pyspark.sql import functions as F
 
-    from pagewise.plans.ingest import ingest_feed
-
     df, rows = feed
     out = tempfile.mkdtemp(prefix="pagewise-ingest-")
     first = df.where(F.col("line_id") <= 700)
@@ -144,8 +143,6 @@ def test_batch_ingest_appends_once_and_spots_earlier_texts(spark, feed):
 def test_later_batch_repeating_an_earlier_text_is_a_duplicate(spark):
     import tempfile
 
-    from pagewise.plans.ingest import ingest_feed
-
     df, _ = made_up_lines(spark)
     out = tempfile.mkdtemp(prefix="pagewise-ingest-")
     ingest_feed(spark, df, out)
@@ -154,3 +151,18 @@ def test_later_batch_repeating_an_earlier_text_is_a_duplicate(spark):
     redelivered = spark.createDataFrame([(99, df.first().received_at, "made-up", text)], FEED)
     (row,) = ingest_feed(spark, redelivered, out).collect()
     assert row.route == "duplicate"
+
+
+def test_text_after_the_object_is_malformed(spark):
+    # Made-up lines: one good object, then the same with something behind it.
+    good = '{"event": "PAGE_TURN", "page": 3}'
+    texts = [good, good + " x", good + "}", good + "]", good + " " + good, good + "," + good, good + '], "w": [1']
+    lines = spark.createDataFrame(list(enumerate(texts)), "line_id long, line string")
+    got = {r.line_id: r.malformed for r in conform_page_events(lines).collect()}
+    assert got == {i: i > 0 for i in range(len(texts))}
+
+
+def test_ingest_goes_on_after_a_write_that_left_an_empty_folder(spark, feed, tmp_path):
+    for table in ("brochure_clicks", "_routed_texts", "quarantine"):
+        (tmp_path / "out" / table).mkdir(parents=True)
+    assert ingest_feed(spark, feed[0].limit(50), str(tmp_path / "out")).count() == 50

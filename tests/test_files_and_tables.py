@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from pagewise.operators import summaries as S
 from pagewise.operators.brochures import daily_user_engagement
-from pagewise.operators.clicks import user_sessions
+from pagewise.operators.clicks import screen_size_distribution, user_sessions
 from pagewise.operators.events import click_uuid_daily_totals, click_uuid_stats, stats_from_daily_totals
 from pagewise.plans.job import JobSettings, run_engagement_job
 from pagewise.plans.review import validate_and_quarantine
-from pagewise.plans.upserts import upsert_catalogue, upsert_summary, write_daily_partitions
+from pagewise.plans.upserts import latest_version, upsert_catalogue, upsert_summary, write_daily_partitions, write_next
 from pagewise.schemas import CLICK_SCHEMA, PAGE_EVENT_SCHEMA
 from pagewise.sources.files import data_files, write_json_lines
 from pagewise.sources.tables import load_inputs
@@ -275,3 +275,28 @@ def test_review_warns_on_a_log_without_keys(spark):
     out = tempfile.mkdtemp(prefix="pagewise-review-")
     _, warnings = validate_and_quarantine(spark, click_frame(spark), logs, out)
     assert len(warnings) == 1 and "page_exits" in warnings[0]
+
+
+def test_unfinished_version_is_neither_read_nor_in_the_way(spark, tmp_path):
+    table = str(tmp_path / "summary")
+    row = spark.createDataFrame([("u", 1)], "user_ident string, views long")
+    write_next(spark, table, row)
+    (tmp_path / "summary" / "version=1").mkdir()
+    assert latest_version(spark, table) == 0
+    assert rows_of(write_next(spark, table, row)) == [("u", 1)]
+    assert latest_version(spark, table) == 2
+
+
+def test_a_day_without_rows_is_emptied(spark, tmp_path):
+    path = str(tmp_path / "daily")
+    both = spark.createDataFrame([("u", "2026-03-02"), ("v", "2026-03-03")], "user_ident string, day string")
+    both = both.withColumn("click_day", F.to_date("day")).drop("day")
+    write_daily_partitions(spark, both, path)
+    stored = write_daily_partitions(spark, both.where("user_ident = 'v'"), path, days=["2026-03-02"])
+    assert [r.user_ident for r in stored.collect()] == ["v"]
+
+
+def test_screen_size_with_a_line_break_has_no_width(spark):
+    sizes = spark.createDataFrame([("a", "320x480"), ("b", "320x480\n")], "brochure_click_uuid string, screen_size string")
+    got = {r.screen_size: r.width for r in screen_size_distribution(sizes).collect()}
+    assert got == {"320x480": 320, "320x480\n": None}

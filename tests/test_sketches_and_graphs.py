@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
@@ -75,9 +76,9 @@ def test_heavy_hitters_with_few_counters(spark):
     # Made-up keys: one session dominates, the rest are spread thin.
     rows = [("hot",)] * 3000 + [(f"k{i % 997}",) for i in range(20000)] + [(None,)] * 50
     df = spark.createDataFrame(rows, "brochure_click_uuid string").repartition(8)
-    got = {r.brochure_click_uuid: r.turns_estimate for r in heavy_hitter_clicks(df, 0.01, counters=50).collect()}
+    got = {r.brochure_click_uuid: r.turns_estimate for r in heavy_hitter_clicks(df, 0.01, tracked=200).collect()}
     n = len(rows)
-    assert "hot" in got and abs(got["hot"] - 3000) <= n / 51
+    assert "hot" in got and abs(got["hot"] - 3000) <= n / 50
 
 
 def test_identity_components_match_union_find(spark, folder):
@@ -112,9 +113,15 @@ def test_identity_components_match_union_find(spark, folder):
     assert got == want
 
 
-def test_identity_long_chain(spark):
-    # Made-up idents linked in a 40-step chain through shared visits.
-    rows = [(f"u{i:03d}", i) for i in range(40)] + [(f"u{i + 1:03d}", i) for i in range(40)]
+@pytest.mark.parametrize("order", ["ascending", "descending", "random"])
+def test_identity_long_chain(spark, order):
+    # Made-up idents linked in a 200-step chain through shared visits.
+    names = [f"u{i:03d}" for i in range(201)]
+    if order == "descending":
+        names.reverse()
+    if order == "random":
+        random.Random(5).shuffle(names)
+    rows = [(names[i], i) for i in range(200)] + [(names[i + 1], i) for i in range(200)]
     from pagewise.schemas import CLICK_SCHEMA
 
     full = []
@@ -123,4 +130,4 @@ def test_identity_long_chain(spark):
         rec.update(user_ident=user, visit_id=visit, brochure_click_id=visit)
         full.append(tuple(rec[f.name] for f in CLICK_SCHEMA.fields))
     got = user_identity_components(spark.createDataFrame(full, CLICK_SCHEMA)).collect()
-    assert len(got) == 41 and {(r.component, r.size) for r in got} == {("u000", 41)}
+    assert len(got) == 201 and {(r.component, r.size) for r in got} == {("u000", 201)}
