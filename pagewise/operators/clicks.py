@@ -196,212 +196,6 @@ def user_sessions(clicks: DataFrame, gap_minutes: float = 30.0) -> DataFrame:
     )
 
 
-"""Per-click and per-user reading reports: depth, dwell time, paths, pace,
-sessions and activity."""
-
-from __future__ import annotations
-
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-
-from pagewise.functions.columns import click_day, hour_start, page_weight, utc_time
-from pagewise.operators.events import UUID, click_uuid_stats, tag_logs
-from pagewise.operators.quality import click_keys, dedup_clicks
-
-# Letters for the viewer events of a click path, by the log a row came from.
-PATH_LETTER = {"page_enters": "E", "page_turns": "T", "page_exits": "X"}
-# Tie order at equal times: enter before turn before exit.
-PATH_RANK = {"page_enters": 0, "page_turns": 1, "page_exits": 2}
-
-
-def _zero(c: str):
-    return F.coalesce(F.col(c), F.lit(0)).cast("long")
-
-
-def click_engagement(clicks: DataFrame, logs: Mapping[str, DataFrame]) -> DataFrame:
-    """Per distinct non-null click uuid: weighted views, enters, exits and the
-    number of page-turn rows; repeated click rows do not multiply."""
-    stats = click_uuid_stats(logs)
-    joined = click_keys(clicks).join(stats, UUID, "left")
-    return joined.select(
-        UUID,
-        _zero("w_page_turns").alias("views"),
-        _zero("w_page_enters").alias("enters"),
-        _zero("w_page_exits").alias("exits"),
-        _zero("n_page_turns").alias("turn_rows"),
-    )
-
-
-def max_page_per_click(turns: DataFrame) -> DataFrame:
-    """How deep each click got: largest non-null page turned to, and turns."""
-    return (
-        turns.where(F.col(UUID).isNotNull())
-        .groupBy(UUID)
-        .agg(F.max("page").alias("max_page"), F.count(F.lit(1)).alias("turns"))
-    )
-
-
-def dwell_time_per_click(enters: DataFrame, exits: DataFrame) -> DataFrame:
-    """Seconds from a click's first viewer opening to its last closing."""
-    first = (
-        enters.select(UUID, utc_time().alias("t"))
-        .where(F.col(UUID).isNotNull() & F.col("t").isNotNull())
-        .groupBy(UUID)
-        .agg(F.min("t").alias("first_enter"))
-    )
-    last = (
-        exits.select(UUID, utc_time().alias("t"))
-        .where(F.col(UUID).isNotNull() & F.col("t").isNotNull())
-        .groupBy(UUID)
-        .agg(F.max("t").alias("last_exit"))
-    )
-    seconds = F.floor((F.unix_micros("last_exit") - F.unix_micros("first_enter")) / F.lit(1_000_000))
-    return first.join(last, UUID, "inner").select(
-        UUID, "first_enter", "last_exit", seconds.cast("long").alias("dwell_seconds")
-    )
-
-
-def click_event_paths(logs: Mapping[str, DataFrame]) -> DataFrame:
-    """The ordered viewer events of each click as letters E, T and X.
-
-    Order: time (nulls last), then enter, turn, exit, then page (nulls
-    last).  Rows are first gathered per (uuid, hour), so a display session
-    running for days is sorted in many small pieces by many tasks; only the
-    per-hour pieces, already in order, are joined per click.
-    """
-    letter = F.create_map(*[x for k, v in PATH_LETTER.items() for x in (F.lit(k), F.lit(v))])
-    rank = F.create_map(*[x for k, v in PATH_RANK.items() for x in (F.lit(k), F.lit(v))])
-    t = utc_time()
-    ev = tag_logs(logs).where(F.col(UUID).isNotNull()).select(
-        UUID,
-        hour_start(t).alias("hour"),
-        F.struct(
-            t.isNull().alias("t_null"),
-            t.alias("t"),
-            rank[F.col("log")].alias("r"),
-            F.col("page").isNull().alias("p_null"),
-            F.col("page").alias("p"),
-            letter[F.col("log")].alias("letter"),
-        ).alias("e"),
-    )
-    pieces = ev.groupBy(UUID, "hour").agg(F.array_sort(F.collect_list("e")).alias("piece"))
-    ordered = pieces.groupBy(UUID).agg(
-        F.array_sort(
-            F.collect_list(
-                F.struct(F.col("hour").isNull().alias("h_null"), F.col("hour").alias("h"), F.col("piece"))
-            )
-        ).alias("pieces")
-    )
-    path = F.transform(F.flatten(F.transform("pieces", lambda x: x["piece"])), lambda e: e["letter"])
-    return ordered.select(UUID, path.alias("path")).select(UUID, "path", F.size("path").cast("long").alias("events"))
-
-
-def hourly_page_turns(turns: DataFrame) -> DataFrame:
-    """Page turns and weighted views per hour they were stamped (UTC)."""
-    return (
-        turns.select(hour_start(utc_time()).alias("hour_start"), page_weight().alias("w"))
-        .where(F.col("hour_start").isNotNull())
-        .groupBy("hour_start")
-        .agg(F.count(F.lit(1)).alias("turns"), F.sum("w").cast("long").alias("views"))
-    )
-
-
-def screen_size_distribution(enters: DataFrame) -> DataFrame:
-    """Viewer openings per reported screen size, with width and height parsed
-    from `WxH` text (null when the text is not digits, x, digits)."""
-    size = F.col("screen_size")
-    shaped = size.rlike(r"\A[0-9]+x[0-9]+\z")
-    return (
-        enters.where(size.isNotNull())
-        .groupBy("screen_size")
-        .agg(F.count(F.lit(1)).alias("enters"), F.countDistinct(UUID).alias("clicks"))
-        .select(
-            "screen_size",
-            F.when(shaped, F.regexp_extract(size, r"^([0-9]+)x", 1).try_cast("int")).alias("width"),
-            F.when(shaped, F.regexp_extract(size, r"x([0-9]+)$", 1).try_cast("int")).alias("height"),
-            "enters",
-            "clicks",
-        )
-    )
-
-
-def user_activity_span(clicks: DataFrame) -> DataFrame:
-    """Per user: first and last click time, clicks and active days, over one
-    row per click id."""
-    once = dedup_clicks(clicks).where(F.col("user_ident").isNotNull())
-    return once.groupBy("user_ident").agg(
-        F.min(utc_time()).alias("first_click"),
-        F.max(utc_time()).alias("last_click"),
-        F.count(F.lit(1)).alias("clicks"),
-        F.countDistinct(click_day()).alias("days"),
-    )
-
-
-def user_sessions(clicks: DataFrame, gap_minutes: float = 30.0) -> DataFrame:
-    """Each user's clicks grouped into sessions split by gaps longer than
-    `gap_minutes`; equal times never split.  One row per session:
-    user_ident, session_start, session_end, clicks (distinct click ids).
-
-    Ordering a user's clicks in one window would put a placeholder ident
-    that holds a large share of all clicks into one task.  Instead time is
-    cut into buckets one gap wide: gaps and running session numbers are
-    computed inside each (user, bucket), and only one row per active bucket
-    (its first and last click and its count of session starts) is ordered
-    per user to link the buckets.  No step holds more than one user's
-    clicks of one bucket, or one row per active bucket of a user.
-    """
-    gap_us = int(round(gap_minutes * 60 * 1_000_000))
-    once = dedup_clicks(clicks).select("user_ident", F.unix_micros(utc_time()).alias("us"))
-    once = once.where(F.col("user_ident").isNotNull() & F.col("us").isNotNull())
-    once = once.withColumn("bucket", F.floor(F.col("us") / F.lit(gap_us)))
-
-    in_bucket = Window.partitionBy("user_ident", "bucket").orderBy("us")
-    local = once.withColumn("prev", F.lag("us").over(in_bucket)).withColumn(
-        "starts", (F.col("prev").isNotNull() & (F.col("us") - F.col("prev") > gap_us)).cast("int")
-    ).withColumn("local_no", F.sum("starts").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
-
-    # One row per active (user, bucket): does its first click start a new
-    # session after the previous active bucket, and how many sessions start
-    # inside it; a running sum over buckets gives each bucket's offset.
-    per_bucket = local.groupBy("user_ident", "bucket").agg(
-        F.min("us").alias("first_us"), F.max("us").alias("last_us"), F.sum("starts").alias("inner_starts")
-    )
-    by_bucket = Window.partitionBy("user_ident").orderBy("bucket")
-    linked = per_bucket.withColumn("prev_last", F.lag("last_us").over(by_bucket)).withColumn(
-        "opens",
-        (F.col("prev_last").isNull() | (F.col("first_us") - F.col("prev_last") > gap_us)).cast("int"),
-    )
-    offsets = linked.withColumn(
-        "offset",
-        F.sum(F.col("opens") + F.col("inner_starts")).over(by_bucket.rowsBetween(Window.unboundedPreceding, 0))
-        - F.col("inner_starts"),
-    ).select("user_ident", "bucket", "offset")
-
-    numbered = local.join(offsets, ["user_ident", "bucket"]).withColumn(
-        "session", F.col("offset") + F.col("local_no")
-    )
-    return (
-        numbered.groupBy("user_ident", "session")
-        .agg(F.min("us").alias("s"), F.max("us").alias("e"), F.count(F.lit(1)).alias("clicks"))
-        .select(
-            "user_ident",
-            F.timestamp_micros("s").alias("session_start"),
-            F.timestamp_micros("e").alias("session_end"),
-            "clicks",
-        )
-    )
-
-
-def daily_totals(clicks: DataFrame, logs: Mapping[str, DataFrame], keys: list) -> DataFrame:
-    """Clicks joined to their per-uuid weighted totals, with click_day added:
-    the base of every per-day report.  Events count on their click's day."""
-    stats = click_uuid_stats(logs).select(UUID, *[f"w_{n}" for n in logs])
-    base = clicks.select(*dict.fromkeys([UUID, "user_ident", *keys]), click_day().alias("click_day"))
-    return base.join(stats, UUID, "left")
-
-
 # Reference SQL (DuckDB over views named after the tables).
 
 CLICK_ENGAGEMENT_SQL = """

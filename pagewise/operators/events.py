@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from pagewise.functions.columns import click_day, page_weight, strict_page_weight
 from pagewise.schemas import (
-    LOG_KIND,
     LOG_TABLES,
     NO_MODE,
     PAGE_EVENT_SCHEMA,
@@ -223,10 +222,6 @@ def detect_log_kind(
     return kinds.select(F.inline(names))
 
 
-def default_kind(log_name: str):
-    return LOG_KIND.get(log_name)
-
-
 __all__ = [
     "LOG_TABLES",
     "attribute_events",
