@@ -153,6 +153,11 @@ def find_revisits(records: DataFrame, min_bytes: int) -> DataFrame:
             .where(~F.col("page_id").eqNullSafe(F.col("refers_to"))).select("archive", "number", "refers_to"))
 
 
+def one_each(archives: DataFrame) -> DataFrame:
+    """Deals rows that stand for files to as many tasks, as their few bytes would all fit in one."""
+    return archives.repartition(max(archives.count(), 1))
+
+
 def normalise(records: DataFrame, revisits: DataFrame, folder: str) -> DataFrame:
     """Rewrites every archive named in `records` with a gzip member per record.
 
@@ -184,7 +189,7 @@ def normalise(records: DataFrame, revisits: DataFrame, folder: str) -> DataFrame
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([name]), pa.array([f"{name}.idx"]), pa.array([count], pa.int64())], ["archive", "index", "records"])
 
-    return archives.mapInArrow(rewrite, "archive string, index string, records long")
+    return one_each(archives).mapInArrow(rewrite, "archive string, index string, records long")
 
 
 def read_member(stream: BinaryIO, offset: int, length: int) -> bytes:
@@ -232,7 +237,7 @@ def read_records(archives: DataFrame) -> DataFrame:
                         held, size = [], 0
                 yield pa.RecordBatch.from_pylist(held, schema)
 
-    return archives.select("archive", "index").mapInArrow(
+    return one_each(archives.select("archive", "index")).mapInArrow(
         read, "page_id string, url string, record_type string, refers_to string, payload_bytes long, "
               "payload_digest string, html string")
 
