@@ -58,16 +58,19 @@ def curated_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str
     return name, verdict
 
 
-def mine_rules(labelled: DataFrame, min_support: float = 0.002, min_confidence: float = 0.6) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_support: float = 0.002, min_urls: int = 20,
+               min_confidence: float = 0.6) -> DataFrame:
     """Token combinations of bad URLs: antecedent, confidence and support.
 
-    `labelled` has url and bad (boolean).  A combination must hold for `min_support`
-    of all labelled URLs, and `min_confidence` of the URLs that have it must be bad.
+    `labelled` has url and bad (boolean).  A combination needs bad URLs that make up
+    `min_support` of all labelled ones and number `min_urls` or more, so chance makes no
+    rules on small tables.  `min_confidence` of the URLs that have it must be bad.
     """
     tokens = url_tokens(F.col("url"))
     baskets = labelled.where(F.col("bad").isNotNull()).select(
         F.when(F.col("bad"), F.array_append(tokens, F.lit(BAD))).otherwise(tokens).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
+    support = min(max(min_support, min_urls / max(baskets.count(), 1)), 1.0)
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
     return (model.associationRules.where(F.col("consequent") == F.array(F.lit(BAD)))
             .select(F.array_sort("antecedent").alias("antecedent"), "confidence", "support"))
 

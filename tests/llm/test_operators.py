@@ -242,7 +242,7 @@ def test_urls(spark):
     # Made-up URLs; "casino" hosts under "win" are labelled bad.
     labelled = [(f"http://casino{i % 3}.example.org/win/{i}", True) for i in range(30)]
     labelled += [(f"http://news{i % 5}.example.org/day/{i}", False) for i in range(70)]
-    mined = url_filter.mine_rules(spark.createDataFrame(labelled, "url string, bad boolean"), 0.05, 0.9)
+    mined = url_filter.mine_rules(spark.createDataFrame(labelled, "url string, bad boolean"), 0.05, 20, 0.9)
     rules = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow")]
     cases = {
         "HTTP://A.Example.COM/en/1?q": ("a.example.com", "/en/1", "example.com/en/", "block"),
