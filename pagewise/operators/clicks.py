@@ -146,47 +146,24 @@ def user_sessions(clicks: DataFrame, gap_minutes: float = 30.0) -> DataFrame:
     `gap_minutes`; equal times never split.  One row per session:
     user_ident, session_start, session_end, clicks (distinct click ids).
 
-    Ordering a user's clicks in one window would put a placeholder ident
-    that holds a large share of all clicks into one task.  Instead time is
-    cut into buckets one gap wide: gaps and running session numbers are
-    computed inside each (user, bucket), and only one row per active bucket
-    (its first and last click and its count of session starts) is ordered
-    per user to link the buckets.  No step holds more than one user's
-    clicks of one bucket, or one row per active bucket of a user.
+    Time is cut into buckets one gap wide.  Clicks of one bucket are never more
+    than a gap apart, so a bucket lies in one session, and only one row per active
+    bucket (its first and last click and their number) is ordered per user.  A
+    placeholder ident with a large share of all clicks is summed up by every task
+    before it is ordered.
     """
     gap_us = int(round(gap_minutes * 60 * 1_000_000))
     once = dedup_clicks(clicks).select("user_ident", F.unix_micros(utc_time()).alias("us"))
     once = once.where(F.col("user_ident").isNotNull() & F.col("us").isNotNull())
-    once = once.withColumn("bucket", F.floor(F.col("us") / F.lit(gap_us)))
-
-    in_bucket = Window.partitionBy("user_ident", "bucket").orderBy("us")
-    local = once.withColumn("prev", F.lag("us").over(in_bucket)).withColumn(
-        "starts", (F.col("prev").isNotNull() & (F.col("us") - F.col("prev") > gap_us)).cast("int")
-    ).withColumn("local_no", F.sum("starts").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
-
-    # One row per active (user, bucket): does its first click start a new
-    # session after the previous active bucket, and how many sessions start
-    # inside it; a running sum over buckets gives each bucket's offset.
-    per_bucket = local.groupBy("user_ident", "bucket").agg(
-        F.min("us").alias("first_us"), F.max("us").alias("last_us"), F.sum("starts").alias("inner_starts")
-    )
-    by_bucket = Window.partitionBy("user_ident").orderBy("bucket")
-    linked = per_bucket.withColumn("prev_last", F.lag("last_us").over(by_bucket)).withColumn(
-        "opens",
-        (F.col("prev_last").isNull() | (F.col("first_us") - F.col("prev_last") > gap_us)).cast("int"),
-    )
-    offsets = linked.withColumn(
-        "offset",
-        F.sum(F.col("opens") + F.col("inner_starts")).over(by_bucket.rowsBetween(Window.unboundedPreceding, 0))
-        - F.col("inner_starts"),
-    ).select("user_ident", "bucket", "offset")
-
-    numbered = local.join(offsets, ["user_ident", "bucket"]).withColumn(
-        "session", F.col("offset") + F.col("local_no")
+    buckets = once.groupBy("user_ident", F.floor(F.col("us") / F.lit(gap_us)).alias("bucket")).agg(
+        F.min("us").alias("first_us"), F.max("us").alias("last_us"), F.count(F.lit(1)).alias("n")
     )
+    in_time = Window.partitionBy("user_ident").orderBy("bucket")
+    opens = F.coalesce(F.col("first_us") - F.lag("last_us").over(in_time) > gap_us, F.lit(True))
+    numbered = buckets.withColumn("opens", opens.cast("int")).withColumn("session", F.sum("opens").over(in_time))
     return (
         numbered.groupBy("user_ident", "session")
-        .agg(F.min("us").alias("s"), F.max("us").alias("e"), F.count(F.lit(1)).alias("clicks"))
+        .agg(F.min("first_us").alias("s"), F.max("last_us").alias("e"), F.sum("n").alias("clicks"))
         .select(
             "user_ident",
             F.timestamp_micros("s").alias("session_start"),

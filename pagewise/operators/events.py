@@ -63,14 +63,36 @@ def click_uuid_stats(logs: Mapping[str, DataFrame]) -> DataFrame:
 
     Per log name `<log>`: `w_<log>` the summed page weight, `n_<log>` the row
     count and `k_<log>` the smallest defined event value (not null, not
-    UNDEFINED).  A single hash aggregate with map-side partial aggregation, so
-    a uuid holding a large share of the events shrinks to one row per task
-    before the shuffle.
+    UNDEFINED).  For callers that leave out `k_<log>` this is a single hash
+    aggregate with map-side partial aggregation, so a uuid holding a large share
+    of the events shrinks to one row per task before the shuffle.  Those that
+    want it use `click_uuid_stats_and_kinds`.
     """
     tagged = tag_logs(logs).where(F.col(UUID).isNotNull())
     return tagged.groupBy(UUID).agg(*_uuid_stat_aggs(logs))
 
 
+def click_uuid_stats_and_kinds(logs: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of `click_uuid_stats`, in two steps.
+
+    Spark sorts its input to take the minimum of a text.  Events are therefore
+    first summed per uuid, log and event value, which hashes, and only the few
+    rows left per uuid are sorted.
+    """
+    tagged = tag_logs(logs).where(F.col(UUID).isNotNull())
+    summed = tagged.groupBy(UUID, "log", "event").agg(F.sum(page_weight()).alias("w"), F.count(F.lit(1)).alias("n"))
+    defined = F.col("event").isNotNull() & (F.col("event") != UNDEFINED)
+    aggs = []
+    for name in logs:
+        in_log = F.col("log") == name
+        aggs += [
+            F.sum(F.when(in_log, F.col("w")).otherwise(0)).cast("long").alias(f"w_{name}"),
+            F.sum(F.when(in_log, F.col("n")).otherwise(0)).alias(f"n_{name}"),
+            F.min(F.when(in_log & defined, F.col("event"))).alias(f"k_{name}"),
+        ]
+    return summed.groupBy(UUID).agg(*aggs)
+
+
 def _uuid_stat_aggs(logs) -> list:
     w = page_weight()
     defined = F.col("event").isNotNull() & (F.col("event") != UNDEFINED)
@@ -214,7 +236,7 @@ def detect_log_kind(
     the first row seen); null for a log with no such event.  Columns: log,
     kind.  `stats` may pass in an already computed `click_uuid_stats(logs)`.
     """
-    stats = click_uuid_stats(logs) if stats is None else stats
+    stats = click_uuid_stats_and_kinds(logs) if stats is None else stats
     click_keys = clicks.where(F.col(UUID).isNotNull()).select(UUID)
     matched = stats.join(click_keys, UUID, "left_semi")
     kinds = matched.agg(*[F.min(f"k_{name}").alias(f"k_{name}") for name in logs])
@@ -227,6 +249,7 @@ __all__ = [
     "attribute_events",
     "click_uuid_daily_totals",
     "click_uuid_stats",
+    "click_uuid_stats_and_kinds",
     "detect_log_kind",
     "filter_defined_events",
     "join_clicks_events",

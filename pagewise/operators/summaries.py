@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagewise.functions.columns import is_known_mode
-from pagewise.operators.events import UUID, click_uuid_stats, detect_log_kind
+from pagewise.operators.events import UUID, click_uuid_stats, click_uuid_stats_and_kinds, detect_log_kind
 from pagewise.schemas import KIND_METRIC, LOG_KIND, METRICS
 from pagewise.session import checkpoint_root
 
@@ -107,7 +107,7 @@ def partial_summaries(clicks: DataFrame, logs: Mapping[str, DataFrame]) -> DataF
     # folder (one narrow row per click uuid), not aggregated from the event
     # logs twice.
     checkpoint_root(clicks.sparkSession)
-    stats = click_uuid_stats(logs).checkpoint()
+    stats = click_uuid_stats_and_kinds(logs).checkpoint()
     totals = user_log_totals(clicks, logs, stats)
     kinds = detect_log_kind(clicks, logs, stats)
     defaults = F.create_map(*[x for n in logs for x in (F.lit(n), F.lit(LOG_KIND.get(n)))])

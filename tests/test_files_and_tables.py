@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 from pagewise.operators import summaries as S
 from pagewise.operators.brochures import daily_user_engagement
 from pagewise.operators.clicks import screen_size_distribution, user_sessions
-from pagewise.operators.events import click_uuid_daily_totals, click_uuid_stats, stats_from_daily_totals
+from pagewise.operators.events import (
+    click_uuid_daily_totals,
+    click_uuid_stats,
+    click_uuid_stats_and_kinds,
+    stats_from_daily_totals,
+)
 from pagewise.plans.job import JobSettings, run_engagement_job
 from pagewise.plans.review import validate_and_quarantine
 from pagewise.plans.upserts import latest_version, upsert_catalogue, upsert_summary, write_daily_partitions, write_next
@@ -300,3 +305,12 @@ def test_screen_size_with_a_line_break_has_no_width(spark):
     sizes = spark.createDataFrame([("a", "320x480"), ("b", "320x480\n")], "brochure_click_uuid string, screen_size string")
     got = {r.screen_size: r.width for r in screen_size_distribution(sizes).collect()}
     assert got == {"320x480": 320, "320x480\n": None}
+
+
+def test_kinds_are_found_without_sorting_events(spark, sf001):
+    inp = load_inputs(spark, sf001)
+    stats = click_uuid_stats_and_kinds(inp.logs)
+    assert rows_of(stats) == rows_of(click_uuid_stats(inp.logs))
+    plan = stats._jdf.queryExecution().executedPlan().toString()
+    first = plan[plan.rindex("Exchange hashpartitioning") :]  # what runs over the events themselves
+    assert "HashAggregate" in first and "SortAggregate" not in first
