@@ -2,6 +2,9 @@
 
 Each stage takes (spark, docs, folder) and returns a table; `run` writes it and hands
 it to the next.  All but the last return the columns of the documents they were given.
+
+Documents are rejected by doc_id: rows that share one go together, and rows without one
+stay.  Extra columns are carried along, whatever their names.
 """
 
 from __future__ import annotations

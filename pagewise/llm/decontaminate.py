@@ -14,7 +14,7 @@ The benchmark is read in portions of at most `PORTION_BYTES`, each sent to all t
 and searched for in a pass of its own, so its size isn't bounded.
 
 A null or empty text has no words; an item without words has no pattern.  Items that
-share an item_id count as one.
+share an item_id count as one.  Rows that repeat a doc_id are searched each on their own.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagewise.llm.storage import stored
 from pagewise.llm.words import LOWER_ASCII, byte_set, mix, text_runs, word_hashes, word_spans
 
 PORTION_BYTES = 16 << 20
@@ -151,6 +152,10 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, length: int = 13, id_c
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     portions = -(-size // PORTION_BYTES) or 1
     portion = F.pmod(F.xxhash64("item_id", "text"), F.lit(portions))
+    if portions > 1:
+        # Rows are numbered, so those that share a doc_id stay apart when the passes are put together.
+        numbered = F.struct("doc_id", F.monotonically_increasing_id().alias("row"))
+        docs = stored(docs.select(numbered.alias("doc_id"), "text"), "numbered-documents")
     passes = [_occurrences(docs, [tuple(r) for r in items.where(portion == i).collect()], length, item_type)
               for i in range(portions)]
     hits = passes[0]
@@ -158,7 +163,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, length: int = 13, id_c
         hits = reduce(DataFrame.union, passes).groupBy("doc_id").agg(
             F.max("n_words").alias("n_words"),
             F.array_distinct(F.flatten(F.collect_list("hit_words"))).alias("hit_words"),
-            F.array_distinct(F.flatten(F.collect_list("item_ids"))).alias("item_ids"))
+            F.array_distinct(F.flatten(F.collect_list("item_ids"))).alias("item_ids")).withColumn("doc_id", F.col("doc_id.doc_id"))
     hits = hits.withColumn("n_hit", F.size("hit_words").cast("long"))
     return hits.select(
         "doc_id", "n_words", "n_hit",

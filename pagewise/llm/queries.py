@@ -89,7 +89,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict on the URL of every page: the curated rule's, or else that of rules mined from labels.
 
-    Labels belong to the documents taken from the pages, which keep the pages' ids.
+    A label counts for the page whose id equals the labelled document's.
     """
     pages = read_table(spark, folder, "pages")
     labels = read_table(spark, folder, "labels")

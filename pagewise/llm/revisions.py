@@ -15,7 +15,8 @@ task, and no step after the first moves them.
 The fingerprint of a text is its sketch with a single cell: the count, the XOR of
 the digests and that of the checksums.  The likeness of two texts is the number of
 paragraphs they share over the number that either has; two empty texts are alike.
-Null texts count as empty.
+Null texts count as empty.  Rows that share a doc_id are compared each on their own and
+follow each other in the order of their texts.
 """
 
 from __future__ import annotations
@@ -75,13 +76,13 @@ def with_next(docs: DataFrame) -> DataFrame:
     before = [(first_id, firsts[i - 1][0]) for i, (_, first_id) in enumerate(firsts)]
     follows = spark.createDataFrame(before, "doc_id long, range int")
     copies = docs.join(F.broadcast(follows), "doc_id").select("doc_id", "text", "range", F.lit(True).alias("copy"))
-    own = Window.partitionBy("range").orderBy("copy", "doc_id")
+    own = Window.partitionBy("range").orderBy("copy", "doc_id", "text")
     return (ranged.withColumn("copy", F.lit(False)).unionByName(copies)
             .withColumn("next_text", F.lead("text").over(own)).where("NOT copy").select("doc_id", "text", "next_text"))
 
 
 def differences(pairs: DataFrame, growth: int) -> DataFrame:
-    """Per row of `pairs` (doc_id, pair, one, two): the number of differing digests, or null if cells remain.
+    """Per row of `pairs` (row, pair, one, two): the number of differing digests, or null if cells remain.
 
     `one` and `two` are arrays of digests; `growth` widens the sketch.
     """
@@ -99,12 +100,12 @@ def differences(pairs: DataFrame, growth: int) -> DataFrame:
 
     def grouped(rows: DataFrame) -> DataFrame:
         """Cells with what was put into them; recovered digests are rows of their own."""
-        return (rows.groupBy("doc_id", "pair", "zone", "cell", "found")
+        return (rows.groupBy("row", "pair", "zone", "cell", "found")
                 .agg(F.sum("n").alias("n"), F.bit_xor("digest").alias("digest"), F.bit_xor("check").alias("check"))
                 .where("found OR n <> 0 OR digest <> 0 OR check <> 0"))
 
-    rows = (pairs.repartition("doc_id").select("doc_id", "pair", zone.alias("zone"), F.explode(signed).alias("s"))
-            .select("doc_id", "pair", "zone", F.inline(F.array(*entries(F.col("s.sign"), F.col("s.digest"), range(ZONES))))))
+    rows = (pairs.repartition("row").select("row", "pair", zone.alias("zone"), F.explode(signed).alias("s"))
+            .select("row", "pair", "zone", F.inline(F.array(*entries(F.col("s.sign"), F.col("s.digest"), range(ZONES))))))
     rows = grouped(rows)
     for turn in range(SWEEPS * ZONES):
         here = turn % ZONES
@@ -116,9 +117,9 @@ def differences(pairs: DataFrame, growth: int) -> DataFrame:
                                  F.lit(0).cast("long").alias("digest"), F.lit(0).cast("long").alias("check"),
                                  F.lit(True).alias("found")))
         as_is = F.array(F.struct("cell", "n", "digest", "check", "found"))
-        rows = grouped(rows.select("doc_id", "pair", "zone", F.inline(F.when(single, taken).otherwise(as_is))))
+        rows = grouped(rows.select("row", "pair", "zone", F.inline(F.when(single, taken).otherwise(as_is))))
     left = F.count_if(~F.col("found"))
-    return rows.groupBy("doc_id", "pair").agg(
+    return rows.groupBy("row", "pair").agg(
         F.when(left == 0, F.sum(F.when(F.col("found"), F.col("n")))).alias("differing"))
 
 
@@ -135,11 +136,12 @@ def compare_revisions(docs: DataFrame, id_column: str = "doc_id", text_column: s
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
     versions = with_next(docs.where("doc_id IS NOT NULL")).withColumn("edited", edited)
     versions = stored(versions.select(
-        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        F.monotonically_increasing_id().alias("row"), "doc_id",
+        F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         digests(F.col("text")).alias("own"), digests(F.col("edited")).alias("changed"),
         digests(F.col("next_text")).alias("next")), "revisions")
 
-    pairs = versions.select("doc_id", F.inline(F.array(
+    pairs = versions.select("row", F.inline(F.array(
         F.struct(F.lit("edited").alias("pair"), F.col("own").alias("one"), F.col("changed").alias("two")),
         F.struct(F.lit("next").alias("pair"), F.col("own").alias("one"), F.col("next").alias("two")))))
     growth, solved, left = 1, None, pairs
@@ -147,12 +149,12 @@ def compare_revisions(docs: DataFrame, id_column: str = "doc_id", text_column: s
         tried = stored(differences(left, growth), "differences")
         done = tried.where("differing IS NOT NULL")
         solved = done if solved is None else solved.unionByName(done)
-        failed = tried.where("differing IS NULL").select("doc_id", "pair")
+        failed = tried.where("differing IS NULL").select("row", "pair")
         if failed.isEmpty():
             break
-        left, growth = pairs.join(failed, ["doc_id", "pair"], "left_semi"), growth * 2
+        left, growth = pairs.join(failed, ["row", "pair"], "left_semi"), growth * 2
 
-    found = solved.groupBy("doc_id").agg(*[
+    found = solved.groupBy("row").agg(*[
         F.sum(F.when(F.col("pair") == pair, F.col("differing"))).alias(f"differing_{pair}") for pair in ("edited", "next")])
 
     def likeness(other: str, differing: str) -> Column:
@@ -160,7 +162,7 @@ def compare_revisions(docs: DataFrame, id_column: str = "doc_id", text_column: s
         apart = F.coalesce(differing, F.lit(0))
         return F.when(both == 0, 1.0).otherwise((both - apart) / (both + apart))
 
-    return versions.join(found, "doc_id", "left").select(
+    return versions.join(found, "row", "left").select(
         "doc_id", "n_chars", "edited_sha256", fingerprint(F.col("own")).alias("fingerprint"),
         fingerprint(F.col("changed")).alias("edited_fingerprint"),
         likeness("changed", "differing_edited").alias("near_edited"), likeness("next", "differing_next").alias("near_next"))
