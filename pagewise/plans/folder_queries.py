@@ -437,7 +437,7 @@ def streaming_user_engagement(spark: SparkSession, folder: str) -> DataFrame:
 
     out, ckpt = _stream_folders(spark, "engagement-stream")
     S_.start_engagement(S_.read_feed_stream(spark, folder, "tracking_lines.parquet"), out, ckpt).awaitTermination()
-    return S_.read_engagement(spark, out)
+    return S_.read_report(spark, out)
 
 
 def streaming_hourly_brochure_turns(spark: SparkSession, folder: str) -> DataFrame:
@@ -445,7 +445,7 @@ def streaming_hourly_brochure_turns(spark: SparkSession, folder: str) -> DataFra
 
     out, ckpt = _stream_folders(spark, "hourly-turns-stream")
     S_.start_hourly_turns(S_.read_feed_stream(spark, folder, "tracking_lines.parquet"), out, ckpt).awaitTermination()
-    return S_.read_hourly_turns(spark, out)
+    return S_.read_report(spark, out)
 
 
 # --- identity, models and forecasts ---------------------------------------------------------

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -55,13 +56,36 @@ def test_ingest_stream_matches_batch(spark, feed_files):
 def test_engagement_stream_matches_batch(spark, feed_files):
     out = tempfile.mkdtemp(prefix="pagewise-out-")
     _restarting_run(spark, S.start_engagement, feed_files, out)
-    assert rows_of(S.read_engagement(spark, out)) == rows_of(feed_user_engagement(_lines(spark, feed_files)))
+    assert rows_of(S.read_report(spark, out)) == rows_of(feed_user_engagement(_lines(spark, feed_files)))
 
 
 def test_hourly_stream_matches_batch(spark, feed_files):
     out = tempfile.mkdtemp(prefix="pagewise-out-")
     _restarting_run(spark, S.start_hourly_turns, feed_files, out)
-    assert rows_of(S.read_hourly_turns(spark, out)) == rows_of(
+    assert rows_of(S.read_report(spark, out)) == rows_of(
         feed_hourly_brochure_turns(_lines(spark, feed_files))
     )
     assert S.read_late_count(spark, out).collect()[0].late_lines > 0
+
+
+# Made-up lines: one click, a turn received in time and again three days later, and junk.
+CLICK = '{"event": "brochure_click", "brochure_click_uuid": "c1", "user_ident": "u1", "brochure_id": 7}'
+TURN = '{"event": "PAGE_TURN", "brochure_click_uuid": "c1", "date_time": "2026-03-02 10:05:00.0", "page_view_mode": "DOUBLE_PAGE_MODE"}'
+ARRIVALS = {
+    "click": [(1, datetime(2026, 3, 2, 10), "app", CLICK), (2, datetime(2026, 3, 2, 10), "app", "junk")],
+    "in-time": [(3, datetime(2026, 3, 2, 11), "app", TURN)],
+    "late": [(4, datetime(2026, 3, 5, 11), "app", TURN), (5, datetime(2026, 3, 5, 11), "app", "junk")],
+}
+
+
+@pytest.mark.parametrize("order", [["click", "in-time", "late"], ["late", "in-time", "click"]])
+def test_a_turn_counts_once_whichever_copy_comes_first(spark, order):
+    staged, base = tempfile.mkdtemp(prefix="pagewise-arrivals-"), tempfile.mkdtemp(prefix="pagewise-out-")
+    for name in order:
+        rows = spark.createDataFrame(ARRIVALS[name], S.FEED_SCHEMA)
+        rows.coalesce(1).write.mode("append").parquet(staged)
+        S.start_hourly_turns(S.read_feed_stream(spark, staged), f"{base}/hourly", f"{base}/c1").awaitTermination()
+        S.start_engagement(S.read_feed_stream(spark, staged), f"{base}/users", f"{base}/c2").awaitTermination()
+    assert rows_of(S.read_report(spark, f"{base}/hourly")) == [(7, datetime(2026, 3, 2, 10), 1, 2)]
+    assert rows_of(S.read_report(spark, f"{base}/users")) == [("u1", 2, 0, 0, 0)]
+    assert S.read_late_count(spark, f"{base}/hourly").first().late_lines == 1
