@@ -164,6 +164,9 @@ def brochure_co_readers(clicks: DataFrame, min_shared: int = 2, block: int = REA
         .select("user_ident", "brochure_id")
         .distinct()
     )
+    # A brochure with fewer readers than a pair must share is in no pair.
+    shared = reads.groupBy("brochure_id").agg(F.count(F.lit(1)).alias("readers")).where(F.col("readers") >= min_shared)
+    reads = reads.join(shared, "brochure_id", "left_semi")
     degree = reads.groupBy("user_ident").agg(F.count(F.lit(1)).alias("d"))
     blocks = F.greatest(F.lit(1), F.ceil(F.col("d") / F.lit(block))).cast("int")
     # Both sides of the self-join read the same blocked reads, checkpointed

@@ -3,7 +3,7 @@ version in force at a click, and distance checks against it."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagewise.functions.columns import great_circle_km, utc_time
@@ -43,13 +43,13 @@ def clicks_outside_validity(clicks: DataFrame, history: DataFrame) -> DataFrame:
     of the catalogue record in force at click time (the latest record for its
     brochure not after the click).
 
-    An as-of join: clicks meet the few records of their brochure by equality
-    on the id, later records are dropped, and the latest remaining one is
-    picked per click with `max_by`.
+    Each record is in force until the next of its brochure, so a click meets
+    exactly one of them and nothing is regrouped after the join.
     """
     c = dedup_clicks(clicks).select(
         "brochure_click_id", "brochure_id", utc_time().alias("click_time")
     ).where(F.col("brochure_id").isNotNull() & F.col("click_time").isNotNull())
+    following = Window.partitionBy("brochure_id").orderBy("ht")
     h = history.where(F.col("id").isNotNull()).select(
         F.col("id").alias("brochure_id"),
         utc_time("history_timestamp").alias("ht"),
@@ -58,19 +58,12 @@ def clicks_outside_validity(clicks: DataFrame, history: DataFrame) -> DataFrame:
         utc_time("valid_from").alias("vf"),
         utc_time("valid_until").alias("vu"),
     )
-    joined = c.join(h, "brochure_id", "inner").where(F.col("ht") <= F.col("click_time"))
-    rec = F.struct("version", "operation", "vf", "vu")
-    picked = joined.groupBy("brochure_click_id", "brochure_id", "click_time").agg(
-        F.max_by(rec, "ht").alias("r")
-    )
-    before = F.coalesce(F.col("click_time") < F.col("r.vf"), F.lit(False))
-    after = F.coalesce(F.col("click_time") > F.col("r.vu"), F.lit(False))
-    return picked.select(
-        "brochure_click_id",
-        "brochure_id",
-        F.col("r.version").alias("version"),
-        F.col("r.operation").alias("operation"),
-        (before | after).alias("outside"),
+    h = h.where(F.col("ht").isNotNull()).dropDuplicates(["brochure_id", "ht"]).withColumn("until", F.lead("ht").over(following))
+    in_force = (F.col("ht") <= F.col("click_time")) & (F.col("until").isNull() | (F.col("click_time") < F.col("until")))
+    before = F.coalesce(F.col("click_time") < F.col("vf"), F.lit(False))
+    after = F.coalesce(F.col("click_time") > F.col("vu"), F.lit(False))
+    return c.join(h, "brochure_id").where(in_force).select(
+        "brochure_click_id", "brochure_id", "version", "operation", (before | after).alias("outside")
     )
 
 

@@ -71,7 +71,7 @@ def click_event_paths(logs: Mapping[str, DataFrame]) -> DataFrame:
     Order: time (nulls last), then enter, turn, exit, then page (nulls
     last).  Rows are first gathered per (uuid, hour), so a display session
     running for days is sorted in many small pieces by many tasks; only the
-    per-hour pieces, already in order, are joined per click.
+    letters of each hour, already in order, are joined per click.
     """
     letter = F.create_map(*[x for k, v in PATH_LETTER.items() for x in (F.lit(k), F.lit(v))])
     rank = F.create_map(*[x for k, v in PATH_RANK.items() for x in (F.lit(k), F.lit(v))])
@@ -88,7 +88,9 @@ def click_event_paths(logs: Mapping[str, DataFrame]) -> DataFrame:
             letter[F.col("log")].alias("letter"),
         ).alias("e"),
     )
-    pieces = ev.groupBy(UUID, "hour").agg(F.array_sort(F.collect_list("e")).alias("piece"))
+    pieces = ev.groupBy(UUID, "hour").agg(F.array_sort(F.collect_list("e")).alias("events")).select(
+        UUID, "hour", F.transform("events", lambda e: e["letter"]).alias("piece")
+    )
     ordered = pieces.groupBy(UUID).agg(
         F.array_sort(
             F.collect_list(
@@ -96,7 +98,7 @@ def click_event_paths(logs: Mapping[str, DataFrame]) -> DataFrame:
             )
         ).alias("pieces")
     )
-    path = F.transform(F.flatten(F.transform("pieces", lambda x: x["piece"])), lambda e: e["letter"])
+    path = F.flatten(F.transform("pieces", lambda x: x["piece"]))
     return ordered.select(UUID, path.alias("path")).select(UUID, "path", F.size("path").cast("long").alias("events"))
 
 

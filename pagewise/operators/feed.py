@@ -11,7 +11,7 @@ from pagewise.functions.columns import hour_start, page_weight, utc_time
 from pagewise.operators.events import UUID
 from pagewise.operators.summaries import user_engagement
 from pagewise.session import checkpoint_root
-from pagewise.sources.tracking import mark_duplicates, route_lines, typed_rows
+from pagewise.sources.tracking import EVENT_ROUTE, mark_duplicates, route_lines, typed_rows
 
 
 def routed_tables(lines: DataFrame) -> dict[str, DataFrame]:
@@ -24,12 +24,9 @@ def routed_tables(lines: DataFrame) -> dict[str, DataFrame]:
     reference, and each table would parse the feed again.
     """
     checkpoint_root(lines.sparkSession)
-    routed = mark_duplicates(route_lines(lines)).select("line_id", "route", "doc", "types").checkpoint()
-    out = {}
-    for table in ("brochure_clicks", "page_turns", "page_enters", "page_exits"):
-        rows = typed_rows(routed, table)
-        out[table] = rows.join(lines.select("line_id", "received_at"), "line_id")
-    return out
+    routed = mark_duplicates(route_lines(lines))
+    routed = routed.select("line_id", "received_at", "route", "doc", "types").checkpoint()
+    return {table: typed_rows(routed, table, ("line_id", "received_at")) for table in EVENT_ROUTE.values()}
 
 
 def feed_user_engagement(lines: DataFrame) -> DataFrame:

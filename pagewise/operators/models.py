@@ -26,6 +26,7 @@ from pagewise.operators.clicks import user_activity_span
 from pagewise.operators.events import UUID
 from pagewise.operators.quality import dedup_clicks
 from pagewise.operators.summaries import user_engagement
+from pagewise.session import checkpoint_root
 
 CATEGORICAL = ["visit_origin_type", "traffic_source_type", "page_type", "agent_family"]
 NUMERIC = ["hour", "weekday", "has_device_location", "no_profile_f", "restricted_ip_f", "is_web"]
@@ -94,11 +95,11 @@ def score_auc(scored: DataFrame, label: str, score: str, bins: int = AUC_BINS) -
 
 
 def _exit_pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_i" for c in CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL], outputCols=[f"{c}_v" for c in CATEGORICAL])
     assembler = VectorAssembler(inputCols=[f"{c}_v" for c in CATEGORICAL] + NUMERIC, outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="exited", maxIter=50, regParam=0.01)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def exit_propensity_model(clicks: DataFrame, exits: DataFrame) -> tuple[DataFrame, float]:
@@ -106,7 +107,8 @@ def exit_propensity_model(clicks: DataFrame, exits: DataFrame) -> tuple[DataFram
     click.  Returns the scores (brochure_click_id, brochure_click_uuid,
     exited, exit_probability, in_training) and the area under the ROC curve
     on the held-out clicks."""
-    feats = click_features(clicks, exits)
+    checkpoint_root(clicks.sparkSession)
+    feats = click_features(clicks, exits).checkpoint()  # read once by each step of the fit
     fitted = _exit_pipeline().fit(feats.where(F.col("in_training")))
     scored = fitted.transform(feats).withColumn("exit_probability", vector_to_array("probability")[1])
     auc = score_auc(scored.where(~F.col("in_training")), "exited", "exit_probability")
@@ -136,7 +138,8 @@ def reader_segments(clicks: DataFrame, logs: Mapping[str, DataFrame], k: int = 4
     segment and the features used."""
     cols = ["total_views", "total_enters", "total_exits", "clicks", "days"]
     feats = user_features(clicks, logs)
-    logged = feats.select("*", *[F.log1p(F.col(c).cast("double")).alias(f"l_{c}") for c in cols])
+    checkpoint_root(clicks.sparkSession)
+    logged = feats.select("*", *[F.log1p(F.col(c).cast("double")).alias(f"l_{c}") for c in cols]).checkpoint()
     assembler = VectorAssembler(inputCols=[f"l_{c}" for c in cols], outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed, maxIter=40)

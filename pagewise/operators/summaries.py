@@ -152,6 +152,13 @@ def user_lookup(summary: DataFrame, ident) -> DataFrame:
     return summary.where(F.col("user_ident") == F.lit(ident).cast("string"))
 
 
+def one_user_engagement(clicks: DataFrame, logs: Mapping[str, DataFrame], ident) -> DataFrame:
+    """The summary row of one user, from that user's clicks and their events alone."""
+    own = clicks.where(F.col("user_ident") == F.lit(ident).cast("string"))
+    uuids = own.select(UUID).distinct()
+    return user_engagement(own, {name: df.join(uuids, UUID, "left_semi") for name, df in logs.items()})
+
+
 def preview_summary(summary: DataFrame, n: int = 20) -> DataFrame:
     """The first `n` rows by user_ident in byte order, the null user first."""
     return summary.orderBy(F.col("user_ident").asc_nulls_first()).limit(n)

@@ -75,7 +75,8 @@ def user_engagement_joined(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_lookup(spark: SparkSession, folder: str, ident: str = "000000000000000") -> DataFrame:
-    return S.user_lookup(user_engagement(spark, folder), ident)
+    inp = load_inputs(spark, folder)
+    return S.one_user_engagement(inp.clicks, inp.logs, ident)
 
 
 def row_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -90,18 +90,21 @@ def upsert_catalogue(spark: SparkSession, table: str, changes: DataFrame) -> Dat
 
 
 def write_daily_partitions(
-    spark: SparkSession, daily: DataFrame, path: str, days=None, day_column: str = "click_day"
+    spark: SparkSession, daily: DataFrame, path: str, days=None, day_column: str = "click_day", files_per_day: int = 8
 ) -> DataFrame:
     """Write per-day rows with one partition folder per `day_column` value.
 
     Only the partitions present in the written rows are replaced (dynamic
     partition overwrite), so rerunning one day, or passing `days`, rewrites
-    that day alone.  A day of `days` without rows is emptied.  Returns the
-    stored rows with the day as a date.
+    that day alone.  A day of `days` without rows is emptied.  The rows of a
+    day go to at most `files_per_day` tasks, and so to as many files.  Returns
+    the stored rows with the day as a date.
     """
     rows = daily if days is None else daily.where(F.col(day_column).isin(list(days)))
+    part = F.pmod(F.xxhash64(*[c for c in rows.columns if c != day_column]), F.lit(files_per_day))
     (
-        rows.write.mode("overwrite")
+        rows.repartition(day_column, part)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(day_column)
         .parquet(path)

@@ -9,11 +9,11 @@ column expression, so parsing runs inside the scan's code-generated stage.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructType
 
-from pagewise.functions.columns import strip_line
+from pagewise.functions.columns import strip_line, utc_time
 from pagewise.schemas import (
     BROCHURE_CLICK,
     CLICK_SCHEMA,
@@ -117,10 +117,10 @@ def record_columns(schema: StructType) -> list[Column]:
     return [strict_field(f.name, f.dataType).alias(f.name) for f in schema.fields]
 
 
-def conform_page_events(lines: DataFrame) -> DataFrame:
+def conform_page_events(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """Bind each line to the page-event record.
 
-    One row per line: line_id, malformed (the text is not one JSON object)
+    One row per line: the columns `keep`, malformed (the text is not one JSON object)
     and the eight page-event fields, each null when absent, JSON null, or of
     the wrong JSON type.  A malformed line has every field null.
     """
@@ -129,7 +129,7 @@ def conform_page_events(lines: DataFrame) -> DataFrame:
         F.when(F.col("is_object"), strict_field(f.name, f.dataType)).alias(f.name)
         for f in PAGE_EVENT_SCHEMA.fields
     ]
-    return parsed.select("line_id", (~F.col("is_object")).alias("malformed"), *fields)
+    return parsed.select(*keep, (~F.col("is_object")).alias("malformed"), *fields)
 
 
 def route_lines(lines: DataFrame) -> DataFrame:
@@ -188,10 +188,10 @@ def ingest_routes(lines: DataFrame) -> DataFrame:
     return mark_duplicates(route_lines(lines)).select("line_id", "route", "reason")
 
 
-def typed_rows(routed: DataFrame, table: str) -> DataFrame:
-    """The lines routed to `table`, bound to its record, with their line_id."""
+def typed_rows(routed: DataFrame, table: str, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
+    """The lines routed to `table`, bound to its record, with the columns `keep`."""
     schema = ROUTE_SCHEMA[table]
-    return routed.where(F.col("route") == table).select("line_id", *record_columns(schema))
+    return routed.where(F.col("route") == table).select(*keep, *record_columns(schema))
 
 
 def late_tracking_lines(lines: DataFrame, hours: float = 48.0) -> DataFrame:
@@ -200,9 +200,7 @@ def late_tracking_lines(lines: DataFrame, hours: float = 48.0) -> DataFrame:
     The event time is the line's date_time text read as UTC; malformed lines
     and lines without a readable date_time give no row.
     """
-    from pagewise.functions.columns import utc_time
-
-    conformed = conform_page_events(lines).join(lines.select("line_id", "received_at"), "line_id")
+    conformed = conform_page_events(lines, ("line_id", "received_at"))
     timed = conformed.select("line_id", utc_time("date_time").alias("event_time"), "received_at").where(
         F.col("event_time").isNotNull()
     )
@@ -221,10 +219,11 @@ def tracking_field_coverage(lines: DataFrame) -> DataFrame:
     """
     parsed = parse_lines(lines).where(F.col("is_object"))
     kind = F.expr("try_variant_get(doc, '$.event', 'string')")
-    with_kind = parsed.select("line_id", kind.alias("kind"), "types")
-    per_kind = with_kind.groupBy("kind").agg(F.count(F.lit(1)).alias("lines"))
-    fields = with_kind.select("kind", F.explode("types").alias("field", "t"))
-    present = fields.groupBy("kind", "field").agg(F.count(F.when(F.col("t") != "VOID", 1)).alias("present"))
-    # One row per kind on the right; null kind is a group of its own.
-    joined = present.join(per_kind, present["kind"].eqNullSafe(per_kind["kind"]), "inner")
-    return joined.select(present["kind"], "field", "lines", "present")
+    # One entry without a name stands for the line itself, so lines and fields are counted together.
+    line = F.struct(F.lit(None).cast("string").alias("key"), F.lit("").alias("value"))
+    fields = parsed.select(kind.alias("kind"), F.inline(F.array_append(F.map_entries("types"), line)))
+    present = fields.groupBy("kind", F.col("key").alias("field")).agg(F.count_if(F.col("value") != "VOID").alias("present"))
+    # By now a kind has one row for each of its fields.
+    lines_of_kind = F.max(F.when(F.col("field").isNull(), F.col("present"))).over(Window.partitionBy("kind"))
+    counted = present.withColumn("lines", lines_of_kind)
+    return counted.where(F.col("field").isNotNull()).select("kind", "field", "lines", "present")
