@@ -105,3 +105,8 @@ def utc_weekday(ts) -> Column:
     """Day of the week in UTC, 1 for Sunday to 7 for Saturday."""
     days = F.floor(F.unix_micros(_col(ts)) / F.lit(24 * HOUR_US))
     return (F.pmod(days + F.lit(4), F.lit(7)) + F.lit(1)).cast("int")
+
+
+def utc_day(ts) -> Column:
+    """The UTC date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(24 * HOUR_US)).cast("int"))

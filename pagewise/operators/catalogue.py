@@ -38,6 +38,21 @@ def brochure_catalogue_current(history: DataFrame) -> DataFrame:
     return latest.where(F.col("operation").isNull() | (F.col("operation") != DELETE)).select(*CATALOGUE_COLUMNS)
 
 
+def record_periods(history: DataFrame, value: str) -> DataFrame:
+    """When each record of a brochure was in force: brochure_id, since, until (null for the
+    last record), is_first and `value`, the largest one of records that share their time."""
+    order = Window.partitionBy("brochure_id").orderBy("since")
+    records = (
+        history.where(F.col("id").isNotNull())
+        .groupBy(F.col("id").alias("brochure_id"), utc_time("history_timestamp").alias("since"))
+        .agg(F.max(value).alias(value))
+        .where(F.col("since").isNotNull())
+    )
+    return records.select(
+        "*", F.lead("since").over(order).alias("until"), F.lag("since").over(order).isNull().alias("is_first")
+    )
+
+
 def clicks_outside_validity(clicks: DataFrame, history: DataFrame) -> DataFrame:
     """For each click id, whether its time falls outside the validity period
     of the catalogue record in force at click time (the latest record for its

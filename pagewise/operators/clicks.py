@@ -175,6 +175,31 @@ def user_sessions(clicks: DataFrame, gap_minutes: float = 30.0) -> DataFrame:
     )
 
 
+def reader_retention(clicks: DataFrame) -> DataFrame:
+    """Per cohort_day (the first active day of its readers) and days_later: the readers
+    active again on that day, and their share of the cohort.
+
+    Clicks shrink to one row per reader and day before anything is gathered by reader.
+    """
+    active = (
+        clicks.where(F.col("user_ident").isNotNull())
+        .select("user_ident", click_day().alias("day"))
+        .where(F.col("day").isNotNull())
+        .distinct()
+    )
+    first = F.min("day").over(Window.partitionBy("user_ident"))
+    counted = (
+        active.withColumn("cohort_day", first)
+        .groupBy("cohort_day", F.date_diff("day", "cohort_day").alias("days_later"))
+        .agg(F.count(F.lit(1)).alias("users"))
+    )
+    # Everyone is active on day 0, so the cohort's largest count is its size.
+    size = F.max("users").over(Window.partitionBy("cohort_day"))
+    return counted.withColumn("cohort_size", size).select(
+        "cohort_day", "days_later", "cohort_size", "users", (F.col("users") / F.col("cohort_size")).alias("share")
+    )
+
+
 # Reference SQL (DuckDB over views named after the tables).
 
 CLICK_ENGAGEMENT_SQL = """
@@ -267,3 +292,14 @@ WITH once AS (
 SELECT user_ident, MIN(t) AS session_start, MAX(t) AS session_end, COUNT(*) AS clicks
 FROM numbered GROUP BY user_ident, s
 """
+
+READER_RETENTION_SQL = """
+WITH d AS (
+  SELECT DISTINCT user_ident, TRY_CAST(substr(date_time, 1, 10) AS DATE) AS day
+  FROM brochure_clicks WHERE user_ident IS NOT NULL AND TRY_CAST(substr(date_time, 1, 10) AS DATE) IS NOT NULL
+), f AS (SELECT user_ident, MIN(day) AS cohort_day FROM d GROUP BY user_ident),
+s AS (SELECT cohort_day, COUNT(*) AS cohort_size FROM f GROUP BY cohort_day)
+SELECT cohort_day, CAST(day - cohort_day AS INTEGER) AS days_later, cohort_size, COUNT(*) AS users,
+       COUNT(*) / cohort_size AS share
+FROM d JOIN f USING (user_ident) JOIN s USING (cohort_day) GROUP BY cohort_day, day, cohort_size
+"""

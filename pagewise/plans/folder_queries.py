@@ -258,6 +258,12 @@ def user_sessions(spark: SparkSession, folder: str, gap_minutes: float = 30.0) -
     return op(load_inputs(spark, folder).clicks, gap_minutes)
 
 
+def reader_retention(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.operators.clicks import reader_retention as op
+
+    return op(load_inputs(spark, folder).clicks)
+
+
 # --- per brochure -------------------------------------------------------------
 
 def brochure_engagement(spark: SparkSession, folder: str) -> DataFrame:
@@ -341,6 +347,72 @@ def clicks_beyond_max_distance(spark: SparkSession, folder: str) -> DataFrame:
     return op(load_inputs(spark, folder).clicks, _catalogue(spark, folder))
 
 
+def publisher_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores the statements with a folder for each publisher and returns them.  A rerun adds a
+    complete new version, which replaces the last as a whole."""
+    from pagewise.operators.publishers import publisher_statement as op
+    from pagewise.plans.upserts import write_next
+    from pagewise.session import scratch_folder
+
+    inp = load_inputs(spark, folder)
+    statement = op(inp.clicks, inp.page_turns, _catalogue(spark, folder))
+    return write_next(spark, scratch_folder(spark, "publisher-statement"), statement, ("publisher_id",))
+
+
+# --- the app viewer -------------------------------------------------------------
+
+def _viewings(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    from pagewise.sources.tables import read_table
+
+    return read_table(spark, folder, "viewings"), read_table(spark, folder, "viewing_events")
+
+
+def reading_depth_by_brochure(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.operators.viewings import reading_depth_by_brochure as op
+
+    return op(*_viewings(spark, folder), _catalogue(spark, folder))
+
+
+def page_attention_by_brochure(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.operators.viewings import page_attention_by_brochure as op
+
+    return op(*_viewings(spark, folder))
+
+
+def exit_propensity_by_behaviour(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.operators.viewing_models import exit_propensity_by_behaviour as op
+
+    return op(*_viewings(spark, folder))
+
+
+def brochure_recommendations(spark: SparkSession, folder: str, cutoff: str = "2026-03-14 00:00:00") -> DataFrame:
+    from pagewise.operators.viewing_models import brochure_recommendations as op
+
+    return op(_viewings(spark, folder)[0], cutoff)
+
+
+def streaming_unfinished_viewings(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.streaming import viewings as V
+    from pagewise.streaming.feed import read_report
+
+    out, ckpt = _stream_folders(spark, "unfinished-viewings-stream")
+    events = V.read_event_stream(spark, folder, "viewing_events.parquet")
+    V.start_unfinished_viewings(events, _viewings(spark, folder)[0], out, ckpt).awaitTermination()
+    return read_report(spark, out)
+
+
+def user_data_erasure(
+    spark: SparkSession, folder: str, idents: tuple[str, ...] = ("000000000000000", "KIOSK-0017")
+) -> DataFrame:
+    """Writes the tables without the users `idents` to a scratch folder and returns the count per table."""
+    from pagewise.plans.erasure import TABLES, erase_users
+    from pagewise.session import scratch_folder
+    from pagewise.sources.tables import read_table
+
+    sources = {name: read_table(spark, folder, name) for name in TABLES}
+    return erase_users(spark, sources, idents, scratch_folder(spark, "user-data-erasure"))
+
+
 # --- sketches -------------------------------------------------------------------
 
 def approx_distinct_readers_per_brochure(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,15 +44,16 @@ def read_latest(spark: SparkSession, table: str) -> DataFrame | None:
     return None if v is None else spark.read.parquet(f"{table}/version={v}")
 
 
-def write_next(spark: SparkSession, table: str, df: DataFrame) -> DataFrame:
-    """Write `df` as the next version of `table` and return it read back.
+def write_next(spark: SparkSession, table: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write `df` as the next version of `table`, with a folder for each value of
+    `partition_by`, and return it read back.
 
     The number follows the highest that any write began, so what a stopped write
     left behind is neither read nor in the way.
     """
     target = f"{table}/version={max(_versions(spark, table), default=-1) + 1}"
-    df.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(target)
+    return spark.read.schema(df.schema).parquet(target).select(*df.columns)
 
 
 def split_clicks_at(clicks: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:

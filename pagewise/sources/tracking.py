@@ -166,18 +166,19 @@ def route_lines(lines: DataFrame) -> DataFrame:
 
 
 def mark_duplicates(routed: DataFrame) -> DataFrame:
-    """Mark as duplicate every routed line whose stripped text equals that of
-    a line with a smaller line_id.
+    """Mark as duplicate every routed line whose stripped text equals that of a line
+    received earlier (or at the same time, with a smaller line_id).
 
-    Equal stripped text means equal route, so the first line_id per text is
-    taken over all lines: that side of the plan needs only the stripped text
+    Equal stripped text means equal route, so the first line per text is taken
+    over all lines: that side of the plan needs only the stripped text
     (column pruning drops the parsing from it).  It is an aggregate,
     partially combined before its shuffle, joined back on the text, so a text
     repeated many times never lands in one window partition.
     """
-    firsts = routed.groupBy(F.col("stripped").alias("__text")).agg(F.min("line_id").alias("__first"))
+    first = F.min_by("line_id", F.struct("received_at", "line_id"))
+    firsts = routed.groupBy(F.col("stripped").alias("__text")).agg(first.alias("__first"))
     joined = routed.join(firsts, F.col("stripped") == F.col("__text"), "left")
-    dup = (F.col("route") != QUARANTINE) & (F.col("line_id") > F.col("__first"))
+    dup = (F.col("route") != QUARANTINE) & (F.col("line_id") != F.col("__first"))
     return joined.withColumn(
         "route", F.when(F.coalesce(dup, F.lit(False)), F.lit(DUPLICATE)).otherwise(F.col("route"))
     ).drop("__text", "__first")

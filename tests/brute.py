@@ -53,9 +53,9 @@ def conform(text: str):
 
 
 def routes(rows):
-    """rows: dicts with line_id and line; returns {line_id: (route, reason)}."""
+    """rows: dicts with line_id, received_at and line; returns {line_id: (route, reason)}."""
     out, seen = {}, set()
-    for r in sorted(rows, key=lambda r: r["line_id"]):
+    for r in sorted(rows, key=lambda r: (r["received_at"], r["line_id"])):
         obj = parse(r["line"])
         if obj is None:
             out[r["line_id"]] = ("quarantine", "malformed")

@@ -12,7 +12,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("brochure_clicks", "page_turns", "page_enters", "page_exits", "brochures", "tracking_lines")
+TABLES = ("brochure_clicks", "page_turns", "page_enters", "page_exits", "brochures", "tracking_lines", "viewings",
+          "viewing_events")
 
 
 @pytest.fixture(scope="session")

@@ -8,8 +8,9 @@ import os
 
 import pytest
 
-from pagewise.operators import brochures, catalogue, clicks, events, quality, summaries
+from pagewise.operators import brochures, catalogue, clicks, events, publishers, quality, summaries, viewings
 from pagewise.plans import folder_queries as q
+from pagewise.streaming import viewings as unfinished
 from tests.conftest import duck_for
 
 CASES = {
@@ -65,6 +66,11 @@ CASES = {
     "join_views_enters": (q.join_views_enters, summaries.JOIN_VIEWS_ENTERS_SQL),
     "unknown_log_ignored": (q.unknown_log_ignored, summaries.USER_ENGAGEMENT_SQL),
     "user_summary_upsert": (q.user_summary_upsert, summaries.USER_SUMMARY_UPSERT_SQL),
+    "publisher_statement": (q.publisher_statement, publishers.PUBLISHER_STATEMENT_SQL),
+    "reader_retention": (q.reader_retention, clicks.READER_RETENTION_SQL),
+    "reading_depth_by_brochure": (q.reading_depth_by_brochure, viewings.READING_DEPTH_BY_BROCHURE_SQL),
+    "page_attention_by_brochure": (q.page_attention_by_brochure, viewings.PAGE_ATTENTION_BY_BROCHURE_SQL),
+    "streaming_unfinished_viewings": (q.streaming_unfinished_viewings, unfinished.UNFINISHED_VIEWINGS_SQL),
 }
 
 

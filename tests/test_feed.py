@@ -47,7 +47,7 @@ def made_up_lines(spark):
     ]
     now = dt.datetime(2026, 3, 3)
     rows = [(i + 1, now, "made-up", t) for i, t in enumerate(texts)]
-    return spark.createDataFrame(rows, FEED), [{"line_id": r[0], "line": r[3]} for r in rows]
+    return spark.createDataFrame(rows, FEED), [{"line_id": r[0], "received_at": r[1], "line": r[3]} for r in rows]
 
 
 def test_conform_matches_python(feed):
