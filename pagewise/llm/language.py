@@ -108,12 +108,12 @@ class LanguageModel:
 def training_sample(docs: DataFrame, per_language: int) -> DataFrame:
     """At most `per_language` texts of each language, by the smallest hashes.
 
-    A first cut by hash leaves about twice as many texts as are wanted, so the
-    ranking never holds all texts of a common language.
+    A first cut by hash leaves about twice as many distinct texts as are wanted, so the
+    ranking never holds all texts of a common language.  Copies count once.
     """
     labelled = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0))
     labelled = labelled.select("lang", "text", F.xxhash64("text", "lang").alias("order"))
-    counts = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    counts = labelled.groupBy("lang").agg(F.approx_count_distinct("order").alias("n"))
     chance = (F.col("order").cast("double") / 2.0**64 + 0.5) * F.col("n")
     ranked = Window.partitionBy("lang").orderBy("order", "text")
     return (labelled.join(F.broadcast(counts), "lang").where(chance <= 2 * per_language + 20)

@@ -168,6 +168,13 @@ def test_languages(spark, data_root, docs, none):
     assert {r.lang_pred for r in language.predict(docs, unlearned).collect()} == {"und"}
 
 
+def test_copies_do_not_crowd_out_training_texts(spark):
+    copies = spark.range(20_000).select(F.lit("the same text").alias("text"), F.lit("en").alias("lang"))
+    others = spark.range(400).select(F.concat(F.lit("text "), F.col("id")).alias("text"), F.lit("en").alias("lang"))
+    sample = language.training_sample(copies.unionByName(others), 300)
+    assert sample.count() == sample.distinct().count() == 300
+
+
 def fingerprint(text: str | None) -> int:
     words = SPACED.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i : i + 4]) for i in range(max(len(words) - 3, 1))] if words else []
