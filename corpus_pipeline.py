@@ -28,8 +28,15 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without a letter and those whose language can only be guessed."""
-    judged = language.predict(docs, language.fit(docs.select("text", "lang")))
+    """Drops documents without a letter and those whose language can only be guessed.
+
+    If no document with text has a `lang`, no language can be learned, and only texts that are null or
+    have no letter are dropped.
+    """
+    model = language.fit(docs.select("text", "lang"))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = language.predict(docs, model)
     return without(docs, judged.where((F.col("lang_pred") == language.UNDETERMINED) | (F.col("score") < LEAST_SCORE)))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -55,6 +56,13 @@ def test_each_stage_removes_what_it_should(spark, folder):
     assert {r.doc_id for r in packed} == set(left)
 
 
+def test_documents_without_languages_stay_if_they_have_letters(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_language(spark, unlabelled, folder)
+    assert {r.doc_id for r in docs.collect()} - {r.doc_id for r in kept.collect()} == {50, 51, 52}
+
+
 def test_no_documents(spark, folder):
     none = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
