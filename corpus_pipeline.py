@@ -3,8 +3,9 @@
 Each stage takes (spark, docs, folder) and returns a table; `run` writes it and hands
 it to the next.  All but the last return the columns of the documents they were given.
 
-Documents are rejected by doc_id: rows that share one go together, and rows without one
-stay.  Extra columns are carried along, whatever their names.
+Languages and benchmark copies reject documents by doc_id: rows that share one go together,
+and rows without one stay.  Of near duplicates one row stays, whatever their ids.  Extra
+columns are carried along, whatever their names.
 """
 
 from __future__ import annotations
@@ -41,8 +42,15 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
-    return without(docs, simhash.near_duplicates(docs).where("doc_id <> component_id"))
+    """Keeps one row of each group of near duplicates: one with the smallest id, or any if none has an id.
+
+    Ids can repeat or be missing, so rows are numbered and written first, which fixes their numbers.
+    """
+    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered")
+    place = F.struct(F.col("doc.doc_id").isNull().alias("nameless"), F.col("doc.doc_id").alias("doc_id"), "row")
+    found = simhash.near_duplicates(rows.select(place.alias("place"), "doc.text"), id_column="place")
+    rejected = stored(found.where("doc_id.row <> component_id.row").select("doc_id.row"), "rejected")
+    return rows.join(rejected, "row", "left_anti").select("doc.*")
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

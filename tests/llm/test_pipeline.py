@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,6 +64,15 @@ def test_documents_without_languages_stay_if_they_have_letters(spark, folder):
     assert {r.doc_id for r in docs.collect()} - {r.doc_id for r in kept.collect()} == {50, 51, 52}
 
 
+def test_one_row_of_near_duplicates_stays_whatever_their_ids(spark, folder):
+    one, two, three = (prose(ENGLISH, 150, seed) for seed in (1, 2, 3))
+    # Made up: id 1 repeats with equal and with different texts, and some rows have no id.
+    rows = [(1, one), (1, one), (1, two), (2, one), (None, two), (None, three), (None, three)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, folder).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, one), (1, two), (None, three)])
+
+
 def test_no_documents(spark, folder):
     none = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
