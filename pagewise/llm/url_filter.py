@@ -4,8 +4,8 @@ A curated rule names a host and the start of a path.  It covers its host and all
 subdomains; the longest rule that fits decides.  URLs that no curated rule fits are
 judged by mined rules: FP-growth finds combinations of URL tokens (host parts, path
 words, query keys) that are frequent among labelled URLs, and those whose URLs are
-mostly bad become rules.  A mined rule is filed under its first token; a URL meets
-only the rules filed under its own tokens.
+mostly bad become rules.  A mined rule is filed under the token that it shares with the
+fewest rules; a URL meets only the rules filed under its own tokens.
 
 A null URL, or one without "://", has an empty host and path, fits no curated rule
 and has no tokens, so it is allowed.
@@ -20,6 +20,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagewise.llm.storage import stored
+
 #: The item that marks a bad URL among the tokens.
 BAD = "label=bad"
 
@@ -58,21 +60,29 @@ def curated_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str
     return name, verdict
 
 
-def mine_rules(labelled: DataFrame, min_support: float = 0.002, min_urls: int = 20,
-               min_confidence: float = 0.6) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_urls: int = 20, min_confidence: float = 0.6) -> DataFrame:
     """Token combinations of bad URLs: antecedent, confidence and support.
 
-    `labelled` has url and bad (boolean).  A combination needs bad URLs that make up
-    `min_support` of all labelled ones and number `min_urls` or more, so chance makes no
-    rules on small tables.  `min_confidence` of the URLs that have it must be bad.
+    `labelled` has url and bad (boolean).  A combination needs `min_urls` bad URLs, however
+    many are labelled, so chance makes no rules on small tables and a bad host is found in
+    large ones.  `min_confidence` of the URLs that have it must be bad.
+
+    A token that fewer bad URLs have can be in no rule, so it is dropped before the mining.
     """
-    tokens = url_tokens(F.col("url"))
-    baskets = labelled.where(F.col("bad").isNotNull()).select(
-        F.when(F.col("bad"), F.array_append(tokens, F.lit(BAD))).otherwise(tokens).alias("items"))
-    support = min(max(min_support, min_urls / max(baskets.count(), 1)), 1.0)
+    urls = stored(labelled.where(F.col("bad").isNotNull()).select(
+        F.monotonically_increasing_id().alias("row"), "bad", url_tokens(F.col("url")).alias("tokens")), "labelled-urls")
+    exploded = urls.select("row", F.explode("tokens").alias("token"))
+    useful = (urls.where("bad").select(F.explode("tokens").alias("token")).groupBy("token")
+              .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_urls).select("token"))
+    left = exploded.join(useful, "token").groupBy("row").agg(F.collect_list("token").alias("left"))
+    items = F.coalesce("left", F.array().cast("array<string>"))
+    baskets = stored(urls.select("row", "bad").join(left, "row", "left").select(
+        F.when(F.col("bad"), F.array_append(items, F.lit(BAD))).otherwise(items).alias("items")), "url-baskets")
+    # Half a URL less, as the share is multiplied by their number again and rounded up.
+    support = min((min_urls - 0.5) / max(baskets.count(), 1), 1.0)
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
-    return (model.associationRules.where(F.col("consequent") == F.array(F.lit(BAD)))
-            .select(F.array_sort("antecedent").alias("antecedent"), "confidence", "support"))
+    return stored(model.associationRules.where(F.col("consequent") == F.array(F.lit(BAD)))
+                  .select(F.array_sort("antecedent").alias("antecedent"), "confidence", "support"), "url-rules")
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], mined: DataFrame,
@@ -85,7 +95,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], mined: D
     ruled = parts.select("*", rule.alias("rule"), says.alias("says"))
 
     # Distinct open URLs meet the index, so a URL that many pages share is matched once.
-    index = mined.select(F.col("antecedent")[0].alias("token"), "antecedent")
+    entries = mined.select("antecedent", F.explode("antecedent").alias("token"))
+    shared = entries.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+    index = entries.join(shared, "token").groupBy("antecedent").agg(F.min_by("token", F.struct("n", "token")).alias("token"))
     open_urls = ruled.where("says IS NULL AND url IS NOT NULL").select("url").distinct()
     tokens = open_urls.select("url", url_tokens(F.col("url")).alias("tokens"))
     blocked = (tokens.select("url", "tokens", F.explode("tokens").alias("token")).join(index, "token")

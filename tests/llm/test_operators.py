@@ -248,7 +248,7 @@ def test_urls(spark):
     # Made-up URLs; "casino" hosts under "win" are labelled bad.
     labelled = [(f"http://casino{i % 3}.example.org/win/{i}", True) for i in range(30)]
     labelled += [(f"http://news{i % 5}.example.org/day/{i}", False) for i in range(70)]
-    mined = url_filter.mine_rules(spark.createDataFrame(labelled, "url string, bad boolean"), 0.05, 20, 0.9)
+    mined = url_filter.mine_rules(spark.createDataFrame(labelled, "url string, bad boolean"), 20, 0.9)
     rules = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow")]
     cases = {
         "HTTP://A.Example.COM/en/1?q": ("a.example.com", "/en/1", "example.com/en/", "block"),
@@ -266,6 +266,15 @@ def test_urls(spark):
     assert url_filter.judge_urls(pages.limit(0), rules, mined).count() == 0
 
 
+def test_a_bad_host_is_found_among_many_urls(spark):
+    # Made-up URLs: one host has 20 and all are bad, another has 19.
+    bad = [(f"http://{host}.org/{i}", True) for host, n in (("twenty", 20), ("fewer", 19)) for i in range(n)]
+    good = spark.range(30_000).select(F.format_string("http://news%s.org/%s", F.col("id") % 50, "id"), F.lit(False))
+    mined = url_filter.mine_rules(spark.createDataFrame(bad, "url string, bad boolean").union(good))
+    pages = spark.createDataFrame([(1, "http://twenty.org/x"), (2, "http://fewer.org/x"), (3, "http://news1.org/x")], "page_id long, url string")
+    assert {r.page_id: r.verdict for r in url_filter.judge_urls(pages, [], mined).collect()} == {1: "block", 2: "allow", 3: "allow"}
+
+
 def test_revisions(docs, rows, none):
     def paragraphs(text):
         return {p for p in re.split(r"\n+|(?<=[.!?]) +", text) if p}
