@@ -100,4 +100,5 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of every document, and its likeness to an edited version and to the next document."""
-    return revisions.compare_revisions(read_table(spark, folder, "documents"))
+    return revisions.compare_revisions(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next")

@@ -82,9 +82,10 @@ def with_next(docs: DataFrame) -> DataFrame:
 
 
 def differences(pairs: DataFrame, growth: int) -> DataFrame:
-    """Per row of `pairs` (row, pair, one, two): the number of differing digests, or null if cells remain.
+    """Per row of `pairs` (row, pair, one, two): the digests that only one side has, and their number.
 
-    `one` and `two` are arrays of digests; `growth` widens the sketch.
+    `one` and `two` are arrays of digests; `growth` widens the sketch.  Returns only_one, only_two and
+    differing, which is null if cells remain.
     """
     size = F.size("one") + F.size("two")
     zone = (F.greatest(size, F.lit(12)) * growth * 0.7).cast("int")
@@ -102,7 +103,7 @@ def differences(pairs: DataFrame, growth: int) -> DataFrame:
         """Cells with what was put into them; recovered digests are rows of their own."""
         return (rows.groupBy("row", "pair", "zone", "cell", "found")
                 .agg(F.sum("n").alias("n"), F.bit_xor("digest").alias("digest"), F.bit_xor("check").alias("check"))
-                .where("found OR n <> 0 OR digest <> 0 OR check <> 0"))
+                .where("n <> 0 OR digest <> 0 OR check <> 0"))
 
     rows = (pairs.repartition("row").select("row", "pair", zone.alias("zone"), F.explode(signed).alias("s"))
             .select("row", "pair", "zone", F.inline(F.array(*entries(F.col("s.sign"), F.col("s.digest"), range(ZONES))))))
@@ -111,16 +112,18 @@ def differences(pairs: DataFrame, growth: int) -> DataFrame:
         here = turn % ZONES
         single = (~F.col("found") & (F.pmod("cell", F.lit(ZONES)) == here) & (F.abs("n") == 1)
                   & (F.col("check") == checksum(F.col("digest"))))
-        # The digest leaves its other two cells and is kept as found, counted under one cell per turn.
+        # The digest leaves its other two cells and is kept as found, with its sign, under a cell of its own name.
         taken = F.array(*entries(-F.col("n"), F.col("digest"), [z for z in range(ZONES) if z != here]),
-                        F.struct(F.lit(-1 - turn).cast("long").alias("cell"), F.lit(1).cast("long").alias("n"),
+                        F.struct(F.col("digest").alias("cell"), F.col("n").alias("n"),
                                  F.lit(0).cast("long").alias("digest"), F.lit(0).cast("long").alias("check"),
                                  F.lit(True).alias("found")))
         as_is = F.array(F.struct("cell", "n", "digest", "check", "found"))
         rows = grouped(rows.select("row", "pair", "zone", F.inline(F.when(single, taken).otherwise(as_is))))
     left = F.count_if(~F.col("found"))
     return rows.groupBy("row", "pair").agg(
-        F.when(left == 0, F.sum(F.when(F.col("found"), F.col("n")))).alias("differing"))
+        F.collect_list(F.when(F.col("found") & (F.col("n") > 0), F.col("cell"))).alias("only_one"),
+        F.collect_list(F.when(F.col("found") & (F.col("n") < 0), F.col("cell"))).alias("only_two"),
+        F.when(left == 0, F.sum(F.when(F.col("found"), F.abs("n")))).alias("differing"))
 
 
 def compare_revisions(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -128,7 +131,9 @@ def compare_revisions(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
     The edited version has the last half of the characters replaced by the first as
     many of the next document.  Returns doc_id, n_chars, edited_text_sha256,
-    fingerprint, edited_fingerprint, near_edited and near_next.  Ids must be whole
+    fingerprint, edited_fingerprint, near_edited and near_next, then the digests of the
+    paragraphs that only one version has: removed_edited and removed_next are only in the
+    document, added_edited and added_next only in the other version.  Ids must be whole
     numbers; rows without one are left out.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
@@ -155,7 +160,10 @@ def compare_revisions(docs: DataFrame, id_column: str = "doc_id", text_column: s
         left, growth = pairs.join(failed, ["row", "pair"], "left_semi"), growth * 2
 
     found = solved.groupBy("row").agg(*[
-        F.sum(F.when(F.col("pair") == pair, F.col("differing"))).alias(f"differing_{pair}") for pair in ("edited", "next")])
+        F.max(F.when(F.col("pair") == pair, F.col(column))).alias(f"{name}_{pair}")
+        for column, name in (("differing", "differing"), ("only_one", "removed"), ("only_two", "added"))
+        for pair in ("edited", "next")])
+    none = F.array().cast("array<long>")
 
     def likeness(other: str, differing: str) -> Column:
         both = F.size("own") + F.size(other)
@@ -165,4 +173,5 @@ def compare_revisions(docs: DataFrame, id_column: str = "doc_id", text_column: s
     return versions.join(found, "row", "left").select(
         "doc_id", "n_chars", "edited_sha256", fingerprint(F.col("own")).alias("fingerprint"),
         fingerprint(F.col("changed")).alias("edited_fingerprint"),
-        likeness("changed", "differing_edited").alias("near_edited"), likeness("next", "differing_next").alias("near_next"))
+        likeness("changed", "differing_edited").alias("near_edited"), likeness("next", "differing_next").alias("near_next"),
+        *[F.coalesce(name, none).alias(name) for name in ("removed_edited", "added_edited", "removed_next", "added_next")])

@@ -293,3 +293,13 @@ def test_revisions(docs, rows, none):
         assert r.near_edited == pytest.approx(likeness(paragraphs(text), paragraphs(edited)))
         assert r.near_next == pytest.approx(likeness(paragraphs(text), paragraphs(following)))
     assert revisions.compare_revisions(none).count() == 0
+
+
+def test_revisions_name_the_paragraphs_that_differ(spark):
+    def digests(*paragraphs):
+        return sorted(xxhash.xxh64_intdigest(p, seed=42) - (1 << 64) * (xxhash.xxh64_intdigest(p, seed=42) >> 63) for p in paragraphs)
+
+    texts = [(1, "one\ntwo\nthree"), (2, "two\nfour"), (3, "two\nfour")]
+    got = {r.doc_id: r for r in revisions.compare_revisions(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert (sorted(got[1].removed_next), sorted(got[1].added_next)) == (digests("one", "three"), digests("four"))
+    assert (got[2].removed_next, got[2].added_next) == ([], [])
