@@ -275,6 +275,38 @@ def test_a_bad_host_is_found_among_many_urls(spark):
     assert {r.page_id: r.verdict for r in url_filter.judge_urls(pages, [], mined).collect()} == {1: "block", 2: "allow", 3: "allow"}
 
 
+def plain_rules(labelled, wanted: int, confidence: float) -> list[set[str]]:
+    """Single tokens first, then every combination that the bad URLs left share, without those that hold others."""
+    def share(rule):
+        own = [bad for tokens, bad in labelled if rule <= tokens]
+        return sum(own) / len(own) if sum(own) >= wanted else 0
+
+    single = [{t} for t in set().union(*(tokens for tokens, _ in labelled)) if share({t}) >= confidence]
+    left = {frozenset(tokens) for tokens, bad in labelled if bad and not any(r <= tokens for r in single)}
+    shared = set(left)
+    for one in left:
+        shared |= {one & other for other in shared}
+    return single + [set(r) for r in shared if r and share(r) >= confidence]
+
+
+def test_url_templates_give_few_rules(spark):
+    """Made-up spam: templates of 40 words, of which one has words that good URLs have too."""
+    own, common = [f"own{i}" for i in range(40)], [f"common{i}" for i in range(40)]
+    urls = [(f"http://a{i}.net/{'-'.join(own)}/{i}", True) for i in range(20)]
+    urls += [(f"http://b{i}.net/{'-'.join(common)}/{i}", True) for i in range(25)]
+    urls += [(f"http://c{i}.net/{'-'.join(common[i % 40 :][:9])}/{i}", False) for i in range(400)]
+    mined = url_filter.mine_rules(spark.createDataFrame(urls, "url string, bad boolean"), 20, 0.9).collect()
+    assert len(mined) <= 42
+    labelled = [(set(r.tokens), r.bad) for r in spark.createDataFrame(urls, "url string, bad boolean").select(
+        url_filter.url_tokens(F.col("url")).alias("tokens"), "bad").collect()]
+    plain = plain_rules(labelled, 20, 0.9)
+    asked = urls + [("http://new.net/own3", None), ("http://new.net/" + "-".join(common), None), ("http://new.net/common3", None)]
+    pages = spark.createDataFrame([(i, url) for i, (url, _) in enumerate(asked)], "page_id long, url string")
+    tokens = {r.page_id: set(r.tokens) for r in pages.select("page_id", url_filter.url_tokens(F.col("url")).alias("tokens")).collect()}
+    for r in url_filter.judge_urls(pages, [], spark.createDataFrame(mined)).collect():
+        assert r.verdict == ("block" if any(rule <= tokens[r.page_id] for rule in plain) else "allow")
+
+
 def test_revisions(docs, rows, none):
     def paragraphs(text):
         return {p for p in re.split(r"\n+|(?<=[.!?]) +", text) if p}
