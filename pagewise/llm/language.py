@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagewise.llm.words import mix, text_runs
+from pagewise.llm.words import IS_SPACE, mix, text_stretches
 
 LONGEST = 3
 GRAMS = 1 << 14
@@ -49,9 +49,10 @@ def _letters() -> np.ndarray:
 
 
 def gram_presence(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
-    """(first row, texts x GRAMS matrix of 0 and 1) for runs of texts."""
-    letters = _letters()
-    for first, data, bounds in text_runs(texts, RUN_BYTES):
+    """(first row, texts x GRAMS matrix of 0 and 1) for runs of texts; a long text has those of all its parts."""
+    letters, parts = _letters(), None
+    for stretch in text_stretches(texts, LONGEST, IS_SPACE, RUN_BYTES):
+        first, data, bounds = stretch.row, stretch.data, stretch.bounds
         character = (data & 0xC0) != 0x80
         codes = letters[np.frombuffer(data.tobytes().decode().encode("utf-32-le"), dtype=np.uint32)]
         at = np.append(0, np.cumsum(character))[bounds]
@@ -77,7 +78,12 @@ def gram_presence(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
             chosen = places if len(bounds) - 1 <= BATCH_TEXTS else places[
                 (places >= begin * GRAMS) & (places < (begin + count) * GRAMS)]
             present[chosen - begin * GRAMS] = 1
-            yield first + begin, present.reshape(count, GRAMS)
+            if stretch.goes_on:
+                np.maximum(present, parts, out=present)
+            if stretch.last:
+                yield first + begin, present.reshape(count, GRAMS)
+            else:
+                parts = present
 
 
 def has_letter(present: np.ndarray, texts: pa.Array, first: int) -> np.ndarray:

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pagewise.llm.numbering import number_within
 from pagewise.llm.segment_ids import SegmentTokenizer
 from pagewise.llm.storage import stored
-from pagewise.llm.words import text_runs
+from pagewise.llm.words import IS_SPACE, text_stretches
 
 #: Long runs let more words share a look-up.
 RUN_BYTES = 2 << 20
@@ -48,12 +48,17 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     schema = f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = SegmentTokenizer(tokenizer_path)
+        tokenizer, parts = SegmentTokenizer(tokenizer_path), []
         for batch in batches:
-            for first, data, bounds in text_runs(batch.column(1), RUN_BYTES):
+            for stretch in text_stretches(batch.column(1), 0, IS_SPACE, RUN_BYTES):
+                if not stretch.last:
+                    parts += tokenizer.encode_run(stretch.data, stretch.bounds)
+                    continue
+                first = stretch.row
                 row, piece, start, length, crc = [], [], [], [], []
-                for i, ids in enumerate(tokenizer.encode_run(data, bounds)):
-                    ids = np.append(ids, np.uint32(end_id))
+                for i, ids in enumerate(tokenizer.encode_run(stretch.data, stretch.bounds)):
+                    ids = np.concatenate([*parts, ids, np.array([end_id], dtype=np.uint32)])
+                    parts = []
                     for k, at in enumerate(range(0, len(ids), capacity)):
                         part = ids[at : at + capacity]
                         row.append(first + i)

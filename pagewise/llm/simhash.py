@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagewise.llm.storage import stored
-from pagewise.llm.words import IS_SPACE, LOWER_ASCII, text_runs, word_spans
+from pagewise.llm.words import IS_SPACE, LOWER_ASCII, text_stretches, word_spans
 from pagewise.operators.components import connected_components
 
 #: First bit and width of each segment of a fingerprint.
@@ -47,8 +47,9 @@ def simhashes(texts: pa.Array, shingle: int) -> np.ndarray:
     """The fingerprint of each text of an Arrow column, as unsigned 64-bit numbers."""
     hash_of = partial(xxhash.xxh64_intdigest, seed=42)
     result = np.zeros(len(texts), dtype=np.uint64)
-    for first, data, bounds in text_runs(texts):
-        data = LOWER_ASCII[data]
+    ones, total = np.zeros(64, dtype=np.int64), 0
+    for stretch in text_stretches(texts, shingle - 1, IS_SPACE):
+        first, bounds, data = stretch.row, stretch.bounds, LOWER_ASCII[stretch.data]
         starts, ends, first_word = word_spans(data, bounds, IS_SPACE)
         if not len(starts):
             continue
@@ -67,16 +68,26 @@ def simhashes(texts: pa.Array, shingle: int) -> np.ndarray:
         until = begin + np.repeat(np.minimum(words, shingle), shingles) - 1
         hashes = np.array([hash_of(joined[a:b]) for a, b in zip(starts[begin].tolist(), ends[until].tolist())],
                           dtype=np.uint64)
+        if stretch.partial:  # the parts of a long text are summed
+            ones, total = ones + _bit_counts(hashes), total + len(hashes)
+            if stretch.last:
+                result[first] = _majority(ones, total)
+                ones, total = np.zeros(64, dtype=np.int64), 0
+            continue
         rows = np.flatnonzero(shingles)
         result[first + rows] = [
-            _majority(hashes[a : a + n]) for a, n in zip(at[rows].tolist(), shingles[rows].tolist())]
+            _majority(_bit_counts(hashes[a : a + n]), n) for a, n in zip(at[rows].tolist(), shingles[rows].tolist())]
     return result
 
 
-def _majority(hashes: np.ndarray) -> int:
+def _bit_counts(hashes: np.ndarray) -> np.ndarray:
+    """How many hashes have each bit set."""
     bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    over_half = 2 * bits.sum(axis=0, dtype=np.int64) > len(hashes)
-    return int(np.packbits(over_half, bitorder="little").view(np.uint64)[0])
+    return bits.sum(axis=0, dtype=np.int64)
+
+
+def _majority(ones: np.ndarray, total: int) -> int:
+    return int(np.packbits(2 * ones > total, bitorder="little").view(np.uint64)[0])
 
 
 def fingerprints(docs: DataFrame, shingle: int = 4, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -24,13 +24,14 @@ earlier than the other.  Rows without a doc_id are kept whole.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagewise.llm.words import IS_SPACE, mix, text_runs, window_hashes, word_hashes, word_spans
+from pagewise.llm.words import IS_SPACE, mix, text_stretches, window_hashes, word_hashes, word_spans
 
 SKETCH_BITS = 30
 BLOCK_BITS = 17
@@ -96,8 +97,8 @@ def partition_sketches(docs: DataFrame, length: int, bits: int) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            for _, data, bounds in text_runs(batch.column(0)):
-                held.append(Windows(data, bounds, length).anchors)
+            for part in text_stretches(batch.column(0), length - 1, IS_SPACE):
+                held.append(Windows(part.data, part.bounds, length).anchors)
                 size += len(held[-1])
                 if size > HELD_ANCHORS:
                     yield blocks(held)
@@ -166,6 +167,24 @@ def first_in_row(rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return first
 
 
+@dataclass
+class Before:
+    """What the earlier parts of a long text leave to the next one."""
+
+    n_words: int = 0
+    n_removed: int = 0
+    texts: list[str] = field(default_factory=list)
+    #: Whether each word that the next part begins with is removed.
+    removed: np.ndarray | None = None
+    #: Windows that the document holds first and that are still to come.
+    owned: np.ndarray | None = None
+
+    def add(self, n_words: int, n_removed: int, text: str) -> None:
+        self.n_words += int(n_words)
+        self.n_removed += int(n_removed)
+        self.texts.append(text)
+
+
 def remove_repeats(docs: DataFrame, length: int = 20, id_column: str = "doc_id", text_column: str = "text",
                    carried: Sequence[str] = ()) -> DataFrame:
     """Per document: doc_id, n_words, n_removed and kept_text, then `carried`, a struct of the columns named.
@@ -185,8 +204,8 @@ def remove_repeats(docs: DataFrame, length: int = 20, id_column: str = "doc_id",
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, bounds in text_runs(batch.column(1)):
-                windows = Windows(data, bounds, length)
+            for part in text_stretches(batch.column(1), length - 1, IS_SPACE):
+                first, windows = part.row, Windows(part.data, part.bounds, length)
                 chosen = maybe_repeated(windows, twice.value, bits)
                 one = windows.hashes(chosen, seed=3)
                 new = first_in_row(windows.row[chosen], one)
@@ -200,9 +219,10 @@ def remove_repeats(docs: DataFrame, length: int = 20, id_column: str = "doc_id",
     owned = owners.groupBy("doc_id").agg(F.collect_list("one").alias("owned"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = None
         for batch in batches:
-            texts = batch.column(1)
-            for first, data, bounds in text_runs(texts):
+            for part in text_stretches(batch.column(1), length - 1, IS_SPACE):
+                first, data, bounds = part.row, part.data, part.bounds
                 windows = Windows(data, bounds, length)
                 chosen = maybe_repeated(windows, twice.value, bits)
                 rows = windows.row[chosen]
@@ -211,6 +231,8 @@ def remove_repeats(docs: DataFrame, length: int = 20, id_column: str = "doc_id",
                 lists = batch.column("owned").slice(first, len(bounds) - 1)
                 mine = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
                 per_row = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+                if part.goes_on:
+                    mine, per_row = before.owned, np.array([len(before.owned)])
                 mine_rows = np.repeat(np.arange(len(per_row), dtype=np.uint64), per_row)
                 tag = np.uint64(0x9E3779B97F4A7C15)
                 kept &= np.isin(mix(hashes ^ (rows.astype(np.uint64) * tag)), mix(mine ^ (mine_rows * tag)))
@@ -220,11 +242,27 @@ def remove_repeats(docs: DataFrame, length: int = 20, id_column: str = "doc_id",
                 np.add.at(change, repeats, 1)
                 np.add.at(change, repeats + length, -1)
                 removed = np.cumsum(change[:-1]) > 0
+                if part.goes_on:
+                    removed[: length - 1] |= before.removed
+                if not part.last:
+                    # The last words are judged with the next part, which begins with them.
+                    ready = len(removed) - (length - 1)
+                    end = int(windows.word_starts[ready]) if length > 1 else len(data)
+                    text = _without(data[:end], np.array([0, end]), windows.word_starts[:ready], np.array([0, ready]), removed[:ready])
+                    before = before if part.goes_on else Before()
+                    before.add(ready, int(removed[:ready].sum()), text[0].as_py())
+                    before.removed, before.owned = removed[ready:], mine[~np.isin(mine, hashes[kept])]
+                    continue
                 total = np.append(0, np.cumsum(removed))[windows.first_word]
+                n_words, n_removed = np.diff(windows.first_word), np.diff(total)
+                text = _without(data, bounds, windows.word_starts, windows.first_word, removed)
+                if part.goes_on:
+                    before.add(n_words[0], n_removed[0], text[0].as_py())
+                    n_words, n_removed, text = [before.n_words], [before.n_removed], pa.array(["".join(before.texts)])
                 passed = [batch.column("carried").slice(first, len(bounds) - 1)] if carried else []
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(bounds) - 1), pa.array(np.diff(windows.first_word)),
-                     pa.array(np.diff(total)), _without(data, bounds, windows, removed), *passed], names)
+                    [batch.column(0).slice(first, len(bounds) - 1), pa.array(n_words, pa.int64()),
+                     pa.array(n_removed, pa.int64()), text, *passed], names)
 
     schema = f"doc_id {id_type}, n_words long, n_removed long, kept_text string"
     if carried:
@@ -233,12 +271,13 @@ def remove_repeats(docs: DataFrame, length: int = 20, id_column: str = "doc_id",
     return rows.join(owned.hint("shuffle_hash"), "doc_id", "left").mapInArrow(cut, schema)
 
 
-def _without(data: np.ndarray, bounds: np.ndarray, windows: Windows, removed: np.ndarray) -> pa.Array:
+def _without(data: np.ndarray, bounds: np.ndarray, word_starts: np.ndarray, first_word: np.ndarray,
+             removed: np.ndarray) -> pa.Array:
     """The texts without the removed words and the white space behind each."""
-    row_end = np.repeat(bounds[1:], np.diff(windows.first_word))
-    until = np.minimum(np.append(windows.word_starts[1:], len(data)), row_end)
+    row_end = np.repeat(bounds[1:], np.diff(first_word))
+    until = np.minimum(np.append(word_starts[1:], len(data)), row_end)
     change = np.zeros(len(data) + 1, dtype=np.int32)
-    np.add.at(change, windows.word_starts[removed], 1)
+    np.add.at(change, word_starts[removed], 1)
     np.add.at(change, until[removed], -1)
     keep = np.cumsum(change[:-1]) == 0
     offsets = np.append(0, np.cumsum(keep))[bounds].astype(np.int32)

@@ -3,12 +3,13 @@
 Texts arrive in Spark tasks as Arrow string columns.  These helpers work on the
 bytes of a run of texts with numpy, so the cost is a few vector operations per
 byte instead of a Python object per word.  Runs are cut at `RUN_BYTES`, which
-bounds the memory of a task whatever the batch size.
+bounds the memory of a task whatever the batch size and the length of a text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -33,11 +34,12 @@ LOWER_ASCII = np.arange(256, dtype=np.uint8)
 LOWER_ASCII[0x41:0x5B] += 0x20
 
 
-def text_runs(column: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first row, bytes, row bounds) for runs of rows of about `run_bytes`.
+def text_runs(column: pa.Array, run_bytes: int | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first row, bytes, row bounds) for runs of rows of about `run_bytes`, or `RUN_BYTES`.
 
     A null text counts as empty.  A text longer than a run is a run of its own.
     """
+    run_bytes = run_bytes or RUN_BYTES
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = column.cast(pa.large_string()).fill_null("")
@@ -54,6 +56,43 @@ def text_runs(column: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[tuple[in
         row = end
 
 
+@dataclass
+class Stretch:
+    """A run of whole texts, or a part of a single long one."""
+
+    #: The first text's row in the column.
+    row: int
+    data: np.ndarray
+    bounds: np.ndarray
+    #: Whether this part continues a text, and whether it ends it.
+    goes_on: bool = False
+    last: bool = True
+
+    @property
+    def partial(self) -> bool:
+        return self.goes_on or not self.last
+
+
+def text_stretches(column: pa.Array, overlap: int, separators: np.ndarray, run_bytes: int | None = None) -> Iterator[Stretch]:
+    """Runs of texts as in `text_runs`, but with long texts cut into parts of about that size.
+
+    Parts end between words, and each begins with the last `overlap` words of the one before.
+    So every run of overlap + 1 words lies whole in exactly one part.
+    """
+    run_bytes = run_bytes or RUN_BYTES
+    for row, data, bounds in text_runs(column, run_bytes):
+        begin, size = 0, run_bytes
+        while begin + size < len(data) and len(bounds) == 2:
+            gap = separators[data[begin : begin + size]]
+            starts = np.flatnonzero(~gap & np.append(True, gap[:-1]))
+            if len(starts) < 2 * overlap + 2:
+                size *= 2  # very long words
+                continue
+            yield Stretch(row, data[begin : begin + starts[-1]], np.array([0, starts[-1]]), begin > 0, False)
+            begin, size = begin + int(starts[-1 - overlap]), run_bytes
+        yield Stretch(row, data[begin:], bounds if not begin else np.array([0, len(data) - begin]), begin > 0)
+
+
 def word_spans(data: np.ndarray, bounds: np.ndarray, separators: np.ndarray):
     """Start and end of every maximal run of non-separator bytes, and each row's first word.
 
