@@ -41,6 +41,8 @@ GOLAY_GENERATOR = 0xC75
 BUCKET = 4096
 #: Buckets up to this size are compared all at once, pair by pair.
 SMALL_BUCKET = 16
+#: Fingerprints that more than one in so many documents has are joined by broadcast; there are fewer of them than this.
+MOST_CROWDED = 1000
 
 
 def simhashes(texts: pa.Array, shingle: int) -> np.ndarray:
@@ -253,11 +255,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, most: int = MOST_DIFFERIN
     itself included.
     """
     own = stored(fingerprints(docs, shingle, id_column, text_column), "fingerprints")
-    classes = stored(own.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprint-classes")
+    classes = stored(own.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n")),
+                     "fingerprint-classes")
     groups = connected_components(links(classes, most)).select(F.col("node").alias("fingerprint"), "component")
     merged = classes.join(groups, "fingerprint")
     names = merged.groupBy("component").agg(F.min("first_id").alias("component_id"))
     renamed = merged.join(names, "component").select("fingerprint", "component_id")
-    named = classes.join(renamed, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_id", "first_id").alias("component_id"))
-    return own.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = stored(classes.join(renamed, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("component_id", "first_id").alias("component_id"), "n"), "fingerprint-groups")
+
+    # Fingerprints that many documents share would bring them all to one task; these few are sent to the documents instead.
+    crowd = max((classes.agg(F.sum("n")).first()[0] or 0) // MOST_CROWDED, 1)
+    crowded, others = (named.where(F.col("n") > crowd).drop("n"), named.where(F.col("n") <= crowd).drop("n"))
+    rows = own.join(F.broadcast(crowded.withColumn("crowded", F.lit(True))), "fingerprint", "left")
+    alone = rows.where("crowded IS NULL").select("doc_id", "fingerprint").join(others, "fingerprint")
+    return rows.where("crowded").drop("crowded").unionByName(alone).select("doc_id", "fingerprint", "component_id")

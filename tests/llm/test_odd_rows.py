@@ -69,3 +69,8 @@ def test_archived_pages_without_ids_or_with_repeated_ones(spark):
 
 def test_components_of_no_edges(spark):
     assert connected_components(spark.createDataFrame([], "src long, dst long")).count() == 0
+
+
+def test_copies_without_any_id_are_a_group_too(spark):
+    docs = spark.createDataFrame([(None, WORDS), (None, WORDS), (5, "short text")], "doc_id long, text string")
+    assert Counter((r.doc_id, r.component_id) for r in simhash.near_duplicates(docs).collect()) == {(None, None): 2, (5, 5): 1}
