@@ -3,9 +3,8 @@
 Each stage takes (spark, docs, folder) and returns a table; `run` writes it and hands
 it to the next.  All but the last return the columns of the documents they were given.
 
-Languages and benchmark copies reject documents by doc_id: rows that share one go together,
-and rows without one stay.  Of near duplicates one row stays, whatever their ids.  Extra
-columns are carried along, whatever their names.
+Rows are judged each on its own, so ids may repeat or be missing.  Extra columns are carried
+along, whatever their names.
 """
 
 from __future__ import annotations
@@ -22,10 +21,15 @@ from pagewise.sources.tables import read_table
 LEAST_SCORE = 0.35
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """`docs` but for the ids in `rejected`, which are written first, so Spark knows their size and
-    broadcasts them only if they are few."""
-    return docs.join(stored(rejected.select("doc_id"), "rejected"), "doc_id", "left_anti").select(*docs.columns)
+def numbered(docs: DataFrame) -> DataFrame:
+    """`docs` as a column doc beside a number for each row, written first, which fixes the numbers."""
+    return stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered")
+
+
+def without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents of numbered `rows` but for the numbers in `rejected`, which are written first, so Spark
+    knows their size and broadcasts them only if they are few."""
+    return rows.join(stored(rejected, "rejected"), "row", "left_anti").select("doc.*")
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,20 +41,18 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     model = language.fit(docs.select("text", "lang"))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = language.predict(docs, model)
-    return without(docs, judged.where((F.col("lang_pred") == language.UNDETERMINED) | (F.col("score") < LEAST_SCORE)))
+    rows = numbered(docs)
+    judged = language.predict(rows.select("row", "doc.text"), model, id_column="row")
+    guessed = (F.col("lang_pred") == language.UNDETERMINED) | (F.col("score") < LEAST_SCORE)
+    return without(rows, judged.where(guessed).select(F.col("doc_id").alias("row")))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one row of each group of near duplicates: one with the smallest id, or any if none has an id.
-
-    Ids can repeat or be missing, so rows are numbered and written first, which fixes their numbers.
-    """
-    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered")
+    """Keeps one row of each group of near duplicates: one with the smallest id, or any if none has an id."""
+    rows = numbered(docs)
     place = F.struct(F.col("doc.doc_id").isNull().alias("nameless"), F.col("doc.doc_id").alias("doc_id"), "row")
     found = simhash.near_duplicates(rows.select(place.alias("place"), "doc.text"), id_column="place")
-    rejected = stored(found.where("doc_id.row <> component_id.row").select("doc_id.row"), "rejected")
-    return rows.join(rejected, "row", "left_anti").select("doc.*")
+    return without(rows, found.where("doc_id.row <> component_id.row").select("doc_id.row"))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -65,8 +67,9 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
 
 def remove_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents of which benchmark passages are a twentieth or more."""
-    hits = decontaminate.benchmark_hits(docs, read_table(spark, folder, "benchmark"))
-    return without(docs, hits.where("contaminated"))
+    rows = numbered(docs)
+    hits = decontaminate.benchmark_hits(rows.select("row", "doc.text"), read_table(spark, folder, "benchmark"), id_column="row")
+    return without(rows, hits.where("contaminated").select(F.col("doc_id").alias("row")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
