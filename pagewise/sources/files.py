@@ -50,6 +50,12 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
+def rename_folder(spark: SparkSession, source: str, target: str) -> None:
+    fs, hpath = _fs(spark, source)
+    if not fs.rename(hpath, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
 def data_files(spark: SparkSession, path: str) -> list[str]:
     """Names of the data files in a written folder (not markers or checksums)."""
     fs, hpath = _fs(spark, path)
@@ -69,13 +75,22 @@ def write_json_lines(df: DataFrame, path: str, files: int = 1) -> None:
 def publish_json_lines(
     spark: SparkSession, df: DataFrame, path: str, staging: str, files: int = 1
 ) -> None:
-    """Write the rows to `staging` first, then overwrite `path` from there.
+    """Replace the folder `path` by the rows as JSON Lines; a stop at any point leaves the old or the new output.
 
-    Computing the result is where a run usually fails; doing it into a fresh
-    staging folder leaves whatever `path` held untouched until the result is
-    complete.  The staging folder is the caller's own and is removed after.
+    The result is computed into `staging` by many tasks, written beside the old output as
+    `<path>_standby`, and takes its place by renaming.  The output before it becomes the standby,
+    which the next run overwrites.  The staging folder is the caller's own and is removed after.
     """
-    write_json_lines(df, staging, files)
-    staged = spark.read.schema(df.schema).json(staging)
-    staged.repartition(files).write.mode("overwrite").json(path)
+    path = path.rstrip("/")
+    standby, aside = f"{path}_standby", f"{path}_replaced"
+    if path_exists(spark, aside):  # an earlier run stopped while it was renaming
+        rename_folder(spark, aside, standby if path_exists(spark, path) else path)
+    df.write.parquet(staging)
+    write_json_lines(spark.read.schema(df.schema).parquet(staging), standby, files)
+    replaces = path_exists(spark, path)
+    if replaces:
+        rename_folder(spark, path, aside)
+    rename_folder(spark, standby, path)
+    if replaces:
+        rename_folder(spark, aside, standby)
     remove_own_folder(spark, staging)

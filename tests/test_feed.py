@@ -166,3 +166,21 @@ def test_ingest_goes_on_after_a_write_that_left_an_empty_folder(spark, feed, tmp
     for table in ("brochure_clicks", "_routed_texts", "quarantine"):
         (tmp_path / "out" / table).mkdir(parents=True)
     assert ingest_feed(spark, feed[0].limit(50), str(tmp_path / "out")).count() == 50
+
+
+def test_a_batch_reads_only_the_texts_of_its_own_buckets(spark, feed, tmp_path):
+    from pagewise.plans import ingest
+
+    out = str(tmp_path / "out")
+    ingest_feed(spark, feed[0], out)
+    before = {p: p.stat().st_mtime_ns for p in (tmp_path / "out").rglob("*.parquet")}
+    small = feed[0].orderBy("line_id").limit(3)
+    assert {r.route for r in ingest_feed(spark, small, out, "again").collect()} <= {"brochure_clicks", "page_turns", "page_enters",
+                                                                                    "page_exits", "quarantine"}
+    read = ingest.earlier_texts(spark, f"{out}/_texts", [3, 5], "again").inputFiles()
+    assert read and all("/bucket=3/" in name or "/bucket=5/" in name for name in read)
+    # Nothing of the first batch is written anew, and no line twice.
+    assert all(p.stat().st_mtime_ns == at for p, at in before.items())
+    for table in ("brochure_clicks", "page_turns", "page_enters", "page_exits", "quarantine"):
+        ids = [r.line_id for r in spark.read.parquet(f"{out}/{table}").select("line_id").collect()]
+        assert len(ids) == len(set(ids))

@@ -22,7 +22,7 @@ from pagewise.operators.events import (
 from pagewise.plans.job import JobSettings, run_engagement_job
 from pagewise.plans.review import validate_and_quarantine
 from pagewise.plans.upserts import latest_version, upsert_catalogue, upsert_summary, write_daily_partitions, write_next
-from pagewise.schemas import CLICK_SCHEMA, PAGE_EVENT_SCHEMA
+from pagewise.schemas import CLICK_SCHEMA, PAGE_EVENT_SCHEMA, SUMMARY_SCHEMA
 from pagewise.sources.files import data_files, write_json_lines
 from pagewise.sources.tables import load_inputs
 from tests.conftest import rows_of, sorted_rows
@@ -74,6 +74,28 @@ def test_job_missing_input_fails_and_keeps_output(spark, json_inputs):
     assert sorted(os.listdir(json_inputs + "out/kept")) == before
 
 
+def test_job_stopped_while_writing_leaves_the_old_output(spark, json_inputs, monkeypatch):
+    from pagewise.sources import files
+
+    settings = _settings(json_inputs, "out/stopped")
+    before = rows_of(run_engagement_job(spark, settings)[0])
+    out = settings.location(settings.output)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    for step in ("write_json_lines", "rename_folder"):
+        with monkeypatch.context() as patched:
+            patched.setattr(files, step, stop)
+            with pytest.raises(KeyboardInterrupt):
+                run_engagement_job(spark, settings)
+        assert rows_of(spark.read.schema(SUMMARY_SCHEMA).json(out)) == before
+    # Stopped between two renames, the old output is set aside; the next run goes on from there.
+    os.rename(out, f"{out}_replaced")
+    assert rows_of(run_engagement_job(spark, settings)[0]) == before
+    assert len(data_files(spark, out)) == 1 and not os.path.exists(f"{out}_replaced")
+
+
 def test_job_warns_on_logs_without_keys(spark, json_inputs):
     _write_jsonl(json_inputs + "keyless.json", [{"click_uuid": "c1", "page_view_mode": "SINGLE_PAGE_MODE"}])
     settings = JobSettings(base=json_inputs, clicks="clicks.json", page_turns="keyless.json",
