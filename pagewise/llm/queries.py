@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagewise.llm import decontaminate, language, neighbours, packing, revisions, sharding, simhash, substrings
+from pagewise.llm import decontaminate, language, neighbours, packing, sharding, simhash, substrings
 from pagewise.llm import token_counts, url_filter, warc
 from pagewise.sources.tables import read_table
 
@@ -98,12 +98,6 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     return url_filter.judge_urls(pages, URL_RULES, url_filter.mine_rules(labelled))
 
 
-def document_revisions(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprint of every document, and its likeness to an edited version and to the next document."""
-    return revisions.compare_revisions(read_table(spark, folder, "documents")).select(
-        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next")
-
-
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest other vectors, by inner product, of every vector whose id is divisible by 20."""
     return neighbours.nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, 20)

@@ -15,13 +15,14 @@ task, and no step after the first moves them.
 The fingerprint of a text is its sketch with a single cell: the count, the XOR of
 the digests and that of the checksums.  The likeness of two texts is the number of
 paragraphs they share over the number that either has; two empty texts are alike.
-Null texts count as empty.  Rows that share a doc_id are compared each on their own and
-follow each other in the order of their texts.
+Null texts count as empty.  Rows are compared each on its own, so ids may repeat or be missing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagewise.llm.storage import stored
@@ -30,7 +31,6 @@ PARAGRAPH_END = r"\n+|(?<=[.!?]) +"
 ZONES = 3
 #: Times that each zone is peeled before the rest goes to a larger sketch.
 SWEEPS = 3
-ROWS_PER_GROUP = 20_000
 
 
 def digests(text: Column) -> Column:
@@ -51,36 +51,6 @@ def fingerprint(own: Column) -> Column:
     return F.concat(F.lpad(F.lower(F.hex(F.size(own).cast("long"))), 8, "0"), xor(own), xor(F.transform(own, checksum)))
 
 
-def with_next(docs: DataFrame) -> DataFrame:
-    """`docs` (doc_id, text) with the text of the next doc_id as next_text; the first follows the last.
-
-    Ids are cut into ranges of similar numbers of rows.  Each range also gets the
-    first row of the range after it, so one exchange brings every pair together.
-    """
-    spark = docs.sparkSession
-    rows = docs.count()
-    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), rows // ROWS_PER_GROUP, 2)
-    bounds = sorted(set(docs.approxQuantile("doc_id", [i / ranges for i in range(1, ranges)], 0.2 / ranges))) if rows else []
-    bounds = [int(b) for b in bounds]
-
-    steps = len(bounds).bit_length()
-    table = F.lit(bounds) if bounds else F.array().cast("array<long>")
-
-    def halve(low: Column, step: Column) -> Column:
-        probe = low + step
-        return F.when((probe <= len(bounds)) & (F.get(table, probe - 1) <= F.col("doc_id")), probe).otherwise(low)
-
-    sizes = F.array(*[F.lit(1 << s) for s in reversed(range(steps))]) if steps else F.array().cast("array<int>")
-    ranged = docs.withColumn("range", F.aggregate(sizes, F.lit(0), halve))
-    firsts = sorted((r["range"], r["first_id"]) for r in ranged.groupBy("range").agg(F.min("doc_id").alias("first_id")).collect())
-    before = [(first_id, firsts[i - 1][0]) for i, (_, first_id) in enumerate(firsts)]
-    follows = spark.createDataFrame(before, "doc_id long, range int")
-    copies = docs.join(F.broadcast(follows), "doc_id").select("doc_id", "text", "range", F.lit(True).alias("copy"))
-    own = Window.partitionBy("range").orderBy("copy", "doc_id", "text")
-    return (ranged.withColumn("copy", F.lit(False)).unionByName(copies)
-            .withColumn("next_text", F.lead("text").over(own)).where("NOT copy").select("doc_id", "text", "next_text"))
-
-
 def differences(pairs: DataFrame, growth: int) -> DataFrame:
     """Per row of `pairs` (row, pair, one, two): the digests that only one side has, and their number.
 
@@ -126,29 +96,22 @@ def differences(pairs: DataFrame, growth: int) -> DataFrame:
         F.when(left == 0, F.sum(F.when(F.col("found"), F.abs("n")))).alias("differing"))
 
 
-def compare_revisions(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Each document against an edited version and against the next document.
+def compare_versions(docs: DataFrame, versions: Sequence[str], text_column: str = "text") -> DataFrame:
+    """Each text against other versions of it, which `docs` has in the columns `versions`.
 
-    The edited version has the last half of the characters replaced by the first as
-    many of the next document.  Returns doc_id, n_chars, edited_text_sha256,
-    fingerprint, edited_fingerprint, near_edited and near_next, then the digests of the
-    paragraphs that only one version has: removed_edited and removed_next are only in the
-    document, added_edited and added_next only in the other version.  Ids must be whole
-    numbers; rows without one are left out.
+    Returns the other columns of `docs` and fingerprint, then for each version v: fingerprint_v,
+    near_v (the likeness), and the digests of the paragraphs that only one side has: removed_v
+    are only in the text, added_v only in the version.
     """
-    docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    half = F.floor(F.length("text") / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
-    versions = with_next(docs.where("doc_id IS NOT NULL")).withColumn("edited", edited)
-    versions = stored(versions.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id",
-        F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        digests(F.col("text")).alias("own"), digests(F.col("edited")).alias("changed"),
-        digests(F.col("next_text")).alias("next")), "revisions")
-
-    pairs = versions.select("row", F.inline(F.array(
-        F.struct(F.lit("edited").alias("pair"), F.col("own").alias("one"), F.col("changed").alias("two")),
-        F.struct(F.lit("next").alias("pair"), F.col("own").alias("one"), F.col("next").alias("two")))))
+    others = [c for c in docs.columns if c not in (text_column, *versions)]
+    texts = F.struct(*[digests(F.coalesce(version, F.lit(""))).alias(f"v{i}") for i, version in enumerate(versions)])
+    rows = stored(docs.select(
+        F.monotonically_increasing_id().alias("row"), F.struct(*others).alias("others"),
+        digests(F.coalesce(text_column, F.lit(""))).alias("own"), texts.alias("versions")), "versions")
+
+    pairs = rows.select("row", F.inline(F.array(*[
+        F.struct(F.lit(i).alias("pair"), F.col("own").alias("one"), F.col(f"versions.v{i}").alias("two"))
+        for i in range(len(versions))])))
     growth, solved, left = 1, None, pairs
     while True:
         tried = stored(differences(left, growth), "differences")
@@ -160,18 +123,15 @@ def compare_revisions(docs: DataFrame, id_column: str = "doc_id", text_column: s
         left, growth = pairs.join(failed, ["row", "pair"], "left_semi"), growth * 2
 
     found = solved.groupBy("row").agg(*[
-        F.max(F.when(F.col("pair") == pair, F.col(column))).alias(f"{name}_{pair}")
-        for column, name in (("differing", "differing"), ("only_one", "removed"), ("only_two", "added"))
-        for pair in ("edited", "next")])
-    none = F.array().cast("array<long>")
-
-    def likeness(other: str, differing: str) -> Column:
-        both = F.size("own") + F.size(other)
-        apart = F.coalesce(differing, F.lit(0))
-        return F.when(both == 0, 1.0).otherwise((both - apart) / (both + apart))
-
-    return versions.join(found, "row", "left").select(
-        "doc_id", "n_chars", "edited_sha256", fingerprint(F.col("own")).alias("fingerprint"),
-        fingerprint(F.col("changed")).alias("edited_fingerprint"),
-        likeness("changed", "differing_edited").alias("near_edited"), likeness("next", "differing_next").alias("near_next"),
-        *[F.coalesce(name, none).alias(name) for name in ("removed_edited", "added_edited", "removed_next", "added_next")])
+        F.max(F.when(F.col("pair") == i, F.struct("differing", "only_one", "only_two"))).alias(f"found{i}")
+        for i in range(len(versions))])
+    none, results = F.array().cast("array<long>"), []
+    for i, version in enumerate(versions):
+        both, apart = F.size("own") + F.size(f"versions.v{i}"), F.coalesce(f"found{i}.differing", F.lit(0))
+        results += [
+            fingerprint(F.col(f"versions.v{i}")).alias(f"fingerprint_{version}"),
+            F.when(both == 0, 1.0).otherwise((both - apart) / (both + apart)).alias(f"near_{version}"),
+            F.coalesce(f"found{i}.only_one", none).alias(f"removed_{version}"),
+            F.coalesce(f"found{i}.only_two", none).alias(f"added_{version}")]
+    return rows.join(found, "row", "left").select(
+        *[F.col("others")[c].alias(c) for c in others], fingerprint(F.col("own")).alias("fingerprint"), *results)

@@ -56,8 +56,9 @@ def test_benchmark_hits_of_rows_that_share_an_id(spark, docs, portion, monkeypat
     assert [r.contaminated for r in hits if r.doc_id == 1] == [True, True]
 
 
-def test_revisions_leave_out_rows_without_an_id(docs):
-    assert ids_of(revisions.compare_revisions(docs)) == Counter({k: n for k, n in IDS.items() if k is not None})
+def test_versions_are_compared_for_every_row(docs):
+    compared = revisions.compare_versions(docs.withColumn("other", F.lit(None).cast("string")), ["other"])
+    assert ids_of(compared) == IDS and compared.where("row <> 'clash'").count() == 0
 
 
 def test_archived_pages_without_ids_or_with_repeated_ones(spark):

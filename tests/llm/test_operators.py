@@ -307,31 +307,30 @@ def test_url_templates_give_few_rules(spark):
         assert r.verdict == ("block" if any(rule <= tokens[r.page_id] for rule in plain) else "allow")
 
 
-def test_revisions(docs, rows, none):
+def test_versions(spark, rows):
     def paragraphs(text):
-        return {p for p in re.split(r"\n+|(?<=[.!?]) +", text) if p}
+        return {p for p in re.split(r"\n+|(?<=[.!?]) +", text or "") if p}
 
     def likeness(one, two):
         return len(one & two) / len(one | two) if one | two else 1.0
 
-    got = {r.doc_id: r for r in revisions.compare_revisions(docs).collect()}
+    made = [(i, text, (text or "")[: len(text or "") // 2] + " and more", rows[i - 1][1]) for i, text in rows]
+    docs = spark.createDataFrame(made, "doc_id long, text string, edited string, other string").repartition(3)
+    got = {r.doc_id: r for r in revisions.compare_versions(docs, ["edited", "other"]).collect()}
     assert len(got) == len(rows)
-    for i, text in rows:
-        text, following = text or "", rows[(i + 1) % len(rows)][1] or ""
-        half = len(text) // 2
-        edited = text[: len(text) - half] + following[:half]
-        r = got[i]
-        assert (r.n_chars, r.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
-        assert r.near_edited == pytest.approx(likeness(paragraphs(text), paragraphs(edited)))
-        assert r.near_next == pytest.approx(likeness(paragraphs(text), paragraphs(following)))
-    assert revisions.compare_revisions(none).count() == 0
+    for i, text, edited, other in made:
+        assert got[i].near_edited == pytest.approx(likeness(paragraphs(text), paragraphs(edited)))
+        assert got[i].near_other == pytest.approx(likeness(paragraphs(text), paragraphs(other)))
+        assert (got[i].fingerprint == got[i].fingerprint_other) == (paragraphs(text) == paragraphs(other))
+    assert revisions.compare_versions(docs.limit(0), ["edited"]).count() == 0
 
 
-def test_revisions_name_the_paragraphs_that_differ(spark):
+def test_versions_name_the_paragraphs_that_differ(spark):
     def digests(*paragraphs):
         return sorted(xxhash.xxh64_intdigest(p, seed=42) - (1 << 64) * (xxhash.xxh64_intdigest(p, seed=42) >> 63) for p in paragraphs)
 
-    texts = [(1, "one\ntwo\nthree"), (2, "two\nfour"), (3, "two\nfour")]
-    got = {r.doc_id: r for r in revisions.compare_revisions(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
-    assert (sorted(got[1].removed_next), sorted(got[1].added_next)) == (digests("one", "three"), digests("four"))
-    assert (got[2].removed_next, got[2].added_next) == ([], [])
+    texts = [(1, "one\ntwo\nthree", "two\nfour"), (2, "two\nfour", "two\nfour")]
+    compared = revisions.compare_versions(spark.createDataFrame(texts, "doc_id long, text string, new string"), ["new"])
+    got = {r.doc_id: r for r in compared.collect()}
+    assert (sorted(got[1].removed_new), sorted(got[1].added_new)) == (digests("one", "three"), digests("four"))
+    assert (got[2].removed_new, got[2].added_new) == ([], [])
