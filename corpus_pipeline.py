@@ -86,9 +86,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the documents of `folder`, each written as Parquet and read again."""
+def _through(spark: SparkSession, folder: str, stages) -> DataFrame:
+    """The documents of `folder` after the given stages, each written as Parquet and read again."""
     docs = read_table(spark, folder, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = stored(stage(spark, docs, folder), name)
     return docs
+
+
+def run(spark: SparkSession, folder: str) -> DataFrame:
+    """All stages over the documents of `folder`."""
+    return _through(spark, folder, STAGES)
+
+
+def mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each source and language before packing, to set sampling weights: source, lang,
+    documents, tokens (ends included) and share, the part of all tokens."""
+    docs = _through(spark, folder, STAGES[:-1]).select(F.struct("source", "lang").alias("origin"), "text")
+    pieces = packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"), SEQUENCE_TOKENS, id_column="origin")
+    counts = stored(pieces.groupBy(F.col("doc_id").alias("origin")).agg(
+        F.count_if(F.col("piece") == 0).alias("documents"), F.sum("length").alias("tokens")), "mixture")
+    total = counts.agg(F.sum("tokens")).first()[0] or 1
+    return counts.select("origin.source", "origin.lang", "documents", "tokens", (F.col("tokens") / total).alias("share"))

@@ -53,6 +53,29 @@ def record_periods(history: DataFrame, value: str) -> DataFrame:
     )
 
 
+PERIOD_COLUMNS = ("version", "publisher_id", "title", "state", "page_count", "valid_from", "valid_until", "max_distance")
+
+
+def catalogue_periods(history: DataFrame) -> DataFrame:
+    """What held for each brochure when: id, held_from, held_until (null if it still holds) and the fields that held.
+
+    A record holds until the next one of its id; a delete ends what held and starts nothing.
+    Neighbouring records that agree in all fields form one period.
+    """
+    order = Window.partitionBy("id").orderBy("at")
+    fields = F.struct(*PERIOD_COLUMNS)
+    records = (history.where(F.col("id").isNotNull())
+               .select("id", utc_time("history_timestamp").alias("at"), fields.alias("fields"),
+                       F.coalesce(F.col("operation") == DELETE, F.lit(False)).alias("deleted"))
+               .where(F.col("at").isNotNull()).dropDuplicates(["id", "at"]))
+    goes_on = ~F.lag("deleted", 1, True).over(order) & F.lag("fields").over(order).eqNullSafe(F.col("fields"))
+    numbered = (records.withColumn("starts", (~goes_on).cast("int")).withColumn("next", F.lead("at").over(order))
+                .withColumn("period", F.sum("starts").over(order)).where(~F.col("deleted")))
+    return numbered.groupBy("id", "period").agg(
+        F.min("at").alias("held_from"), F.max_by("next", "at").alias("held_until"), F.first("fields").alias("fields")).select(
+        "id", "held_from", "held_until", "fields.*")
+
+
 def clicks_outside_validity(clicks: DataFrame, history: DataFrame) -> DataFrame:
     """For each click id, whether its time falls outside the validity period
     of the catalogue record in force at click time (the latest record for its
@@ -144,3 +167,21 @@ WITH c AS (
 )
 SELECT brochure_click_id, brochure_id, distance_km, max_distance FROM d WHERE distance_km > max_distance
 """
+
+CATALOGUE_PERIODS_SQL = """
+WITH r AS (
+  SELECT *, TRY_CAST(history_timestamp AS TIMESTAMP) AS t,
+         hash(version, publisher_id, title, state, page_count, valid_from, valid_until, max_distance) AS f
+  FROM brochures WHERE id IS NOT NULL QUALIFY ROW_NUMBER() OVER (PARTITION BY id, t) = 1
+), n AS (
+  SELECT *, LEAD(t) OVER w AS until, operation IS NOT DISTINCT FROM 'D' AS gone, LAG(f) OVER w IS DISTINCT FROM f
+         OR LAG(operation) OVER w IS NOT DISTINCT FROM 'D' AS fresh FROM r WINDOW w AS (PARTITION BY id ORDER BY t)
+), p AS (
+  SELECT *, SUM(CAST(fresh OR gone AS INT)) OVER (PARTITION BY id ORDER BY t) AS k FROM n
+)
+SELECT id, MIN(t) AS held_from, CASE WHEN BOOL_OR(until IS NULL) THEN NULL ELSE MAX(until) END AS held_until, ANY_VALUE(version) AS version,
+       ANY_VALUE(publisher_id) AS publisher_id, ANY_VALUE(title) AS title, ANY_VALUE(state) AS state,
+       ANY_VALUE(page_count) AS page_count, ANY_VALUE(valid_from) AS valid_from, ANY_VALUE(valid_until) AS valid_until,
+       ANY_VALUE(max_distance) AS max_distance
+FROM p WHERE NOT gone GROUP BY id, k
+"""

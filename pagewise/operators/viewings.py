@@ -63,6 +63,36 @@ def page_attention_by_brochure(viewings: DataFrame, events: DataFrame) -> DataFr
     )
 
 
+def peak_concurrent_viewings(viewings: DataFrame, events: DataFrame) -> DataFrame:
+    """Per hour (UTC) in which a viewing was open: the largest number open at once, and the first moment of it.
+
+    A viewing is open from its opening to its last event, both included.  Openings and closings are
+    summed per moment and counted on within each minute, from the number open when the minute began.
+    Only the minutes' sums are put in order in one task, and there are no more of them than minutes.
+    """
+    last = events.groupBy("viewing_id").agg(F.max("event_time").alias("last"))
+    spans = viewings.join(last, "viewing_id", "left").select(
+        F.unix_micros("opened_at").alias("from"), F.unix_micros(F.greatest("opened_at", F.coalesce("last", "opened_at"))).alias("to"))
+    hour, minute = 3_600_000_000, 60_000_000
+    changes = spans.select(F.inline(F.array(
+        F.struct(F.col("from").alias("at"), F.lit(1).alias("change")), F.struct((F.col("to") + 1).alias("at"), F.lit(-1).alias("change")))))
+    # Each hour's first moment counts too, as viewings of earlier hours may still be open.
+    hours = spans.agg(F.floor(F.min("from") / hour).alias("a"), F.floor(F.max("to") / hour).alias("b")).where("a IS NOT NULL")
+    starts = hours.select(F.explode(F.sequence("a", "b")).alias("h")).select((F.col("h") * hour).alias("at"), F.lit(0).alias("change"))
+    moments = changes.unionByName(starts).groupBy("at").agg(F.sum("change").alias("change")).withColumn(
+        "minute", F.floor(F.col("at") / minute))
+    earlier = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    before = moments.groupBy("minute").agg(F.sum("change").alias("net")).select(
+        "minute", F.coalesce(F.sum("net").over(earlier), F.lit(0)).alias("before"))
+    within = Window.partitionBy("minute").orderBy("at")
+    counted = moments.join(before, "minute").select(
+        "at", F.floor(F.col("at") / hour).alias("h"), (F.col("before") + F.sum("change").over(within)).alias("open"))
+    peaks = counted.groupBy("h").agg(F.max(F.struct("open", (-F.col("at")).alias("sooner"))).alias("top"))
+    return peaks.where("top.open > 0").select(
+        F.timestamp_micros(F.col("h") * hour).alias("hour"), F.col("top.open").alias("peak"),
+        F.timestamp_micros(-F.col("top.sooner")).alias("peak_at"))
+
+
 # Reference SQL (DuckDB over views named after the tables).
 
 READING_DEPTH_BY_BROCHURE_SQL = """
@@ -92,3 +122,17 @@ SELECT v.brochure_id, s.page, COUNT(DISTINCT s.viewing_id) AS viewings,
 FROM s JOIN viewings v USING (viewing_id)
 WHERE s.page IS NOT NULL AND v.brochure_id IS NOT NULL GROUP BY v.brochure_id, s.page
 """
+
+PEAK_CONCURRENT_VIEWINGS_SQL = """
+WITH v AS (
+  SELECT opened_at AS a, greatest(opened_at, COALESCE(last, opened_at)) AS b
+  FROM viewings LEFT JOIN (SELECT viewing_id, MAX(event_time) AS last FROM viewing_events GROUP BY 1) USING (viewing_id)
+), h AS (
+  SELECT DISTINCT unnest(generate_series(date_trunc('hour', a), date_trunc('hour', b), INTERVAL 1 HOUR)) AS hour FROM v
+), m AS (
+  SELECT hour, hour AS t FROM h UNION SELECT date_trunc('hour', a), a FROM v
+), n AS (
+  SELECT hour, t, (SELECT COUNT(*) FROM v WHERE a <= t AND b >= t) AS peak FROM m
+)
+SELECT hour, peak, t AS peak_at FROM n QUALIFY ROW_NUMBER() OVER (PARTITION BY hour ORDER BY peak DESC, t) = 1
+"""

@@ -359,6 +359,34 @@ def publisher_statement(spark: SparkSession, folder: str) -> DataFrame:
     return write_next(spark, scratch_folder(spark, "publisher-statement"), statement, ("publisher_id",))
 
 
+def catalogue_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores the catalogue's history as periods and returns them."""
+    from pagewise.plans.upserts import upsert_catalogue_periods
+    from pagewise.session import scratch_folder
+
+    return upsert_catalogue_periods(spark, scratch_folder(spark, "catalogue-periods"), _catalogue(spark, folder))
+
+
+def ad_tracking_calls(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.operators.advertising import ad_tracking_calls as op
+
+    inp = load_inputs(spark, folder)
+    return op(inp.page_enters, inp.clicks, _catalogue(spark, folder))
+
+
+def treatment_effect(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.operators.experiments import treatment_effect as op
+
+    inp = load_inputs(spark, folder)
+    return op(inp.clicks, inp.page_turns)
+
+
+def brochure_reader_map(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.operators.reader_map import brochure_reader_map as op
+
+    return op(load_inputs(spark, folder).clicks)
+
+
 # --- the app viewer -------------------------------------------------------------
 
 def _viewings(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -367,6 +395,18 @@ def _viewings(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, folder, "viewings"), read_table(spark, folder, "viewing_events")
 
 
+def peak_concurrent_viewings(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.operators.viewings import peak_concurrent_viewings as op
+
+    return op(*_viewings(spark, folder))
+
+
+def ad_reach_plan(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.operators.advertising import ad_reach_plan as op
+
+    return op(_viewings(spark, folder)[0])
+
+
 def reading_depth_by_brochure(spark: SparkSession, folder: str) -> DataFrame:
     from pagewise.operators.viewings import reading_depth_by_brochure as op
 

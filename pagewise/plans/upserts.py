@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagewise.functions.columns import utc_time
-from pagewise.operators.catalogue import DELETE, latest_records
+from pagewise.operators.catalogue import DELETE, PERIOD_COLUMNS, catalogue_periods, latest_records
 from pagewise.operators.summaries import merge_summaries
 from pagewise.schemas import CATALOGUE_COLUMNS, METRICS
 from pagewise.sources.files import _fs
@@ -90,6 +90,19 @@ def upsert_catalogue(spark: SparkSession, table: str, changes: DataFrame) -> Dat
     return state.where(F.col("operation").isNull() | (F.col("operation") != DELETE)).select(*CATALOGUE_COLUMNS)
 
 
+def upsert_catalogue_periods(spark: SparkSession, table: str, changes: DataFrame) -> DataFrame:
+    """Add change records to the stored catalogue history and return the periods that follow from it.
+
+    `<table>/records` keeps the records that periods are made of, so one that arrives late splits or
+    shortens the periods it falls into; `<table>/periods` keeps the periods.  A replay changes nothing.
+    """
+    keep = ["id", "history_timestamp", "operation", *PERIOD_COLUMNS]
+    current, incoming = read_latest(spark, f"{table}/records"), changes.select(*keep)
+    both = incoming if current is None else current.select(*keep).unionByName(incoming)
+    records = write_next(spark, f"{table}/records", both.dropDuplicates(["id", "history_timestamp"]))
+    return write_next(spark, f"{table}/periods", catalogue_periods(records))
+
+
 def write_daily_partitions(
     spark: SparkSession, daily: DataFrame, path: str, days=None, day_column: str = "click_day", files_per_day: int = 8
 ) -> DataFrame:

@@ -8,12 +8,18 @@ import os
 
 import pytest
 
-from pagewise.operators import brochures, catalogue, clicks, events, publishers, quality, summaries, viewings
+from pagewise.operators import advertising, brochures, catalogue, clicks, events, experiments, publishers, quality
+from pagewise.operators import reader_map, summaries, viewings
 from pagewise.plans import folder_queries as q
 from pagewise.streaming import viewings as unfinished
 from tests.conftest import duck_for
 
 CASES = {
+    "ad_tracking_calls": (q.ad_tracking_calls, advertising.AD_TRACKING_CALLS_SQL),
+    "treatment_effect": (q.treatment_effect, experiments.TREATMENT_EFFECT_SQL),
+    "brochure_reader_map": (q.brochure_reader_map, reader_map.BROCHURE_READER_MAP_SQL),
+    "peak_concurrent_viewings": (q.peak_concurrent_viewings, viewings.PEAK_CONCURRENT_VIEWINGS_SQL),
+    "catalogue_periods": (q.catalogue_periods, catalogue.CATALOGUE_PERIODS_SQL),
     "user_engagement": (q.user_engagement, summaries.USER_ENGAGEMENT_SQL),
     "attribute_events": (q.attribute_events, events.ATTRIBUTE_EVENTS_SQL),
     "page_weight": (q.page_weight, events.PAGE_WEIGHT_SQL),
