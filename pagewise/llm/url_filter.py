@@ -114,9 +114,9 @@ def mine_rules(labelled: DataFrame, min_urls: int = 20, min_confidence: float =
     sets = found.select("items", F.explode("items").alias("item")).join(items, "item")
     sets = stored(sets.groupBy("items").agg(F.array_sort(F.flatten(F.collect_list("tokens"))).alias("antecedent")), "url-sets")
     # A combination's share of bad URLs is taken over all labelled ones, those that single tokens cover included.
-    fits = rules_that_fit(urls, "row", sets).join(urls.select("row", "bad"), "row")
+    fits = rules_that_fit(urls.select(F.struct("row", "bad").alias("url"), "tokens"), "url", sets)
     combined = fits.groupBy("antecedent").agg(
-        (F.count_if("bad") / F.count(F.lit(1))).alias("confidence"), F.count_if("bad").alias("bad_urls"))
+        (F.count_if("url.bad") / F.count(F.lit(1))).alias("confidence"), F.count_if("url.bad").alias("bad_urls"))
     return stored(rules.unionByName(combined.where(F.col("confidence") >= min_confidence)), "url-rules")
 
 
