@@ -41,10 +41,10 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     model = language.fit(docs.select("text", "lang"))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    rows = numbered(docs)
-    judged = language.predict(rows.select("row", "doc.text"), model, id_column="row")
+    # The documents go through the judgement as they are, so nothing is written or joined.
+    judged = language.predict(docs.select(F.struct("*").alias("doc"), "text"), model, id_column="doc")
     guessed = (F.col("lang_pred") == language.UNDETERMINED) | (F.col("score") < LEAST_SCORE)
-    return without(rows, judged.where(guessed).select(F.col("doc_id").alias("row")))
+    return judged.where(~guessed).select("doc_id.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
