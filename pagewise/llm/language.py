@@ -31,8 +31,8 @@ from pagewise.llm.words import IS_SPACE, mix, text_stretches
 
 LONGEST = 3
 GRAMS = 1 << 14
-BATCH_TEXTS = 128
-RUN_BYTES = 1 << 19
+BATCH_TEXTS = 64
+RUN_BYTES = 1 << 17
 #: Prediction for texts without a letter.
 UNDETERMINED = "und"
 

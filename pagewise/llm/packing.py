@@ -33,7 +33,10 @@ from pagewise.llm.storage import stored
 from pagewise.llm.words import IS_SPACE, text_stretches
 
 #: Long runs let more words share a look-up.
-RUN_BYTES = 2 << 20
+RUN_BYTES = 1 << 19
+#: Where the pieces of a length go; see `plan_places`.
+PLACES = pa.schema({"length": pa.int64(), "first": pa.int64(), "last": pa.int64(), "sequence": pa.int64(),
+                    "per_sequence": pa.int32(), "offsets": pa.list_(pa.int64())})
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int = 0,
@@ -171,9 +174,9 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     spark = pieces.sparkSession
     counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
-    places = spark.createDataFrame(
-        plan_places(best_two_fit(counts, capacity)),
-        "length long, first long, last long, sequence long, per_sequence int, offsets array<long>")
+    plan = plan_places(best_two_fit(counts, capacity))
+    # An Arrow table reaches Spark without Python workers, which a list of rows would need.
+    places = spark.createDataFrame(pa.Table.from_pylist([dict(zip(PLACES.names, place)) for place in plan], PLACES))
     # One row per pattern and length, a few times `capacity` at most.
     numbered = number_within(pieces, "length", ["doc_id", "piece"], "number")
     ahead = F.col("number") - F.col("first")

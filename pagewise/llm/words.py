@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-RUN_BYTES = (1 << 20) - 1
+RUN_BYTES = (1 << 18) - 1
 
 SPACE_BYTES = (*range(0x09, 0x0E), 0x20)
 
@@ -132,7 +132,7 @@ def _powers(seed: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int) -> np.ndarray:
     """A 64-bit hash of each word's bytes, from prefix sums of a rolling polynomial."""
-    size = 1 << max(20, int(len(data)).bit_length())
+    size = 1 << max(RUN_BYTES.bit_length(), int(len(data)).bit_length())
     byte_values, up, down = _powers(seed, size)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(byte_values[data] * up[: len(data)], out=sums[1:])
