@@ -1,4 +1,6 @@
-"""Counting the tokens of whole texts with a compiled finite-state transducer.
+"""Counting the tokens of whole texts in chunks whose state maps compose.
+
+Transitions are not compiled beforehand: the tokenizer library gives the count of each when it is first met.
 
 The tokenizer is a byte-pair model: its tokens are pieces of a vocabulary, made
 by merging neighbours.  Where two neighbouring characters stand together in no
@@ -7,8 +9,8 @@ that are tokenised alone.  `CountingTransducer` is built on that:
 
 * its input symbols are segments, its states are "at the start of a text" (where
   the model puts a space in front) and "inside a text";
-* each transition is annotated with the number of tokens it emits, compiled from
-  the model when a segment is first met and remembered;
+* each transition is annotated with the number of tokens it emits, which the
+  library counts when a segment is first met and which is then remembered;
 * a text is read in chunks, cut anywhere.  The state map of a chunk keeps the
   unfinished segments at its two ends and the tokens emitted between them.  Maps
   compose associatively, so a prefix scan in doubling steps joins the chunks of a
