@@ -90,6 +90,22 @@ def test_best_two_fit_exchanges_the_smallest_piece():
     assert sum(times * pattern.count(3) for times, pattern in plan) == 1
 
 
+def test_transducer_merges_like_its_ranks():
+    rng = random.Random(5)
+    for _ in range(60):
+        # Made-up vocabularies over three letters, some with equal ranks and with pieces that no merge reaches.
+        pieces = {"".join(rng.choice("abc") for _ in range(rng.randint(2, 5))) for _ in range(12)}
+        ranks = {**dict.fromkeys("abc", 99), **{piece: rng.randint(0, 8) for piece in sorted(pieces)}}
+        transducer = token_counts.MergeTransducer(ranks)
+        for _ in range(60):
+            text = "".join(rng.choice("aabbccé") for _ in range(rng.randint(0, 25)))
+            parts = list(text)
+            while merges := [(ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
+                at = min(merges)[1]
+                parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            assert transducer.count(text) == sum(len(p.encode()) if p == "é" else 1 for p in parts), (text, ranks)
+
+
 @pytest.mark.parametrize("chunk", [50, 1 << 16])
 def test_token_counts(docs, rows, none, chunk, monkeypatch):
     path = tokenizer("piece_bpe_32k.model")
