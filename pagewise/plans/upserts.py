@@ -23,7 +23,7 @@ from pagewise.sources.files import _fs
 VERSION = re.compile(r"^version=(\d+)$")
 
 
-def _versions(spark: SparkSession, table: str) -> dict[int, bool]:
+def versions(spark: SparkSession, table: str) -> dict[int, bool]:
     """Whether the write of each version of `table` completed."""
     fs, path = _fs(spark, table)
     found = {}
@@ -36,7 +36,7 @@ def _versions(spark: SparkSession, table: str) -> dict[int, bool]:
 
 def latest_version(spark: SparkSession, table: str) -> int | None:
     """Highest version of `table` whose write completed, or None."""
-    return max((n for n, done in _versions(spark, table).items() if done), default=None)
+    return max((n for n, done in versions(spark, table).items() if done), default=None)
 
 
 def read_latest(spark: SparkSession, table: str) -> DataFrame | None:
@@ -51,7 +51,7 @@ def write_next(spark: SparkSession, table: str, df: DataFrame, partition_by: tup
     The number follows the highest that any write began, so what a stopped write
     left behind is neither read nor in the way.
     """
-    target = f"{table}/version={max(_versions(spark, table), default=-1) + 1}"
+    target = f"{table}/version={max(versions(spark, table), default=-1) + 1}"
     df.write.mode("errorifexists").partitionBy(*partition_by).parquet(target)
     return spark.read.schema(df.schema).parquet(target).select(*df.columns)
 

@@ -3,8 +3,8 @@ events read as a stream.
 
 The stream keeps, per viewing, when the reader was last seen and the furthest page,
 and a row for each time of an exit.  All of it only grows, so events count however
-late they arrive: each micro-batch merges what changed into a stored table and
-renews the report, which drops a viewing whose exit came late.
+late they arrive: each micro-batch merges what changed into stored totals and renews
+their part of the report, which drops a viewing whose exit came late.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ def viewing_totals(events: DataFrame) -> DataFrame:
 
 def unfinished_viewings(totals: DataFrame, viewings: DataFrame, wait_minutes: int = WAIT_MINUTES) -> DataFrame:
     """Viewings without an exit from last_seen to `wait_minutes` after it: viewing_id, install_id,
-    brochure_id, last_seen and furthest_page."""
+    brochure_id, last_seen and furthest_page, with the bucket of their totals."""
     seen = totals.where("exit_time IS NULL").drop("exit_time")
     exits = totals.where("exit_time IS NOT NULL").select("viewing_id", "exit_time")
     latest = F.col("last_seen") + F.make_dt_interval(mins=F.lit(wait_minutes))
@@ -56,7 +56,7 @@ def unfinished_viewings(totals: DataFrame, viewings: DataFrame, wait_minutes: in
     return (
         seen.join(closed, "viewing_id", "left_anti")
         .join(viewings.select("viewing_id", "install_id", "brochure_id"), "viewing_id")
-        .select("viewing_id", "install_id", "brochure_id", "last_seen", "furthest_page")
+        .select("bucket", "viewing_id", "install_id", "brochure_id", "last_seen", "furthest_page")
     )
 
 

@@ -12,6 +12,7 @@ import pytest
 from pagewise.operators.feed import feed_hourly_brochure_turns, feed_user_engagement
 from pagewise.sources.tracking import ingest_routes
 from pagewise.streaming import feed as S
+from pagewise.streaming.buckets import live_buckets
 from tests.conftest import rows_of
 
 
@@ -78,6 +79,23 @@ ARRIVALS = {
 }
 
 
+def test_a_small_batch_leaves_other_buckets_alone(spark, feed_files):
+    staged, base = tempfile.mkdtemp(prefix="pagewise-arrivals-"), tempfile.mkdtemp(prefix="pagewise-out-")
+
+    def run():
+        S.start_engagement(S.read_feed_stream(spark, staged), f"{base}/users", f"{base}/c").awaitTermination()
+        views = S.read_report(spark, f"{base}/users").select("user_ident", "total_views")
+        return live_buckets(spark, f"{base}/users"), dict(rows_of(views))
+
+    os.link(os.path.join(feed_files, "part-0.parquet"), os.path.join(staged, "part-0.parquet"))
+    buckets, views = run()
+    spark.createDataFrame(ARRIVALS["click"] + ARRIVALS["in-time"], S.FEED_SCHEMA).coalesce(1).write.mode("append").parquet(staged)
+    after, views_after = run()
+    assert len(buckets) > 20
+    assert sum(after[b] != buckets.get(b) for b in after) == 1
+    assert views_after == {**views, "u1": 2 + views.get("u1", 0)}
+
+
 @pytest.mark.parametrize("order", [["click", "in-time", "late"], ["late", "in-time", "click"]])
 def test_a_turn_counts_once_whichever_copy_comes_first(spark, order):
     staged, base = tempfile.mkdtemp(prefix="pagewise-arrivals-"), tempfile.mkdtemp(prefix="pagewise-out-")
