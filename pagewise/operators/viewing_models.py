@@ -9,7 +9,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagewise.schemas import ENTER_VIEW, EXIT_VIEW, PAGE_TURN
@@ -88,6 +88,22 @@ def brochure_tastes(opened: DataFrame, tastes: int, seed: int = 7) -> DataFrame:
     )
 
 
+def placed(rows: DataFrame, group: str, *order: Column | str) -> DataFrame:
+    """`rows` with their place in their group, from 1 in the given order.
+
+    Rows are sorted by ranges, and each range starts where the one before ended, so no task sees a whole group.
+    """
+    at = (
+        rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+        .withColumn("at", F.monotonically_increasing_id()).withColumn("range", F.shiftright("at", 33)).checkpoint()
+    )
+    before = Window.partitionBy(group).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = at.groupBy(group, "range").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("rows")).select(
+        group, "range", "first", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"))
+    place = (F.col("start") + F.col("at") - F.col("first") + 1).cast("int")
+    return at.join(starts, [group, "range"]).withColumn("place", place).drop("at", "range", "first", "start")
+
+
 def brochure_recommendations(
     viewings: DataFrame, cutoff: str, n: int = 10, tastes: int = 12, prior: float = 2.0
 ) -> DataFrame:
@@ -110,14 +126,12 @@ def brochure_recommendations(
     brochures = brochure_tastes(opened, tastes).checkpoint()
 
     # One list per taste, and list -1 with all brochures.
-    everything = F.sum("opens").over(Window.partitionBy(F.lit(0)))
-    listed = brochures.withColumn("popularity", F.col("opens") / everything).withColumn(
-        "list", F.explode(F.array(F.col("taste"), F.lit(-1))))
-    own_list = Window.partitionBy("list")
-    lists = listed.select(
-        "list", "brochure_id", "popularity",
-        F.when(F.col("list") >= 0, F.col("opens") / F.sum("opens").over(own_list)).otherwise(0.0).alias("share"),
-        F.row_number().over(own_list.orderBy(F.desc("opens"), "brochure_id")).alias("place"),
+    everything = brochures.agg(F.sum("opens")).first()[0]
+    listed = brochures.withColumn("list", F.explode(F.array(F.col("taste"), F.lit(-1))))
+    opens_of_list = listed.groupBy("list").agg(F.sum("opens").alias("list_opens"))
+    lists = placed(listed, "list", F.desc("opens"), "brochure_id").join(F.broadcast(opens_of_list), "list").select(
+        "list", "brochure_id", (F.col("opens") / everything).alias("popularity"),
+        F.when(F.col("list") >= 0, F.col("opens") / F.col("list_opens")).otherwise(0.0).alias("share"), "place",
     )
     interests = (
         opened.join(brochures, "brochure_id")

@@ -348,15 +348,14 @@ def clicks_beyond_max_distance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publisher_statement(spark: SparkSession, folder: str) -> DataFrame:
-    """Stores the statements with a folder for each publisher and returns them.  A rerun adds a
-    complete new version, which replaces the last as a whole."""
+    """Stores the statements with a folder for each publisher, in a table of its own, and returns them."""
     from pagewise.operators.publishers import publisher_statement as op
-    from pagewise.plans.upserts import write_next
+    from pagewise.plans.upserts import write_publisher_statements
     from pagewise.session import scratch_folder
 
     inp = load_inputs(spark, folder)
     statement = op(inp.clicks, inp.page_turns, _catalogue(spark, folder))
-    return write_next(spark, scratch_folder(spark, "publisher-statement"), statement, ("publisher_id",))
+    return write_publisher_statements(spark, scratch_folder(spark, "publisher-statement"), statement)
 
 
 def catalogue_periods(spark: SparkSession, folder: str) -> DataFrame:

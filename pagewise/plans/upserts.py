@@ -103,6 +103,15 @@ def upsert_catalogue_periods(spark: SparkSession, table: str, changes: DataFrame
     return write_next(spark, f"{table}/periods", catalogue_periods(records))
 
 
+def write_publisher_statements(spark: SparkSession, table: str, statement: DataFrame) -> DataFrame:
+    """Store the statements in `table` with a folder for each publisher, and return them.
+
+    They replace the stored statements whole, those of publishers that no longer occur included;
+    `read_latest` gives either the old or the new ones.
+    """
+    return write_next(spark, table, statement, ("publisher_id",))
+
+
 def write_daily_partitions(
     spark: SparkSession, daily: DataFrame, path: str, days=None, day_column: str = "click_day", files_per_day: int = 8
 ) -> DataFrame:

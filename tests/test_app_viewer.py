@@ -5,13 +5,14 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from pagewise.operators.clicks import reader_retention
 from pagewise.operators.publishers import publisher_statement
-from pagewise.operators.viewing_models import brochure_recommendations, exit_propensity_by_behaviour
+from pagewise.operators.viewing_models import brochure_recommendations, exit_propensity_by_behaviour, placed
 from pagewise.operators.viewings import page_attention_by_brochure, reading_depth_by_brochure
 from pagewise.plans.erasure import TABLES, erase_users
-from pagewise.plans.upserts import read_latest
+from pagewise.plans.upserts import read_latest, write_publisher_statements
 from pagewise.schemas import CLICK_SCHEMA, PAGE_TURN_SCHEMA
 from pagewise.session import scratch_folder
 from pagewise.streaming import viewings as V
@@ -171,3 +172,21 @@ def test_a_stopped_erasure_is_completed(spark, stored_about_users, stop_at, monk
     erase_users(spark, stored_about_users, ["ann"], out)
     left = {name: stored_about_users[name].count() - read_latest(spark, f"{out}/{name}").count() for name in TABLES}
     assert left == ERASED
+
+
+def test_statements_are_replaced_whole(spark, tmp_path):
+    columns = "publisher_id long, brochures long, clicks long, readers long, views long"
+    for publishers in ([1, 2, None], [2]):
+        rows = [(p, 1, 10, 5, 20) for p in publishers]
+        stored = write_publisher_statements(spark, str(tmp_path / "statements"), spark.createDataFrame(rows, columns))
+        assert rows_of(stored) == rows_of(read_latest(spark, str(tmp_path / "statements")).select(*stored.columns))
+        assert {r.publisher_id for r in stored.collect()} == set(publishers)
+
+
+def test_places_run_through_all_ranges(spark):
+    rows = spark.range(3000).select((F.col("id") % 7 % 2).alias("list"), (F.col("id") % 11).alias("opens"), "id")
+    got = placed(rows.repartition(5), "list", F.desc("opens"), "id").collect()
+    for group in (0, 1):
+        own = sorted((r for r in got if r.list == group), key=lambda r: (-r.opens, r.id))
+        assert [r.place for r in own] == list(range(1, len(own) + 1))
+    assert len(got) == 3000
