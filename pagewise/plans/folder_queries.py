@@ -535,6 +535,13 @@ def _stream_folders(spark: SparkSession, purpose: str) -> tuple[str, str]:
     return f"{base}/out", f"{base}/checkpoint"
 
 
+def _line_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.sources.tables import stream_table
+    from pagewise.streaming.feed import FEED_SCHEMA
+
+    return stream_table(spark, folder, "tracking_lines", FEED_SCHEMA)
+
+
 def streaming_tracking_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Route the feed as a stream until it is drained; return the routes."""
     from pagewise.streaming import feed as S_
@@ -556,7 +563,7 @@ def streaming_hourly_brochure_turns(spark: SparkSession, folder: str) -> DataFra
     from pagewise.streaming import feed as S_
 
     out, ckpt = _stream_folders(spark, "hourly-turns-stream")
-    S_.start_hourly_turns(S_.read_feed_stream(spark, folder, "tracking_lines.parquet"), out, ckpt).awaitTermination()
+    S_.start_hourly_turns(_line_stream(spark, folder), out, ckpt).awaitTermination()
     return S_.read_report(spark, out)
 
 

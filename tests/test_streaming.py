@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pagewise.operators.feed import feed_hourly_brochure_turns, feed_user_engagement
+from pagewise.plans import folder_queries as Q
 from pagewise.sources.tracking import ingest_routes
 from pagewise.streaming import feed as S
 from pagewise.streaming.buckets import live_buckets
@@ -107,3 +108,16 @@ def test_a_turn_counts_once_whichever_copy_comes_first(spark, order):
     assert rows_of(S.read_report(spark, f"{base}/hourly")) == [(7, datetime(2026, 3, 2, 10), 1, 2)]
     assert rows_of(S.read_report(spark, f"{base}/users")) == [("u1", 2, 0, 0, 0)]
     assert S.read_late_count(spark, f"{base}/hourly").first().late_lines == 1
+
+
+@pytest.mark.parametrize(("query", "table"), [("streaming_hourly_brochure_turns", "tracking_lines")])
+def test_tables_of_part_files_are_streamed(spark, sf0001, query, table):
+    folder = tempfile.mkdtemp(prefix="pagewise-parts-")
+    for name in (table, "viewings"):
+        rows = pq.read_table(os.path.join(sf0001, f"{name}.parquet"))
+        os.mkdir(os.path.join(folder, f"{name}.parquet"))
+        half = rows.num_rows // 2
+        for i, part in enumerate((rows.slice(0, half), rows.slice(half))):
+            pq.write_table(part, os.path.join(folder, f"{name}.parquet", f"part-{i}.parquet"))
+    got = rows_of(getattr(Q, query)(spark, folder))
+    assert got and got == rows_of(getattr(Q, query)(spark, sf0001))
