@@ -110,7 +110,10 @@ def test_a_turn_counts_once_whichever_copy_comes_first(spark, order):
     assert S.read_late_count(spark, f"{base}/hourly").first().late_lines == 1
 
 
-@pytest.mark.parametrize(("query", "table"), [("streaming_hourly_brochure_turns", "tracking_lines")])
+@pytest.mark.parametrize(("query", "table"), [
+    ("streaming_hourly_brochure_turns", "tracking_lines"),
+    ("streaming_tracking_ingest", "tracking_lines"),
+])
 def test_tables_of_part_files_are_streamed(spark, sf0001, query, table):
     folder = tempfile.mkdtemp(prefix="pagewise-parts-")
     for name in (table, "viewings"):
