@@ -431,11 +431,12 @@ def brochure_recommendations(spark: SparkSession, folder: str, cutoff: str = "20
 
 
 def streaming_unfinished_viewings(spark: SparkSession, folder: str) -> DataFrame:
+    from pagewise.sources.tables import stream_table
     from pagewise.streaming import viewings as V
     from pagewise.streaming.feed import read_report
 
     out, ckpt = _stream_folders(spark, "unfinished-viewings-stream")
-    events = V.read_event_stream(spark, folder, "viewing_events.parquet")
+    events = stream_table(spark, folder, "viewing_events", V.EVENT_SCHEMA)
     V.start_unfinished_viewings(events, _viewings(spark, folder)[0], out, ckpt).awaitTermination()
     return read_report(spark, out)
 
