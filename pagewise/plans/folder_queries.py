@@ -556,7 +556,7 @@ def streaming_user_engagement(spark: SparkSession, folder: str) -> DataFrame:
     from pagewise.streaming import feed as S_
 
     out, ckpt = _stream_folders(spark, "engagement-stream")
-    S_.start_engagement(S_.read_feed_stream(spark, folder, "tracking_lines.parquet"), out, ckpt).awaitTermination()
+    S_.start_engagement(_line_stream(spark, folder), out, ckpt).awaitTermination()
     return S_.read_report(spark, out)
 
 

@@ -114,6 +114,7 @@ def test_a_turn_counts_once_whichever_copy_comes_first(spark, order):
     ("streaming_hourly_brochure_turns", "tracking_lines"),
     ("streaming_tracking_ingest", "tracking_lines"),
     ("streaming_unfinished_viewings", "viewing_events"),
+    ("streaming_user_engagement", "tracking_lines"),
 ])
 def test_tables_of_part_files_are_streamed(spark, sf0001, query, table):
     folder = tempfile.mkdtemp(prefix="pagewise-parts-")
