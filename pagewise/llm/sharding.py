@@ -4,7 +4,7 @@ Documents are sorted by a hash of their text, then of their id, and cut at
 splitters.  The splitters are found before any text moves: each round counts the
 exact bytes below evenly spaced probes of the key, and looks closer only between
 the probes around a splitter that is still off by more than the tolerance.  Then
-the rows are exchanged once.
+the documents are exchanged once and written, a folder of files for each shard.
 
 Equal texts have equal hashes, so they share a shard unless their group alone is
 too large for the tolerance; only then is it cut, by id.
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from pagewise.llm.numbering import number_within
 from pagewise.llm.storage import stored
+from pagewise.session import scratch_folder
 
 KEY_BITS = 60
 PROBE_BITS = 10
@@ -29,6 +30,10 @@ def _hash(column: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(column), 64 - KEY_BITS)
 
 
+def _size(text: Column, overhead: int) -> Column:
+    return (F.octet_length(text) + overhead).cast("long")
+
+
 def find_splitters(keys: DataFrame, shards: int, tolerance: float) -> list[tuple[int, int]]:
     """The smallest (text_key, id_key) of shards 1 to `shards` - 1.
 
@@ -76,16 +81,28 @@ def find_splitters(keys: DataFrame, shards: int, tolerance: float) -> list[tuple
 
 
 def shard_documents(docs: DataFrame, shards: int = 24, overhead: int = 8, tolerance: float = 0.01,
-                    id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Per document: doc_id, size, text_crc32, shard and slot, its place in the shard from 0 without gaps."""
+                    id_column: str = "doc_id", text_column: str = "text", out: str | None = None) -> DataFrame:
+    """Writes the documents into shards and returns them as read back from there.
+
+    The files are under `<out>/shard=<number>`; `out` must be new and is a scratch folder by default.
+    Per document: doc_id, size, text_crc32, shard, slot, its place in the shard from 0 without gaps,
+    and document, the whole row.
+    """
     text = F.coalesce(F.col(text_column), F.lit(""))
-    keys = stored(docs.select(
-        F.col(id_column).alias("doc_id"), (F.octet_length(text) + overhead).cast("long").alias("size"),
-        F.crc32(text).alias("text_crc32"), _hash(text).alias("text_key"), _hash(F.col(id_column)).alias("id_key")), "shard-keys")
+    keyed = docs.select(F.col(id_column).alias("doc_id"), F.crc32(text).alias("text_crc32"), _size(text, overhead).alias("size"),
+                        _hash(text).alias("text_key"), _hash(F.col(id_column)).alias("id_key"), F.struct("*").alias("document"))
+    keys = stored(keyed.select("text_key", "id_key", "size"), "shard-keys")
     shard = F.lit(0)
     if not keys.isEmpty():
         for text_key, id_key in find_splitters(keys, shards, tolerance):
             behind = (F.col("text_key") > text_key) | ((F.col("text_key") == text_key) & (F.col("id_key") >= id_key))
             shard = shard + behind.cast("int")
-    placed = keys.select("doc_id", "size", "text_crc32", shard.alias("shard"))
-    return number_within(placed, "shard", ["doc_id", "text_crc32"], "slot")
+    placed = keyed.select("doc_id", "text_crc32", shard.alias("shard"), "document")
+    numbered = number_within(placed, "shard", ["doc_id", "text_crc32"], "slot").select("document", "slot", "shard")
+    out = out or scratch_folder(docs.sparkSession, "shards")
+    numbered.write.partitionBy("shard").parquet(out)
+    rows = docs.sparkSession.read.schema(numbered.schema).parquet(out)
+    text = F.coalesce(F.col("document")[text_column], F.lit(""))
+    return rows.select(
+        F.col("document")[id_column].alias("doc_id"), _size(text, overhead).alias("size"),
+        F.crc32(text).alias("text_crc32"), "shard", "slot", "document")

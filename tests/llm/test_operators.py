@@ -165,6 +165,16 @@ def test_shards(docs, rows, none):
     assert sharding.shard_documents(none).count() == 0
 
 
+def test_shards_hold_the_documents(spark, docs, tmp_path):
+    out = str(tmp_path / "shards")
+    got = sharding.shard_documents(docs, shards=5, out=out).collect()
+    assert sorted((r.document for r in got), key=str) == sorted(docs.collect(), key=str)
+    for shard in {r.shard for r in got}:
+        files = spark.read.parquet(f"{out}/shard={shard}").collect()
+        placed = [(r.slot, r.document) for r in got if r.shard == shard]
+        assert sorted(((r.slot, r.document) for r in files), key=str) == sorted(placed, key=str)
+
+
 def test_a_group_larger_than_a_shard_is_cut(spark):
     copies = spark.range(300).select(F.col("id").alias("doc_id"), F.lit("same text").alias("text"))
     counts = [r["count"] for r in sharding.shard_documents(copies, shards=3).groupBy("shard").count().collect()]
