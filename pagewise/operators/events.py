@@ -141,7 +141,8 @@ def pair_clicks_with_logs(
     """Rows of `clicks LEFT JOIN <log> ON uuid` for every log at once.
 
     Matched pairs come from one inner join of the clicks with the tagged
-    logs; each click row whose uuid is null or absent from a log gives one
+    logs.  It hashes the clicks, a few rows per uuid, so the events of a hot uuid
+    stream past them and are never sorted in one task.  Each click row whose uuid is null or absent from a log gives one
     row for that log with null event columns.  Which logs a uuid appears in
     comes from one small aggregate, not from an anti join per log.  Output:
     log, the click columns, the event columns (names of `tag_logs`
@@ -149,7 +150,8 @@ def pair_clicks_with_logs(
     """
     tagged = tag_logs(logs).where(F.col(UUID).isNotNull())
     c = clicks.select(F.col(UUID).alias("__k"), *click_cols)
-    pairs = c.join(tagged.select(F.col(UUID).alias("__k"), "log", *event_cols), "__k", "inner").select(
+    events = tagged.select(F.col(UUID).alias("__k"), "log", *event_cols)
+    pairs = c.hint("shuffle_hash").join(events, "__k", "inner").select(
         "log", *click_cols, *event_cols, F.lit(True).alias("matched")
     )
     present = tagged.groupBy(F.col(UUID).alias("__k")).agg(

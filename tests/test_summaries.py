@@ -145,3 +145,18 @@ def test_hourly_buckets_ignore_session_time_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert shifted == utc
+
+
+@pytest.mark.parametrize("query", [lambda c, l: E.filter_defined_events(E.weighted_events(c, l))])
+def test_events_are_not_sorted_to_join_their_clicks(spark, query):
+    """A hot click's events all fall into one task, whose memory a sort would fill."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        plan = query(click_frame(spark), log_frames(spark))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(name, before)
+    joined = [line for line in plan.splitlines() if "Join [" in line and "date_time" not in line]
+    assert any("ShuffledHashJoin [" in line for line in joined), plan
+    assert not any("SortMergeJoin [" in line and line.endswith("Inner") for line in joined), plan
