@@ -151,6 +151,7 @@ def test_hourly_buckets_ignore_session_time_zone(spark, sf001):
     lambda c, l: E.filter_defined_events(E.weighted_events(c, l)),
     E.attribute_events,
     E.weighted_events,
+    E.join_clicks_events,
 ])
 def test_events_are_not_sorted_to_join_their_clicks(spark, query):
     """A hot click's events all fall into one task, whose memory a sort would fill."""
