@@ -71,7 +71,8 @@ def events_before_click(clicks: DataFrame, logs: Mapping[str, DataFrame]) -> Dat
     """Event rows stamped strictly before the earliest click with their uuid.
 
     Columns: log, brochure_click_uuid, event_time, click_time, seconds_before.
-    The per-uuid click time is unique on its side, so the join cannot fan out.
+    The per-uuid click time is unique on its side, so the join cannot fan out.  It is
+    the side that is hashed, so the events of a hot uuid are never sorted in one task.
     """
     click_time = (
         clicks.where(F.col(UUID).isNotNull())
@@ -83,7 +84,7 @@ def events_before_click(clicks: DataFrame, logs: Mapping[str, DataFrame]) -> Dat
     events = tag_logs(logs).select("log", UUID, utc_time().alias("event_time")).where(
         F.col("event_time").isNotNull() & F.col(UUID).isNotNull()
     )
-    joined = events.join(click_time, UUID, "inner").where(F.col("event_time") < F.col("click_time"))
+    joined = events.join(click_time.hint("shuffle_hash"), UUID, "inner").where(F.col("event_time") < F.col("click_time"))
     seconds = (F.unix_micros("click_time") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
     return joined.select("log", UUID, "event_time", "click_time", seconds.alias("seconds_before"))
 

@@ -5,6 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from pagewise.operators import events as E
+from pagewise.operators import quality as DQ
 from pagewise.operators import summaries as S
 from pagewise.sources.tables import load_inputs
 from tests.conftest import duck_for, rows_of, sorted_rows
@@ -152,6 +153,7 @@ def test_hourly_buckets_ignore_session_time_zone(spark, sf001):
     E.attribute_events,
     E.weighted_events,
     E.join_clicks_events,
+    DQ.events_before_click,
 ])
 def test_events_are_not_sorted_to_join_their_clicks(spark, query):
     """A hot click's events all fall into one task, whose memory a sort would fill."""
