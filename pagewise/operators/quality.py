@@ -107,6 +107,13 @@ def user_ident_case_variants(clicks: DataFrame) -> DataFrame:
     )
 
 
+def _row_digest(df: DataFrame) -> F.Column:
+    """Half of the SHA-256 of a row's values, each with its length: 16 bytes to compare rows by."""
+    texts = [F.col(name).cast("string") for name in df.columns]
+    parts = [F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
+    return F.unhex(F.substring(F.sha2(F.concat(*parts), 256), 1, 32))
+
+
 def validate_event_logs(clicks: DataFrame, logs: Mapping[str, DataFrame]) -> DataFrame:
     """Data-quality report, one row per log.
 
@@ -138,7 +145,7 @@ def validate_event_logs(clicks: DataFrame, logs: Mapping[str, DataFrame]) -> Dat
         F.sum("null_events").alias("null_events"),
         F.sum("wrong_events").alias("wrong_events"),
     )
-    distinct_rows = tagged.distinct().groupBy("log").agg(F.count(F.lit(1)).alias("distinct_rows"))
+    distinct_rows = tagged.select("log", _row_digest(tagged).alias("row")).distinct().groupBy("log").agg(F.count(F.lit(1)).alias("distinct_rows"))
     names = tagged.sparkSession.createDataFrame([(n,) for n in logs], "log string")
     report = names.join(counts, "log", "left").join(distinct_rows, "log", "left")
     cols = ["rows", "null_keys", "orphans", "bad_modes", "null_events", "wrong_events"]
@@ -153,10 +160,10 @@ def validate_event_logs(clicks: DataFrame, logs: Mapping[str, DataFrame]) -> Dat
 
 def keyless_or_orphan_rows(clicks: DataFrame, logs: Mapping[str, DataFrame]) -> DataFrame:
     """Event rows to set aside for review: null uuid, or a uuid of no click.
-    Adds `problem` (null_key or orphan)."""
+    Adds `problem` (null_key or orphan).  The click uuids are hashed, so events are not sorted."""
     tagged = tag_logs(logs)
     keys = click_keys(clicks).withColumn("__clicked", F.lit(True))
-    joined = tagged.join(keys, UUID, "left")
+    joined = tagged.join(keys.hint("shuffle_hash"), UUID, "left")
     problem = F.when(F.col(UUID).isNull(), F.lit("null_key")).when(
         F.col("__clicked").isNull(), F.lit("orphan")
     )

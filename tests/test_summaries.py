@@ -154,6 +154,7 @@ def test_hourly_buckets_ignore_session_time_zone(spark, sf001):
     E.weighted_events,
     E.join_clicks_events,
     DQ.events_before_click,
+    DQ.keyless_or_orphan_rows,
 ])
 def test_events_are_not_sorted_to_join_their_clicks(spark, query):
     """A hot click's events all fall into one task, whose memory a sort would fill."""
